@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import reports
+from ledgerline.plans import quality, reports
 from ledgerline.plans.model import SalesModel
 from ledgerline.plans.silver import rejected_order_lines as _rejected_order_lines
 
@@ -104,3 +104,80 @@ def orphan_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue by key status: valid, customer, product or both missing."""
     m = _model(spark, data_dir)
     return reports.orphan_key_impact(m.fact_sales, m.dim_customer, m.dim_product)
+
+
+# Quality checks.
+
+
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed raw lines against silver lines."""
+    m = _model(spark, data_dir)
+    return quality.check_row_counts(m.inputs.orders_raw, m.silver_orders)
+
+
+def check_zero_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver lines with a zero price; expected 0."""
+    return quality.check_zero_price(_model(spark, data_dir).silver_orders)
+
+
+def check_negative_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver lines with a negative price and positive quantity; expected 0."""
+    return quality.check_negative_price(_model(spark, data_dir).silver_orders)
+
+
+def check_missing_date_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver lines missing a date or a quantity; expected 0 and 0."""
+    return quality.check_missing_date_quantity(_model(spark, data_dir).silver_orders)
+
+
+def check_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled invoice lines not flagged as returns; expected 0."""
+    return quality.check_return_flag(_model(spark, data_dir).silver_orders)
+
+
+def check_country_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct delivery countries of silver lines."""
+    return quality.check_country_domain(_model(spark, data_dir).silver_orders)
+
+
+def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver lines with a product or customer missing from the catalogues."""
+    m = _model(spark, data_dir)
+    return quality.check_referential_integrity(m.silver_orders, m.catalogue_product_keys, m.catalogue_customer_keys)
+
+
+def check_sentinel_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue and units on the unknown product and the unknown customer."""
+    return quality.check_sentinel_exposure(_model(spark, data_dir).fact_sales)
+
+
+def check_duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys in the three dimensions."""
+    m = _model(spark, data_dir)
+    return quality.check_duplicate_dimension_keys(m.dim_date, m.dim_product, m.dim_customer)
+
+
+def check_revenue_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total fact revenue to two decimals."""
+    return quality.check_revenue_control_total(_model(spark, data_dir).fact_sales)
+
+
+def reconcile_silver_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver against gold: rows, revenue and orphan counts."""
+    m = _model(spark, data_dir)
+    return quality.reconcile_silver_gold(m.silver_orders, m.fact_sales, m.catalogue_product_keys, m.catalogue_customer_keys)
+
+
+def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check figure as a labelled row."""
+    m = _model(spark, data_dir)
+    return quality.quality_check_suite(
+        m.inputs.orders_raw,
+        m.silver_orders,
+        m.fact_sales,
+        m.dim_date,
+        m.dim_product,
+        m.dim_customer,
+        m.catalogue_product_keys,
+        m.catalogue_customer_keys,
+    )

@@ -113,7 +113,10 @@ LAKE_VIEWS = {
 def with_lake_views(query: str) -> str:
     """Prefix ``query`` with every lake table as a common table expression."""
     ctes = ",\n".join(f"{name} AS ({body.strip()})" for name, body in LAKE_VIEWS.items())
-    return f"WITH {ctes}\n{query.strip()}"
+    query = query.strip()
+    if query[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{query[5:]}"
+    return f"WITH {ctes}\n{query}"
 
 
 def view_query(name: str) -> str:

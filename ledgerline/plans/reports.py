@@ -228,3 +228,86 @@ __all__ = [
     "top_products_revenue_vs_units",
     "with_year_month",
 ]
+
+
+# The same reports restated in DuckDB SQL over the lake tables, each line
+# joined to its dimension rows directly; see ``lake_sql.with_lake_views``.
+
+MONEY_SQL = "CAST({} AS DECIMAL(18,2))"
+
+
+def _pct_sql(numerator: str, denominator: str, digits: int = 1) -> str:
+    return (
+        f"CASE WHEN ({denominator}) IS NULL OR ({denominator}) = 0 THEN NULL ELSE "
+        f"CAST(round(CAST(CAST({numerator} AS DOUBLE) * 100 / CAST({denominator} AS DOUBLE) AS DECIMAL(38,12)), {digits}) AS DOUBLE) END"
+    )
+
+
+REVENUE_BY_COUNTRY_TRAILING_SQL = """
+WITH per AS (
+  SELECT country, SUM(CAST(line_amount AS DECIMAL(18,2))) AS revenue FROM fact_sales
+  WHERE date_id >= CAST(strftime(DATE '2026-07-01' - INTERVAL 3 MONTH, '%Y%m%d') AS INTEGER)
+  GROUP BY country)
+SELECT country, CAST(revenue AS DOUBLE) AS revenue FROM per
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), CAST(SUM(revenue) AS DOUBLE) FROM per
+"""
+
+TOP_PRODUCTS_REVENUE_VS_UNITS_SQL = """
+WITH per AS (
+  SELECT f.product_id, d.title, SUM(CAST(f.line_amount AS DECIMAL(18,2))) AS revenue, SUM(f.quantity) AS units
+  FROM fact_sales f JOIN dim_product d ON f.product_id = d.product_id
+  WHERE f.product_id <> -1 GROUP BY f.product_id, d.title),
+r AS (
+  SELECT product_id, title, revenue, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS revenue_rank
+  FROM (SELECT * FROM per ORDER BY revenue DESC, product_id, title NULLS FIRST LIMIT 10)),
+u AS (
+  SELECT product_id, title, units, CAST(rank() OVER (ORDER BY units DESC) AS INTEGER) AS quantity_rank
+  FROM (SELECT * FROM per ORDER BY units DESC, product_id, title NULLS FIRST LIMIT 10))
+SELECT COALESCE(r.product_id, u.product_id) AS product_id, COALESCE(r.title, u.title) AS title,
+       r.revenue_rank, CAST(r.revenue AS DOUBLE) AS revenue, u.quantity_rank, CAST(u.units AS BIGINT) AS units
+FROM r FULL OUTER JOIN u ON r.product_id = u.product_id AND r.title IS NOT DISTINCT FROM u.title
+"""
+
+MONTHLY_REVENUE_TREND_SQL = f"""
+WITH m AS (
+  SELECT CAST(date_id // 10000 AS INTEGER) AS year, CAST((date_id // 100) % 100 AS INTEGER) AS month,
+         SUM(CAST(line_amount AS DECIMAL(18,2))) AS revenue, COUNT(DISTINCT invoiceno) AS order_count
+  FROM fact_sales GROUP BY 1, 2),
+l AS (SELECT *, LAG(revenue) OVER (ORDER BY year, month) AS prev FROM m)
+SELECT year, month, CAST(revenue AS DOUBLE) AS revenue, order_count,
+       CAST(revenue - prev AS DOUBLE) AS revenue_change,
+       {_pct_sql("revenue - prev", "prev")} AS revenue_change_pct
+FROM l
+"""
+
+AVERAGE_BASKET_BY_COUNTRY_SQL = """
+SELECT country, CAST(AVG(basket) AS DOUBLE) AS avg_basket
+FROM (SELECT country, invoiceno, SUM(CAST(line_amount AS DECIMAL(18,2))) AS basket FROM fact_sales GROUP BY 1, 2)
+GROUP BY country
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = """
+SELECT f.customer_id, d.firstname, d.lastname, CAST(SUM(CAST(f.line_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM fact_sales f JOIN dim_customer d ON f.customer_id = d.customer_id
+WHERE f.customer_id <> -1
+GROUP BY 1, 2, 3
+ORDER BY SUM(CAST(f.line_amount AS DECIMAL(18,2))) DESC, 1, 2 NULLS FIRST, 3 NULLS FIRST
+LIMIT 5
+"""
+
+ORPHAN_KEY_IMPACT_SQL = f"""
+WITH j AS (
+  SELECT f.*, CASE WHEN f.customer_id = -1 AND f.product_id = -1 THEN 'Client et produit absents'
+                   WHEN f.customer_id = -1 THEN 'Client absent'
+                   WHEN f.product_id = -1 THEN 'Produit absent' ELSE 'Ligne valide' END AS key_status
+  FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+  JOIN dim_product p ON f.product_id = p.product_id),
+g AS (
+  SELECT key_status, COUNT(*) AS line_count, CAST(SUM(quantity) AS BIGINT) AS units,
+         SUM(CAST(line_amount AS DECIMAL(18,2))) AS revenue
+  FROM j GROUP BY key_status)
+SELECT key_status, line_count, units, CAST(revenue AS DOUBLE) AS revenue,
+       {_pct_sql("revenue", "SUM(revenue) OVER ()")} AS revenue_pct
+FROM g
+"""
