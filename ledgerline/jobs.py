@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import quality, reports
+from ledgerline.plans import profiling, quality, reports
 from ledgerline.plans.model import SalesModel
 from ledgerline.plans.silver import rejected_order_lines as _rejected_order_lines
 
@@ -181,3 +181,88 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         m.catalogue_product_keys,
         m.catalogue_customer_keys,
     )
+
+
+# Profiling of the raw inputs.
+
+
+def invoice_date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each distinct raw invoice-date text parses."""
+    return profiling.invoice_date_parse_audit(_model(spark, data_dir).inputs.orders_raw)
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, unparseable and distinct values per raw order column."""
+    return profiling.profile_columns(_model(spark, data_dir).inputs.orders_raw)
+
+
+def profile_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, invoices and quantity range per validation rule."""
+    m = _model(spark, data_dir)
+    return profiling.profile_rule_violations(m.inputs.orders_raw, m.inputs.country_aliases)
+
+
+def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw invoice dates by format."""
+    return profiling.profile_date_formats(_model(spark, data_dir).inputs.orders_raw)
+
+
+def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact copies against lines sharing invoice and product."""
+    return profiling.profile_duplicates(_model(spark, data_dir).inputs.orders_raw)
+
+
+def profile_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw country spellings with counts and mapped codes."""
+    m = _model(spark, data_dir)
+    return profiling.profile_country_spellings(m.inputs.orders_raw, m.inputs.country_aliases)
+
+
+def profile_missing_brand_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing brands per product category."""
+    return profiling.profile_missing_brand_by_category(_model(spark, data_dir).inputs.products_raw)
+
+
+def profile_catalog_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue price, discount and id sanity figures."""
+    return profiling.profile_catalog_sanity(_model(spark, data_dir).inputs.products_raw)
+
+
+def profile_raw_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orphan lines and their amount before cleaning."""
+    i = _model(spark, data_dir).inputs
+    return profiling.profile_raw_orphans(i.orders_raw, i.country_aliases, i.products_raw, i.users_raw)
+
+
+def profile_rule_orphan_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orphan lines also removed by each exclusion rule."""
+    i = _model(spark, data_dir).inputs
+    return profiling.profile_rule_orphan_overlap(i.orders_raw, i.country_aliases, i.products_raw, i.users_raw)
+
+
+def orphan_products_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched product ids of silver lines."""
+    m = _model(spark, data_dir)
+    return profiling.orphan_products_list(m.silver_orders, m.catalogue_product_keys)
+
+
+def orphan_customers_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched customer ids of silver lines."""
+    m = _model(spark, data_dir)
+    return profiling.orphan_customers_list(m.silver_orders, m.catalogue_customer_keys)
+
+
+def resent_lines_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines landed in more than one batch."""
+    return profiling.resent_lines_across_batches(_model(spark, data_dir).inputs.orders_raw)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines by landing delay in days."""
+    return profiling.late_arrival_profile(_model(spark, data_dir).valid_lines)
+
+
+def batch_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, valid and rejected lines per batch."""
+    m = _model(spark, data_dir)
+    return profiling.batch_volume_profile(m.inputs.orders_raw, m.inputs.country_aliases)
