@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import profiling, quality, reports
+from ledgerline.plans import analytics, profiling, quality, reports
 from ledgerline.plans.model import SalesModel
 from ledgerline.plans.silver import rejected_order_lines as _rejected_order_lines
 
@@ -266,3 +266,80 @@ def batch_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, valid and rejected lines per batch."""
     m = _model(spark, data_dir)
     return profiling.batch_volume_profile(m.inputs.orders_raw, m.inputs.country_aliases)
+
+
+# Sales analytics.
+
+
+def revenue_by_month_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units, invoices and lines per month and country."""
+    return analytics.revenue_by_month_country(_model(spark, data_dir).fact_sales)
+
+
+def revenue_by_category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and lines per product category and brand."""
+    m = _model(spark, data_dir)
+    return analytics.revenue_by_category_brand(m.fact_sales, m.dim_product)
+
+
+def returns_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return lines, returned amount and gross sales per country."""
+    return analytics.returns_by_country(_model(spark, data_dir).fact_sales)
+
+
+def cancellations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled invoices and their amount per month."""
+    return analytics.cancellations_by_month(_model(spark, data_dir).fact_sales)
+
+
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase history figures per known customer."""
+    return analytics.customer_summary(_model(spark, data_dir).fact_sales)
+
+
+def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales figures per product key."""
+    return analytics.product_sales_summary(_model(spark, data_dir).fact_sales)
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, invoices and lines per invoice day."""
+    m = _model(spark, data_dir)
+    return analytics.daily_revenue(m.fact_sales, m.dim_date)
+
+
+def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-selling known products of each country."""
+    return analytics.top_products_per_country(_model(spark, data_dir).fact_sales)
+
+
+def revenue_by_customer_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer home city."""
+    m = _model(spark, data_dir)
+    return analytics.revenue_by_customer_city(m.fact_sales, m.dim_customer)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices by number of lines, with their average value."""
+    return analytics.basket_size_distribution(_model(spark, data_dir).fact_sales)
+
+
+def year_over_year_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier."""
+    return analytics.year_over_year_monthly_revenue(_model(spark, data_dir).fact_sales)
+
+
+def order_price_vs_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged prices against catalogue and discounted prices."""
+    m = _model(spark, data_dir)
+    return analytics.order_price_vs_catalog(m.fact_sales, m.dim_product)
+
+
+def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of revenue held by the top customers."""
+    return analytics.customer_revenue_concentration(_model(spark, data_dir).fact_sales)
+
+
+def country_revenue_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per country and month with subtotals and a grand total."""
+    return analytics.country_revenue_grouping_sets(_model(spark, data_dir).fact_sales)
