@@ -17,6 +17,8 @@ INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
 # A whole day-first date: one- or two-digit day and month, four-digit year.
 DAY_FIRST_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# The same, capturing day, month and year.
+DAY_FIRST_PARTS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 # A year-month-day date with a four-digit year.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
@@ -45,15 +47,20 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def parse_day_first_date(c: Column | str) -> Column:
-    """Date of a whole ``d/M/yyyy`` text; impossible dates such as 31/02 are null."""
+    """Date of a whole ``d/M/yyyy`` text; impossible dates such as 31/02 are null.
+
+    Once the shape is checked, the parts are reordered to year-month-day and
+    cast, which validates the calendar without a per-row date formatter.
+    """
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_TEXT), F.try_to_date(c, "d/M/yyyy"))
+    as_iso = F.regexp_replace(c, DAY_FIRST_PARTS, "$3-$2-$1")
+    return F.when(c.rlike(DAY_FIRST_TEXT), as_iso.try_cast("date"))
 
 
 def parse_iso_prefix_date(c: Column | str) -> Column:
     """Date read from the first ten characters as year-month-day, else null."""
     prefix = F.substring(_col(c), 1, 10)
-    return F.when(prefix.rlike(ISO_DATE_TEXT), F.try_to_date(prefix, "yyyy-M-d"))
+    return F.when(prefix.rlike(ISO_DATE_TEXT), prefix.try_cast("date"))
 
 
 def parse_mixed_date(c: Column | str) -> Column:

@@ -61,9 +61,13 @@ def dim_customer(silver_users: DataFrame) -> DataFrame:
     return add_unknown_member(silver_users.select(*DIM_CUSTOMER_COLUMNS).distinct(), UNKNOWN_CUSTOMER)
 
 
-def dimension_keys(dim: DataFrame, key: str) -> DataFrame:
-    """The real member keys of a dimension (its unknown member excluded), broadcast when bounded."""
-    return broadcast_if_bounded(key_set(dim, key, exclude=[UNKNOWN_KEY]))
+def dimension_keys(dim: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """The real member keys of a dimension (its unknown member excluded), broadcast when bounded.
+
+    ``source``, the raw feed the dimension is built from, bounds the number of
+    keys and is cheaper to count than the distinct keys themselves.
+    """
+    return broadcast_if_bounded(key_set(dim, key, exclude=[UNKNOWN_KEY]), bound_by=source)
 
 
 def resolve_fact_lines(lines: DataFrame, product_keys: DataFrame, customer_keys: DataFrame) -> DataFrame:

@@ -95,6 +95,19 @@ FROM silver_orders s
 
 FACT_SALES_SQL = "SELECT DISTINCT * FROM fact_sales_all_lines"
 
+# Raw lines the validation drops, with the first rule each breaks.
+REJECTED_ORDER_LINES_SQL = r"""
+SELECT * FROM (
+  SELECT invoiceno, productid, quantity, invoicedate, unitprice, customerid, country, ingestion_date,
+    CASE WHEN ingestion_date IS NULL THEN 'no_batch'
+         WHEN quantity_value IS NULL THEN 'bad_quantity'
+         WHEN unit_price IS NULL OR unit_price = 0 THEN 'bad_price'
+         WHEN invoice_date IS NULL THEN 'bad_date'
+         WHEN unit_price < 0 AND quantity_value > 0 THEN 'negative_price' END AS reason
+  FROM typed_order_lines)
+WHERE reason IS NOT NULL
+"""
+
 # Every table of the lake, in dependency order.
 LAKE_VIEWS = {
     "typed_order_lines": TYPED_ORDER_LINES_SQL,
@@ -107,6 +120,7 @@ LAKE_VIEWS = {
     "dim_customer": DIM_CUSTOMER_SQL,
     "fact_sales_all_lines": RESOLVED_SILVER_SQL,
     "fact_sales": FACT_SALES_SQL,
+    "rejected_order_lines": REJECTED_ORDER_LINES_SQL,
 }
 
 

@@ -66,11 +66,11 @@ class SalesModel:
 
     @cached_property
     def product_keys(self) -> DataFrame:
-        return gold.dimension_keys(self.dim_product, "product_id")
+        return gold.dimension_keys(self.dim_product, "product_id", self.inputs.products_raw)
 
     @cached_property
     def customer_keys(self) -> DataFrame:
-        return gold.dimension_keys(self.dim_customer, "customer_id")
+        return gold.dimension_keys(self.dim_customer, "customer_id", self.inputs.users_raw)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -86,9 +86,9 @@ class SalesModel:
     @cached_property
     def catalogue_product_keys(self) -> DataFrame:
         """Distinct product ids of the silver catalogue."""
-        return broadcast_if_bounded(key_set(self.silver_products, "product_id"))
+        return broadcast_if_bounded(key_set(self.silver_products, "product_id"), bound_by=self.inputs.products_raw)
 
     @cached_property
     def catalogue_customer_keys(self) -> DataFrame:
         """Distinct customer ids of the silver customer table."""
-        return broadcast_if_bounded(key_set(self.silver_users, "customer_id"))
+        return broadcast_if_bounded(key_set(self.silver_users, "customer_id"), bound_by=self.inputs.users_raw)

@@ -214,8 +214,8 @@ def profile_catalog_sanity(products_raw: DataFrame) -> DataFrame:
 
 def raw_orphan_flags(orders_raw: DataFrame, aliases: DataFrame, products_raw: DataFrame, users_raw: DataFrame) -> DataFrame:
     """Landed typed lines flagged as product or customer orphans of the raw catalogues."""
-    product_ids = broadcast_if_bounded(key_set(products_raw, "id"))
-    customer_ids = broadcast_if_bounded(key_set(users_raw, "id"))
+    product_ids = broadcast_if_bounded(key_set(products_raw, "id"), bound_by=products_raw)
+    customer_ids = broadcast_if_bounded(key_set(users_raw, "id"), bound_by=users_raw)
     typed = typed_order_lines(landed(orders_raw), aliases)
     flagged = flag_key_present(typed, "product_id", product_ids, "product_known")
     flagged = flag_key_present(flagged, "customer_id", customer_ids, "customer_known")

@@ -36,7 +36,7 @@ def normalize_country(df: DataFrame, aliases: DataFrame, source: str = "country"
     table is reference data, broadcast once its size is checked.
     """
     lookup = broadcast_if_bounded(
-        aliases.select(F.col("alias").alias("__alias"), F.col("country_code").alias("__code"))
+        aliases.select(F.col("alias").alias("__alias"), F.col("country_code").alias("__code")), bound_by=aliases
     )
     keyed = df.withColumn("__country_key", country_lookup_key(source))
     return (
