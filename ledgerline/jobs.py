@@ -11,10 +11,16 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.plans import analytics, profiling, quality, reports
+from ledgerline.operators import labelled_rows
+from ledgerline.plans import analytics, lake, profiling, quality, reports
 from ledgerline.plans.model import SalesModel
 from ledgerline.plans.silver import rejected_order_lines as _rejected_order_lines
+from ledgerline.schemas import BATCH_COLUMN, PRODUCT_FEED_SCHEMA, USER_FEED_SCHEMA
+from ledgerline.sources import files
+from ledgerline.sources.tables import load_inputs
+from ledgerline.sources.workspace import run_folder
 
 
 def _model(spark: SparkSession, data_dir: str) -> SalesModel:
@@ -343,3 +349,156 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
 def country_revenue_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per country and month with subtotals and a grand total."""
     return analytics.country_revenue_grouping_sets(_model(spark, data_dir).fact_sales)
+
+
+# Files: landing, reading, exporting and registering.
+
+
+def land_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every batch as raw text, re-land the latest one, and read all batches back."""
+    orders_raw = load_inputs(spark, data_dir).orders_raw
+    raw_zone = run_folder(spark, "raw-orders")
+    lake.land_batches(orders_raw, raw_zone)
+    latest = orders_raw.agg(F.max(BATCH_COLUMN)).first()[0]
+    if latest is not None:
+        lake.land_batches(orders_raw, raw_zone, [latest])
+    return files.scan_order_batches(spark, raw_zone)
+
+
+def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order lines as comma-delimited exports, one folder per batch, and scan them back."""
+    orders_raw = load_inputs(spark, data_dir).orders_raw
+    exports = run_folder(spark, "order-exports")
+    files.write_order_batches(orders_raw, exports)
+    return files.scan_order_batches(spark, exports)
+
+
+def read_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the product feed as JSON Lines and read it back with its declared schema."""
+    folder = run_folder(spark, "product-feed")
+    files.write_json_lines(load_inputs(spark, data_dir).products_raw, folder)
+    return files.scan_json_lines(spark, folder, PRODUCT_FEED_SCHEMA)
+
+
+def read_user_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer feed as JSON Lines and read it back with its declared schema."""
+    folder = run_folder(spark, "user-feed")
+    files.write_json_lines(load_inputs(spark, data_dir).users_raw, folder)
+    return files.scan_json_lines(spark, folder, USER_FEED_SCHEMA)
+
+
+def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the six business reports as quoted CSV and count the data lines written."""
+    m = _model(spark, data_dir)
+    folders = lake.export_reports(m.fact_sales, m.dim_product, m.dim_customer, run_folder(spark, "reports"))
+    counts = [
+        spark.read.option("header", "true").csv(folder).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report"), "row_count"
+        )
+        for name, folder in folders.items()
+    ]
+    return labelled_rows(counts)
+
+
+def lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the seven lake tables under a fresh lake root and count them back."""
+    i = load_inputs(spark, data_dir)
+    root = run_folder(spark, "lake")
+    lake.build_lake(i.orders_raw, i.products_raw, i.users_raw, i.country_aliases, root)
+    return lake.table_counts(spark, root)
+
+
+def lake_rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a build while the fact is being written, then run the build again to completion."""
+    i = load_inputs(spark, data_dir)
+    root = run_folder(spark, "lake")
+    lake.build_lake(i.orders_raw, i.products_raw, i.users_raw, i.country_aliases, root, tables=lake.LAKE_TABLES[:-1])
+    fact = lake.build_fact(spark, root, lake.read_table(spark, root, "silver_orders"))
+    # One task fails part-way through the fact write, as when an executor is lost for good.
+    stop = F.when(F.spark_partition_id() == 0, F.raise_error(F.lit("build stopped")))
+    try:
+        lake.write_table(fact.where(F.coalesce(stop.cast("boolean"), F.lit(True))), root, "fact_sales")
+    except Exception:
+        pass
+    lake.build_lake(i.orders_raw, i.products_raw, i.users_raw, i.country_aliases, root)
+    return lake.table_counts(spark, root)
+
+
+DEFAULT_REFRESH_CUTOFF = "2026-03-31"
+
+
+def lake_refresh_new_batches(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
+    """Build the lake from the batches up to ``cutoff``, then land and merge the later ones."""
+    i = load_inputs(spark, data_dir)
+    root = run_folder(spark, "lake")
+    raw_zone = f"{root}/raw/orders_raw"
+    lake_root = f"{root}/tables"
+    batch = F.col(BATCH_COLUMN)
+    files.write_order_batches(i.orders_raw.where(batch <= cutoff), raw_zone)
+    lake.build_lake(files.scan_order_batches(spark, raw_zone), i.products_raw, i.users_raw, i.country_aliases, lake_root)
+    files.write_order_batches(i.orders_raw.where(batch > cutoff), raw_zone)
+    lake.refresh_lake(spark, raw_zone, lake_root, i.country_aliases, batch > cutoff)
+    return lake.table_counts(spark, lake_root)
+
+
+def replace_corrected_batch(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
+    """Re-land one batch without its blank-customer lines and refresh the tables it feeds.
+
+    ``batch`` defaults to the ingestion date holding the most lines.
+    """
+    i = load_inputs(spark, data_dir)
+    root = run_folder(spark, "lake")
+    raw_zone = f"{root}/raw/orders_raw"
+    lake_root = f"{root}/tables"
+    files.write_order_batches(i.orders_raw, raw_zone)
+    lake.build_lake(files.scan_order_batches(spark, raw_zone), i.products_raw, i.users_raw, i.country_aliases, lake_root)
+    if batch is None:
+        largest = (
+            i.orders_raw.where(F.col(BATCH_COLUMN).isNotNull())
+            .groupBy(BATCH_COLUMN)
+            .count()
+            .orderBy(F.col("count").desc(), F.col(BATCH_COLUMN))
+            .first()
+        )
+        batch = largest[BATCH_COLUMN]
+    blank_customer = F.col("customerid").isNull() | (F.btrim(F.col("customerid"), F.lit(" ")) == "")
+    corrected = i.orders_raw.where((F.col(BATCH_COLUMN) == batch) & ~blank_customer)
+    files.write_order_batches(corrected, raw_zone)
+    lake.rebuild_order_tables(spark, raw_zone, lake_root, i.country_aliases)
+    return lake.table_counts(spark, lake_root)
+
+
+LAKE_DATABASE = "ledgerline_lake"
+
+
+def register_lake_catalog(spark: SparkSession, data_dir: str, database: str = LAKE_DATABASE) -> DataFrame:
+    """Land the raw feeds, build the lake, register all ten tables and count them through the catalog."""
+    i = load_inputs(spark, data_dir)
+    root = run_folder(spark, "lake")
+    raw = {name: f"{root}/raw/{name}" for name in ("orders_raw", "products_raw", "users_raw")}
+    files.write_order_batches(i.orders_raw, raw["orders_raw"])
+    files.write_json_lines(i.products_raw, raw["products_raw"])
+    files.write_json_lines(i.users_raw, raw["users_raw"])
+    lake_root = f"{root}/tables"
+    lake.build_lake(
+        files.scan_order_batches(spark, raw["orders_raw"]),
+        files.scan_json_lines(spark, raw["products_raw"], PRODUCT_FEED_SCHEMA),
+        files.scan_json_lines(spark, raw["users_raw"], USER_FEED_SCHEMA),
+        i.country_aliases,
+        lake_root,
+    )
+    locations = {
+        "orders_raw": ("csv", raw["orders_raw"], None),
+        "products_raw": ("json", raw["products_raw"], PRODUCT_FEED_SCHEMA),
+        "users_raw": ("json", raw["users_raw"], USER_FEED_SCHEMA),
+        **{name: ("parquet", lake.table_path(lake_root, name), None) for name in lake.LAKE_TABLES},
+    }
+    lake.register_catalog(spark, database, locations)
+    return labelled_rows(
+        [
+            spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"
+            )
+            for name in locations
+        ]
+    )
