@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.plans import gold, reports, silver
+from ledgerline.plans.lake_sql import table_counts_sql
 from ledgerline.schemas import BATCH_COLUMN, FACT_COLUMNS, ORDER_TEXT_COLUMNS, SILVER_ORDER_COLUMNS
 from ledgerline.sources.files import ORDER_TEXT_OPTIONS, export_csv, scan_order_batches, write_order_batches
 
@@ -214,3 +215,51 @@ __all__ = [
     "table_counts",
     "write_table",
 ]
+
+
+# DuckDB restatements of what the file jobs read back, over the raw tables
+# (see ``lake_sql.with_lake_views``).
+
+LANDED_ORDER_LINES_SQL = """
+SELECT COALESCE(invoiceno, '') AS invoiceno, COALESCE(productid, '') AS productid, COALESCE(quantity, '') AS quantity,
+       COALESCE(invoicedate, '') AS invoicedate, COALESCE(unitprice, '') AS unitprice,
+       COALESCE(customerid, '') AS customerid, COALESCE(country, '') AS country, ingestion_date
+FROM orders_raw WHERE ingestion_date IS NOT NULL
+"""
+
+PRODUCT_FEED_SQL = "SELECT * FROM products_raw"
+
+USER_FEED_SQL = "SELECT * FROM users_raw"
+
+LAKE_TABLE_COUNTS_SQL = table_counts_sql(list(LAKE_TABLES))
+
+CATALOG_TABLE_COUNTS_SQL = (
+    "SELECT 'orders_raw' AS table_name, COUNT(*) AS row_count FROM orders_raw WHERE ingestion_date IS NOT NULL\n"
+    "UNION ALL SELECT 'products_raw', COUNT(*) FROM products_raw\n"
+    "UNION ALL SELECT 'users_raw', COUNT(*) FROM users_raw\nUNION ALL\n" + table_counts_sql(list(LAKE_TABLES))
+)
+
+# The batch holding the most lines, and the orders with its blank-customer lines removed.
+CORRECTED_ORDERS_PRELUDE = {
+    "largest_batch": """
+SELECT ingestion_date FROM orders_raw WHERE ingestion_date IS NOT NULL
+GROUP BY ingestion_date ORDER BY COUNT(*) DESC, ingestion_date LIMIT 1""",
+    "orders_corrected": """
+SELECT * FROM orders_raw
+WHERE ingestion_date IS NOT NULL
+  AND NOT (ingestion_date = (SELECT ingestion_date FROM largest_batch)
+           AND (customerid IS NULL OR trim(customerid) = ''))""",
+}
+
+# Row counts of the six exported reports.
+EXPORTED_REPORT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, COUNT(*) AS row_count FROM ({sql.strip()})"
+    for name, sql in (
+        ("revenue_by_country_trailing", reports.REVENUE_BY_COUNTRY_TRAILING_SQL),
+        ("top_products_revenue_vs_units", reports.TOP_PRODUCTS_REVENUE_VS_UNITS_SQL),
+        ("monthly_revenue_trend", reports.MONTHLY_REVENUE_TREND_SQL),
+        ("average_basket_by_country", reports.AVERAGE_BASKET_BY_COUNTRY_SQL),
+        ("top_customers_by_revenue", reports.TOP_CUSTOMERS_BY_REVENUE_SQL),
+        ("orphan_key_impact", reports.ORPHAN_KEY_IMPACT_SQL),
+    )
+)

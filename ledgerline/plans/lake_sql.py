@@ -124,9 +124,18 @@ LAKE_VIEWS = {
 }
 
 
-def with_lake_views(query: str) -> str:
-    """Prefix ``query`` with every lake table as a common table expression."""
-    ctes = ",\n".join(f"{name} AS ({body.strip()})" for name, body in LAKE_VIEWS.items())
+def with_lake_views(query: str, orders_source: str | None = None, prelude: dict[str, str] | None = None) -> str:
+    """Prefix ``query`` with every lake table as a common table expression.
+
+    ``orders_source`` names a relation to build the lake from instead of
+    ``orders_raw``; ``prelude`` adds expressions placed before the lake's own.
+    """
+    views = dict(prelude or {})
+    for name, body in LAKE_VIEWS.items():
+        if name == "typed_order_lines" and orders_source:
+            body = body.replace("FROM orders_raw o", f"FROM {orders_source} o")
+        views[name] = body
+    ctes = ",\n".join(f"{name} AS ({body.strip()})" for name, body in views.items())
     query = query.strip()
     if query[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{query[5:]}"
@@ -136,3 +145,8 @@ def with_lake_views(query: str) -> str:
 def view_query(name: str) -> str:
     """A self-contained query returning one lake table."""
     return with_lake_views(f"SELECT * FROM {name}")
+
+
+def table_counts_sql(names: list[str]) -> str:
+    """``(table_name, row_count)`` of the named lake tables."""
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, COUNT(*) AS row_count FROM {n}" for n in names)
