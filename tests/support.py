@@ -34,15 +34,17 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.hour == 0 and v.minute == 0 and v.second == 0:
         return v.date()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
 def _sort_key(row):
-    return tuple((x is None, "" if x is None else (round(x, 4) if isinstance(x, float) else x)) for x in row)
+    return tuple((x is None, "" if x is None else (round(x, 4) if isinstance(x, float) else str(x))) for x in row)
 
 
 def _close(a, b) -> bool:
