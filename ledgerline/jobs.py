@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import labelled_rows
-from ledgerline.plans import analytics, lake, profiling, quality, reports
+from ledgerline.plans import analytics, estimates, graphs, lake, profiling, quality, reports, scoring
 from ledgerline.plans.model import SalesModel
 from ledgerline.plans.silver import rejected_order_lines as _rejected_order_lines
 from ledgerline.schemas import BATCH_COLUMN, PRODUCT_FEED_SCHEMA, USER_FEED_SCHEMA
@@ -600,3 +600,46 @@ def stream_batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/batch_metrics").select(
         BATCH_COLUMN, "raw_lines", "valid_lines", "rejected_lines", "new_lines"
     )
+
+
+# Estimates, forecasts, graphs and scores.
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct known customers per month."""
+    return estimates.approx_distinct_customers_by_month(_model(spark, data_dir).fact_sales)
+
+
+def approx_basket_quantiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile basket value per country."""
+    return estimates.approx_basket_quantiles_by_country(_model(spark, data_dir).fact_sales)
+
+
+def approx_top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least one percent of units sold."""
+    return estimates.approx_top_products_by_units(_model(spark, data_dir).fact_sales)
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line forecast of revenue for the next three months."""
+    return estimates.monthly_revenue_forecast(_model(spark, data_dir).fact_sales)
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records grouped by shared id, e-mail or phone, transitively."""
+    return graphs.customer_identity_clusters(_model(spark, data_dir).inputs.users_raw)
+
+
+def product_co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of products often bought in the same invoice."""
+    return graphs.product_co_purchase_groups(_model(spark, data_dir).fact_sales)
+
+
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores and segments of known customers."""
+    return scoring.customer_value_segments(_model(spark, data_dir).fact_sales)
+
+
+def return_likelihood_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return likelihood of each fact line from product, country and price."""
+    return scoring.return_likelihood_scoring(_model(spark, data_dir).fact_sales)
