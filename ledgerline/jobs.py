@@ -172,7 +172,9 @@ def check_revenue_control_total(spark: SparkSession, data_dir: str) -> DataFrame
 def reconcile_silver_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver against gold: rows, revenue and orphan counts."""
     m = _model(spark, data_dir)
-    return quality.reconcile_silver_gold(m.silver_orders, m.fact_sales, m.catalogue_product_keys, m.catalogue_customer_keys)
+    return quality.reconcile_silver_gold(
+        m.silver_orders, m.fact_sales_from_silver, m.catalogue_product_keys, m.catalogue_customer_keys
+    )
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,7 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_check_suite(
         m.inputs.orders_raw,
         m.silver_orders,
-        m.fact_sales,
+        m.fact_sales_from_silver,
         m.dim_date,
         m.dim_product,
         m.dim_customer,

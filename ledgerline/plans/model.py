@@ -54,7 +54,7 @@ class SalesModel:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.valid_lines)
+        return gold.dim_date(self.silver_orders)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -79,6 +79,15 @@ class SalesModel:
         lines = self.valid_lines.drop("ingestion_date")
         return gold.resolve_fact_lines(lines, self.product_keys, self.customer_keys).distinct()
 
+    @cached_property
+    def fact_sales_from_silver(self) -> DataFrame:
+        """The same rows as :attr:`fact_sales`, derived from :attr:`silver_orders`.
+
+        For jobs reading both tables: the silver deduplication is then one
+        shared exchange, so the raw text is scanned and parsed once.
+        """
+        return gold.resolve_fact_lines(self.silver_orders, self.product_keys, self.customer_keys).distinct()
+
     @cached_property
     def fact_sales_all_lines(self) -> DataFrame:
         return gold.resolve_fact_lines(self.silver_orders, self.product_keys, self.customer_keys)

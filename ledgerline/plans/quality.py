@@ -190,16 +190,43 @@ def quality_check_suite(
 ) -> DataFrame:
     """Every check figure as a labelled ``(check, metric, value)`` row, in one job.
 
-    Computing a figure never raises, so a failing check cannot stop a build.
+    The figures of each table come from a single aggregation pass over it
+    (raw lines, silver lines, fact rows, and one small pass per dimension),
+    and computing a figure never raises, so a failing check cannot stop a build.
     """
+    raw = orders_raw.agg(F.count_if(F.col(BATCH_COLUMN).isNotNull()).alias("raw_lines"))
+    s = referential_flags(silver_orders, product_keys, customer_keys).agg(
+        F.count(F.lit(1)).alias("clean_lines"),
+        F.count_if(F.col("unit_price") == 0).alias("zero_price"),
+        F.count_if((F.col("unit_price") < 0) & (F.col("quantity") > 0)).alias("negative_price"),
+        F.count_if(F.col("invoice_date").isNull()).alias("null_invoice_date"),
+        F.count_if(F.col("quantity").isNull()).alias("null_quantity"),
+        F.count_if(F.col("invoiceno").startswith("C") & ~F.col("is_return")).alias("unflagged_returns"),
+        F.count_if(~F.col("product_known")).alias("orphan_product_lines"),
+        F.count_if(~F.col("customer_known")).alias("orphan_customer_lines"),
+    )
+    f = fact.agg(
+        F.count_if(F.col("product_id") == UNKNOWN_KEY).alias("product_id"),
+        F.count_if(F.col("customer_id") == UNKNOWN_KEY).alias("customer_id"),
+        round_half_up(money_sum("line_amount"), 2).alias("total_revenue"),
+    )
 
-    def labelled(check: str, df: DataFrame, metric: str | None = None) -> DataFrame:
-        metric_col = F.col("metric") if metric is None else F.lit(metric)
-        return df.select(F.lit(check).alias("check"), metric_col.alias("metric"), F.col("value").cast("double"))
+    def rows(df: DataFrame, figures: list[tuple[str, str, str]]) -> DataFrame:
+        return df.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(check).alias("check"), F.lit(metric).alias("metric"), F.col(column).cast("double").alias("value")
+                        )
+                        for check, metric, column in figures
+                    ]
+                )
+            )
+        )
 
-    sentinel = check_sentinel_exposure(fact).select(F.col("orphan_type").alias("metric"), F.col("line_count").alias("value"))
     repeated = [
-        labelled("check_duplicate_dimension_keys", repeated_key_count(dim, key), label)
+        rows(repeated_key_count(dim, key), [("check_duplicate_dimension_keys", label, "value")])
         for dim, key, label in (
             (dim_date, "date_id", "dim_date"),
             (dim_product, "product_id", "dim_product"),
@@ -208,17 +235,27 @@ def quality_check_suite(
     ]
     return labelled_rows(
         [
-            labelled("check_row_counts", check_row_counts(orders_raw, silver_orders)),
-            labelled("check_zero_price", check_zero_price(silver_orders), "value"),
-            labelled("check_negative_price", check_negative_price(silver_orders), "value"),
-            labelled("check_missing_date_quantity", check_missing_date_quantity(silver_orders)),
-            labelled("check_return_flag", check_return_flag(silver_orders), "value"),
-            labelled("check_referential_integrity", check_referential_integrity(silver_orders, product_keys, customer_keys)),
-            labelled("check_sentinel_exposure", sentinel),
-            labelled(
-                "check_revenue_control_total",
-                check_revenue_control_total(fact).select(F.col("total_revenue").alias("value")),
-                "total_revenue",
+            rows(raw, [("check_row_counts", "raw_lines", "raw_lines")]),
+            rows(
+                s,
+                [
+                    ("check_row_counts", "clean_lines", "clean_lines"),
+                    ("check_zero_price", "value", "zero_price"),
+                    ("check_negative_price", "value", "negative_price"),
+                    ("check_missing_date_quantity", "null_invoice_date", "null_invoice_date"),
+                    ("check_missing_date_quantity", "null_quantity", "null_quantity"),
+                    ("check_return_flag", "value", "unflagged_returns"),
+                    ("check_referential_integrity", "orphan_product_lines", "orphan_product_lines"),
+                    ("check_referential_integrity", "orphan_customer_lines", "orphan_customer_lines"),
+                ],
+            ),
+            rows(
+                f,
+                [
+                    ("check_sentinel_exposure", "product_id", "product_id"),
+                    ("check_sentinel_exposure", "customer_id", "customer_id"),
+                    ("check_revenue_control_total", "total_revenue", "total_revenue"),
+                ],
             ),
             *repeated,
         ]
