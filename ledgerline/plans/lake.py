@@ -112,29 +112,32 @@ def refresh_lake(spark: SparkSession, raw_zone: str, lake_root: str, aliases: Da
     Lines re-sent from earlier batches find their copy and are not added twice.
     """
     new_raw = scan_order_batches(spark, raw_zone).where(new_batches)
-    new_silver = _anti_join_all(
-        silver.silver_orders(new_raw, aliases), read_table(spark, lake_root, "silver_orders"), SILVER_ORDER_COLUMNS
-    )
-    increment = _append_increment(spark, new_silver, lake_root, "silver_orders")
+    candidates = _stage(spark, silver.silver_orders(new_raw, aliases), lake_root, "silver_candidates")
+    # Only existing rows dated on or after the earliest new invoice date can match a new line.
+    earliest = candidates.agg(F.min("invoice_date")).scalar()
+    existing = read_table(spark, lake_root, "silver_orders").where(F.col("invoice_date") >= earliest)
+    increment = _stage(spark, _anti_join_all(candidates, existing, SILVER_ORDER_COLUMNS), lake_root, "silver_orders")
+    increment.write.mode("append").parquet(table_path(lake_root, "silver_orders"))
+
     new_dates = _anti_join_all(gold.dim_date(increment), read_table(spark, lake_root, "dim_date"), ["date_id"])
-    _append_increment(spark, new_dates, lake_root, "dim_date")
-    new_facts = _anti_join_all(
-        build_fact(spark, lake_root, increment), read_table(spark, lake_root, "fact_sales"), FACT_COLUMNS
-    )
-    _append_increment(spark, new_facts, lake_root, "fact_sales")
+    _stage(spark, new_dates, lake_root, "dim_date").write.mode("append").parquet(table_path(lake_root, "dim_date"))
+
+    fact_candidates = _stage(spark, build_fact(spark, lake_root, increment), lake_root, "fact_candidates")
+    earliest_key = fact_candidates.agg(F.min("date_id")).scalar()
+    existing_facts = read_table(spark, lake_root, "fact_sales").where(F.col("date_id") >= earliest_key)
+    new_facts = _anti_join_all(fact_candidates, existing_facts, FACT_COLUMNS)
+    _stage(spark, new_facts, lake_root, "fact_sales").write.mode("append").parquet(table_path(lake_root, "fact_sales"))
 
 
-def _append_increment(spark: SparkSession, rows: DataFrame, lake_root: str, name: str) -> DataFrame:
-    """Write ``rows`` to a staging folder, then append them to table ``name``.
+def _stage(spark: SparkSession, rows: DataFrame, lake_root: str, name: str) -> DataFrame:
+    """Write ``rows`` to a staging folder of the lake and read them back.
 
-    Staging first fixes the increment before the table it was compared with
-    changes, and lets later steps reuse it without recomputing.
+    Staging fixes an increment before the table it was compared with changes,
+    cuts its lineage, and lets later steps reuse it without recomputing.
     """
     staged = f"{lake_root.rstrip('/')}/_increments/{name}"
     rows.write.mode("overwrite").parquet(staged)
-    increment = spark.read.parquet(staged)
-    increment.write.mode("append").parquet(table_path(lake_root, name))
-    return increment
+    return spark.read.parquet(staged)
 
 
 def rebuild_order_tables(spark: SparkSession, raw_zone: str, lake_root: str, aliases: DataFrame) -> None:
