@@ -645,3 +645,13 @@ def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_likelihood_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return likelihood of each fact line from product, country and price."""
     return scoring.return_likelihood_scoring(_model(spark, data_dir).fact_sales)
+
+
+def invoice_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices shipped to more than one country, per country."""
+    return analytics.invoice_country_conflicts(_model(spark, data_dir).fact_sales)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of first-purchase cohorts by months since their first purchase."""
+    return analytics.customer_cohort_retention(_model(spark, data_dir).fact_sales)

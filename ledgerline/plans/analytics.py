@@ -425,3 +425,69 @@ SELECT country, year, month, {_REV} AS revenue, COUNT(*) AS lines
 FROM (SELECT country, {_YM}, line_amount FROM fact_sales)
 GROUP BY GROUPING SETS ((country, year, month), (country), ())
 """
+
+
+def invoice_country_conflicts(fact: DataFrame) -> DataFrame:
+    """Invoices whose lines carry more than one delivery country, with lines and amount per country.
+
+    An invoice normally ships to one country; a second country usually means
+    a keying error.  The window runs over one row per (invoice, country).
+    """
+    per_country = fact.groupBy("invoiceno", "country").agg(
+        F.count(F.lit(1)).alias("lines"), money_sum("line_amount").alias("amount")
+    )
+    counted = per_country.withColumn("countries", F.count(F.lit(1)).over(Window.partitionBy("invoiceno")))
+    return counted.where(F.col("countries") > 1).select(
+        "invoiceno", "country", "lines", as_double("amount").alias("amount"), F.col("countries").cast("bigint")
+    )
+
+
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's known customers buying again in each later month.
+
+    One row per (cohort year, cohort month, months since first purchase) with
+    buyers: ``customers`` active that month, ``cohort_size`` and ``retention_pct``.
+    """
+    month_index = (F.floor(F.col("date_id") / 10000) * 12 + F.floor(F.col("date_id") / 100) % 100 - 1).cast("int")
+    active = (
+        fact.where(F.col("customer_id") != UNKNOWN_KEY)
+        .select("customer_id", month_index.alias("m"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    by_offset = (
+        active.join(first, "customer_id")
+        .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    return by_offset.join(sizes, "cohort").select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since_first").cast("int"),
+        "customers",
+        "cohort_size",
+        percent("customers", "cohort_size", 1).alias("retention_pct"),
+    )
+
+
+INVOICE_COUNTRY_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT invoiceno, country, COUNT(*) AS lines, SUM(CAST(line_amount AS DECIMAL(18,2))) AS amount
+  FROM fact_sales GROUP BY 1, 2),
+c AS (SELECT *, COUNT(*) OVER (PARTITION BY invoiceno) AS countries FROM p)
+SELECT invoiceno, country, lines, CAST(amount AS DOUBLE) AS amount, countries FROM c WHERE countries > 1
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT customer_id, CAST(date_id // 10000 AS INTEGER) * 12 + CAST((date_id // 100) % 100 AS INTEGER) - 1 AS m
+  FROM fact_sales WHERE customer_id <> -1),
+f AS (SELECT customer_id, MIN(m) AS cohort FROM a GROUP BY 1),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY 1),
+o AS (SELECT f.cohort, a.m - f.cohort AS k, COUNT(*) AS customers FROM a JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT CAST(o.cohort // 12 AS INTEGER) AS cohort_year, CAST(o.cohort % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(o.k AS INTEGER) AS months_since_first, o.customers, s.cohort_size,
+       {_pct("o.customers", "s.cohort_size")} AS retention_pct
+FROM o JOIN s USING (cohort)
+"""

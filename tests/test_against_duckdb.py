@@ -76,6 +76,8 @@ MODULE_QUERIES = {
         "order_price_vs_catalog",
         "customer_revenue_concentration",
         "country_revenue_grouping_sets",
+        "invoice_country_conflicts",
+        "customer_cohort_retention",
     ],
 }
 
