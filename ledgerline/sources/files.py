@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from ledgerline.schemas import BATCH_COLUMN, LANDED_ORDER_SCHEMA, ORDER_LINE_SCHEMA, ORDER_TEXT_COLUMNS
 
@@ -82,6 +82,36 @@ def scan_json_lines(spark: SparkSession, path: str, schema: StructType, mode: st
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
+def _tolerant_value(text: Column, dtype: DataType) -> Column:
+    """Typed value of one JSON text fragment, matching object keys without regard to case."""
+    if isinstance(dtype, StructType):
+        fields = F.transform_keys(F.from_json(text, "map<string,string>"), lambda k, v: F.lower(k))
+        return F.when(
+            fields.isNotNull(),
+            F.struct(*[_tolerant_value(fields[f.name.lower()], f.dataType).alias(f.name) for f in dtype.fields]),
+        )
+    if isinstance(dtype, ArrayType):
+        return F.transform(F.from_json(text, "array<string>"), lambda item: _tolerant_value(item, dtype.elementType))
+    if isinstance(dtype, StringType):
+        return text
+    return text.try_cast(dtype)
+
+
+def scan_json_lines_tolerant(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read JSON Lines into ``schema`` whatever the case of the keys (``firstName`` fills ``firstname``).
+
+    Values written as text (``"2"`` for a number) are converted when they parse.
+    A malformed line gives a row of nulls with ``_malformed`` set, instead of
+    failing the scan.  Keys that differ only in case within one object are
+    ambiguous and make the scan fail.
+    """
+    lines = spark.read.text(path)
+    record = _tolerant_value(F.col("value"), schema)
+    return lines.select(record.alias("r"), F.from_json("value", "map<string,string>").isNull().alias("_malformed")).select(
+        *[F.col("r")[f.name].alias(f.name) for f in schema.fields], "_malformed"
+    )
+
+
 def _csv_field(c) -> F.Column:
     """One value as a quoted CSV field, doubling inner quotes; null becomes an empty field."""
     text = F.col(c).cast("string")
@@ -99,8 +129,3 @@ def export_csv(df: DataFrame, path: str) -> None:
     header = spark.range(1).select(F.lit(",".join(f'"{c}"' for c in df.columns)).alias("value"))
     body = df.select(F.concat_ws(",", *[_csv_field(c) for c in df.columns]).alias("value"))
     header.unionByName(body).coalesce(1).write.mode("overwrite").text(path)
-
-
-def count_data_lines(spark: SparkSession, path: str) -> int:
-    """Lines written under ``path`` as CSV with a header, the header excluded."""
-    return spark.read.option("header", "true").option("quote", '"').option("escape", '"').csv(path).count()

@@ -107,3 +107,19 @@ def test_malformed_json_line_stops_the_strict_scan(spark, scratch):
         files.scan_json_lines(spark, f"{scratch}/bad", PRODUCT_FEED_SCHEMA).collect()
     tolerant = files.scan_json_lines(spark, f"{scratch}/bad", PRODUCT_FEED_SCHEMA, mode="PERMISSIVE")
     assert tolerant.count() == 2
+
+
+def test_tolerant_json_reader_ignores_key_case(spark, scratch):
+    from ledgerline.schemas import USER_FEED_SCHEMA
+
+    os.makedirs(f"{scratch}/feed")
+    # Made-up customer records with keys spelled in other cases and a number written as text.
+    with open(f"{scratch}/feed/part.json", "w") as out:
+        out.write('{"ID": 1, "firstName": "Ada", "Address": {"City": "Lune", "Coordinates": {"Lat": 1.5, "lng": 2}}}\n')
+        out.write('{"id": "2", "FIRSTNAME": "Bo", "company": null, "age": "41"}\n')
+        out.write('{"id": 3, "firstname": \n')
+    rows = files.scan_json_lines_tolerant(spark, f"{scratch}/feed", USER_FEED_SCHEMA).collect()
+    assert [(r.id, r.firstname, r._malformed) for r in rows] == [(1, "Ada", False), (2, "Bo", False), (None, None, True)]
+    assert rows[0].address.city == "Lune" and rows[0].address.coordinates.lat == 1.5
+    assert rows[0].address.coordinates.lng == 2.0
+    assert rows[1].age == 41 and rows[1].company is None
