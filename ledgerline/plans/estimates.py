@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import as_double, money_sum
+from ledgerline.functions import as_double
 from ledgerline.plans.reports import basket_totals, monthly_revenue, with_year_month
 from ledgerline.schemas import UNKNOWN_KEY
 
@@ -85,10 +85,6 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
 
 # DuckDB restatements over the lake tables of ``lake_sql``.
 
-APPROX_BASKET_COUNTS_SQL = """
-SELECT country, COUNT(*) AS baskets FROM (SELECT DISTINCT country, invoiceno FROM fact_sales) GROUP BY country
-"""
-
 MONTHLY_REVENUE_FORECAST_SQL = """
 WITH m AS (
   SELECT CAST(date_id // 10000 AS INTEGER) * 12 + CAST((date_id // 100) % 100 AS INTEGER) - 1 AS m,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions import (
     as_double,
     date_format_label,
-    money,
     money_sum,
     parse_decimal,
     parse_integer,
