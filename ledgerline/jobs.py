@@ -655,3 +655,8 @@ def invoice_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of first-purchase cohorts by months since their first purchase."""
     return analytics.customer_cohort_retention(_model(spark, data_dir).fact_sales)
+
+
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices charged per known product, with the first and last day each was seen."""
+    return analytics.price_change_history(_model(spark, data_dir).fact_sales)

@@ -491,3 +491,23 @@ SELECT CAST(o.cohort // 12 AS INTEGER) AS cohort_year, CAST(o.cohort % 12 + 1 AS
        {_pct("o.customers", "s.cohort_size")} AS retention_pct
 FROM o JOIN s USING (cohort)
 """
+
+
+def price_change_history(fact: DataFrame) -> DataFrame:
+    """Each price charged for each known product on sold lines, with the first and last day it was seen."""
+    return (
+        fact.where((F.col("product_id") != UNKNOWN_KEY) & ~F.col("is_return"))
+        .groupBy("product_id", "unit_price")
+        .agg(
+            date_from_key(F.min("date_id")).alias("first_date"),
+            date_from_key(F.max("date_id")).alias("last_date"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )
+
+
+PRICE_CHANGE_HISTORY_SQL = """
+SELECT product_id, unit_price, CAST(strptime(CAST(MIN(date_id) AS VARCHAR), '%Y%m%d') AS DATE) AS first_date,
+       CAST(strptime(CAST(MAX(date_id) AS VARCHAR), '%Y%m%d') AS DATE) AS last_date, COUNT(*) AS lines
+FROM fact_sales WHERE product_id <> -1 AND NOT is_return GROUP BY product_id, unit_price
+"""

@@ -78,6 +78,7 @@ MODULE_QUERIES = {
         "country_revenue_grouping_sets",
         "invoice_country_conflicts",
         "customer_cohort_retention",
+        "price_change_history",
     ],
 }
 
