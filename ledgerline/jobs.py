@@ -465,8 +465,7 @@ def replace_corrected_batch(spark: SparkSession, data_dir: str, batch: str | Non
         )
         batch = largest[BATCH_COLUMN]
     blank_customer = F.col("customerid").isNull() | (F.btrim(F.col("customerid"), F.lit(" ")) == "")
-    corrected = i.orders_raw.where((F.col(BATCH_COLUMN) == batch) & ~blank_customer)
-    files.write_order_batches(corrected, raw_zone)
+    files.replace_order_batch(i.orders_raw.where(~blank_customer), raw_zone, batch)
     lake.rebuild_order_tables(spark, raw_zone, lake_root, i.country_aliases)
     return lake.table_counts(spark, lake_root)
 

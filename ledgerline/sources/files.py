@@ -49,6 +49,21 @@ def write_order_batches(lines: DataFrame, raw_zone: str) -> None:
     )
 
 
+def replace_order_batch(lines: DataFrame, raw_zone: str, batch: str) -> None:
+    """Replace the landed batch ``batch`` with ``lines`` (its own lines only), even when none remain.
+
+    The batch folder is overwritten as a whole, so an emptied batch reads back
+    with no lines instead of keeping its old ones.
+    """
+    (
+        lines.where(F.col(BATCH_COLUMN) == batch)
+        .select(*ORDER_TEXT_COLUMNS)
+        .write.options(**ORDER_TEXT_OPTIONS)
+        .mode("overwrite")
+        .csv(f"{raw_zone.rstrip('/')}/{BATCH_COLUMN}={batch}")
+    )
+
+
 def scan_order_batches(spark: SparkSession, raw_zone: str, batches: Iterable[str] | None = None) -> DataFrame:
     """Read landed order text by position with the declared schema; never infer it.
 

@@ -123,3 +123,14 @@ def test_tolerant_json_reader_ignores_key_case(spark, scratch):
     assert rows[0].address.city == "Lune" and rows[0].address.coordinates.lat == 1.5
     assert rows[0].address.coordinates.lng == 2.0
     assert rows[1].age == 41 and rows[1].company is None
+
+
+def test_replacing_a_batch_with_no_lines_empties_it(spark, scratch):
+    raw_zone = f"{scratch}/raw"
+    rows = [("1", "1", "1", "2026-01-01", "1.00", "", "FR", "2026-01-02"), ("2", "2", "2", "2026-01-02", "2.00", "2", "FR", "2026-01-03")]
+    lines = spark.createDataFrame(rows, LANDED_ORDER_SCHEMA)
+    files.write_order_batches(lines, raw_zone)
+    files.replace_order_batch(lines.where(F.col("customerid") != ""), raw_zone, "2026-01-02")
+    assert [r.invoiceno for r in files.scan_order_batches(spark, raw_zone).collect()] == ["2"]
+    files.replace_order_batch(lines, raw_zone, "2026-01-02")
+    assert sorted(r.invoiceno for r in files.scan_order_batches(spark, raw_zone).collect()) == ["1", "2"]
