@@ -1,8 +1,8 @@
 """Relational building blocks shared by the table builds, reports and checks.
 
 Each operator is a plain ``DataFrame -> DataFrame`` transform over built-in
-Spark expressions.  Joins against reference data are broadcast only after the
-reference side has been counted and found under an explicit row bound; above
+Spark expressions.  Joins against lookup data are broadcast only after the
+lookup side has been counted and found under an explicit row bound; above
 the bound the planner's shuffle joins (with adaptive skew handling) take over.
 """
 

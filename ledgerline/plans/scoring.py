@@ -51,8 +51,8 @@ def customer_value_segments(fact: DataFrame) -> DataFrame:
         F.count_distinct("invoiceno").alias("frequency"),
         as_double(money_sum("line_amount")).alias("monetary"),
     )
-    reference = F.date_add(date_from_key(fact.agg(F.max("date_id")).scalar()), 1)
-    measures = per_customer.withColumn("recency_days", F.datediff(reference, F.col("last_date")))
+    day_after_last = F.date_add(date_from_key(fact.agg(F.max("date_id")).scalar()), 1)
+    measures = per_customer.withColumn("recency_days", F.datediff(day_after_last, F.col("last_date")))
 
     def cuts(column: str) -> Column:
         return measures.select(F.percentile_approx(column, QUINTILES, SKETCH_ACCURACY)).scalar()

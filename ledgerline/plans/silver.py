@@ -33,7 +33,7 @@ def normalize_country(df: DataFrame, aliases: DataFrame, source: str = "country"
 
     The text is trimmed of spaces, tabs, CR and LF and upper-cased, then looked
     up exactly; anything unmatched, blank or null is ``UNKNOWN``.  The alias
-    table is reference data, broadcast once its size is checked.
+    table is lookup data, broadcast once its size is checked.
     """
     lookup = broadcast_if_bounded(
         aliases.select(F.col("alias").alias("__alias"), F.col("country_code").alias("__code")), bound_by=aliases
