@@ -44,17 +44,40 @@ def key_set(parent: DataFrame, key: str, exclude: Sequence[object] = ()) -> Data
     return keys.distinct()
 
 
+# Number of buckets over which rows with a null key are spread in a shuffled join.
+NULL_KEY_SPREAD = 1024
+
+
 def flag_key_present(df: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[key]`` occurs in the one-column ``keys``.
 
     ``keys`` must be distinct, so the left join never multiplies a row; a null
     key is never present.  This is the equi-join form of ``key IN (subquery)``.
+    The join also matches on a bucket that is 0 for every key of ``keys`` and
+    for every row with a key, and between 1 and ``NULL_KEY_SPREAD`` for rows
+    without one: those rows can never match, and when the join shuffles they
+    spread over many partitions instead of all hashing to the partition of null.
     """
-    marker = keys.select(F.col(keys.columns[0]).alias("__key"), F.lit(True).alias("__present"))
+    bucket = F.when(
+        F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD)) + 1
+    ).otherwise(F.lit(0))
+    probe = df.withColumn("__bucket", bucket.cast("int"))
+    key_column = F.col(keys.columns[0])
+    # The keys' bucket is 0, computed from the key rather than written as a
+    # literal so that the planner keeps it as a join key of the shuffle.
+    marker = keys.select(
+        key_column.alias("__key"),
+        F.pmod(F.xxhash64(key_column), F.lit(1)).cast("int").alias("__key_bucket"),
+        F.lit(True).alias("__present"),
+    )
     return (
-        df.join(marker, df[key] == marker["__key"], "left")
+        probe.join(
+            marker,
+            (probe[key] == marker["__key"]) & (probe["__bucket"] == marker["__key_bucket"]),
+            "left",
+        )
         .withColumn(flag, F.coalesce(F.col("__present"), F.lit(False)))
-        .drop("__key", "__present")
+        .drop("__key", "__key_bucket", "__present", "__bucket")
     )
 
 
