@@ -1,22 +1,9 @@
-"""Written tables that cut lineage, and column names that clash with none of the input's."""
+"""Column names that clash with none of the input's."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.sources.workspace import run_folder
-
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
-
-    Later stages start from the written files, so a lost executor costs at
-    most one stage, and the planner knows the table's true size.
-    """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def unused_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has that name in any case."""

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import materialize, unused_name
+from ledgerline.llm.columns import unused_name
 from ledgerline.operators.relational import broadcast_if_bounded
+from ledgerline.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 

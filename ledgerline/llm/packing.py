@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import materialize, unused_name
+from ledgerline.llm.columns import unused_name
 from ledgerline.llm.tokens import word_encoder
+from ledgerline.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_dedup import exact_duplicates
 from ledgerline.llm.mixing import mixing_plan
+from ledgerline.llm.ngram_join import near_duplicate_groups
 from ledgerline.llm.packing import pack_documents
 from ledgerline.sources.tables import read_table
 
@@ -45,3 +46,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         copies.alias("copies"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the size of its set of 5-word n-grams and its near-duplicate group."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumnRenamed("id", "doc_id")
