@@ -15,13 +15,17 @@ of a single text go first in the order and pair with nothing, which leaves texts
 that merely quote a common passage or line without any partner to compare.
 
 **Comparing.**  The global order of hashes is cut into fragments.  Overlaps are
-counted separately for each fragment and summed per pair.
+counted separately for each fragment and summed per pair; a pair that can't reach
+the overlap it needs any more leaves before the next fragment.
 
 **Groups of near copies.**  Texts that share a rare n-gram are first compared with
-one of them, then again with another one while that finds many links.  Only texts
-that are in different components after that are compared pair by pair.  So a large
-group of near copies costs a few comparisons for each text, while no link between
-two components is ever left out.
+one of them, the hub: the one with the fewest n-grams of its own, then another one
+while that finds many links.  What is then left are texts outside of their hubs'
+components.  For these, and whatever they may still link with, n-grams are counted
+and ordered in full.  The place of the first n-gram that a pair shares bounds its
+overlap, and so the sizes of possible partners, mostly to none.  The remaining
+pairs are all compared.  So a large group of near copies costs a few comparisons for each
+text, and no link between two components is left out.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -43,8 +47,11 @@ from ledgerline.sources.workspace import materialize
 WIDTH = 5
 PERCENT = 75
 
-# Parts into which the range of hashes is cut for comparing: 2 to this power.
-FRAGMENT_BITS = 3
+# Classes of set sizes per factor e, for finding partners whose size fits.
+SIZE_CLASSES = 50
+
+# Parts into which the range of hashes is cut for comparing.
+FRAGMENTS = 3
 
 
 def least_overlap(n: int, m: np.ndarray, percent: int) -> np.ndarray:
@@ -127,29 +134,28 @@ def sampled_rows(percent: int) -> Callable:
 
 
 def fragment_rows(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
-    """Each set cut at fixed places of the range of hashes: node, size, fragment and the hashes in it."""
-    cuts = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
-    nodes, sizes, fragments, parts = [], [], [], []
-    for s in sets:
-        for fragment, part in enumerate(np.split(s, np.searchsorted(s, cuts))):
-            if len(part):
-                nodes.append(node_of(s))
-                sizes.append(len(s))
-                fragments.append(fragment)
-                parts.append(part.view(np.int64))
-    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-    values = np.concatenate([*parts, np.array([], np.int64)])
+    """Each set cut at fixed places of the range of hashes: node, size, fragment, hashes after it and in it."""
+    cuts = np.array([i * (2**64 // FRAGMENTS) for i in range(1, FRAGMENTS)], np.uint64)
+    parts = [part for s in sets for part in np.split(s, np.searchsorted(s, cuts))]
+    lengths = np.array([len(part) for part in parts], np.int32)
+    sizes = np.repeat(np.array([len(s) for s in sets], np.int32), FRAGMENTS)
+    up_to = np.cumsum(lengths.reshape(-1, FRAGMENTS), axis=1, dtype=np.int32).ravel()
     return [
-        pa.array(nodes, pa.int64()),
-        pa.array(sizes, pa.int32()),
-        pa.array(fragments, pa.int32()),
-        pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+        pa.array(np.repeat(np.array([node_of(s) for s in sets], np.int64), FRAGMENTS)),
+        pa.array(sizes),
+        pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets))),
+        pa.array(sizes - up_to),
+        pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(np.concatenate(parts).view(np.int64))
+        ),
     ]
 
 
 def shared_prefixes(sampled: DataFrame) -> DataFrame:
     """``ngram``, ``node``: the n-grams in each set's prefix of the global order that another set has in its own.
 
+    ``common`` is how many of the set's sampled n-grams occur in other texts.
+
     N-grams of a single text come first in the order and fill the prefix, so what is
     left of it are the first of the common ones, less as many as it loses at its end.
     """
@@ -162,68 +168,123 @@ def shared_prefixes(sampled: DataFrame) -> DataFrame:
     )
     kept = F.slice("ngrams", F.lit(1), F.size("ngrams") - F.col("lost"))["ngram"]
     members = materialize(
-        ranked.where(F.size("ngrams") > F.col("lost")).select("node", F.explode(kept).alias("ngram")), "prefixes"
+        ranked.where(F.size("ngrams") > F.col("lost")).select(
+            "node", F.size("ngrams").alias("common"), F.explode(kept).alias("ngram")
+        ),
+        "prefixes",
     )
     several = members.groupBy("ngram").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").drop("nodes")
     return materialize(members.join(several, "ngram"), "shared-ngrams")
 
 
 def linked_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets link: overlaps are counted per fragment and summed."""
-    first = fragments.select(F.col("node").alias("a"), F.col("size").alias("a_size"), "fragment", F.col("ngrams").alias("a_ngrams"))
-    second = fragments.select(F.col("node").alias("b"), F.col("size").alias("b_size"), "fragment", F.col("ngrams").alias("b_ngrams"))
-    counted = (
-        pairs.join(first, "a")
-        .join(second, ["b", "fragment"])
-        .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_ngrams", "b_ngrams")).alias("shared"))
-        .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"), F.max(F.col("a_size") + F.col("b_size")).alias("sizes"))
+    """Those of ``pairs`` (``a``, ``b``) whose sets link: overlaps are counted fragment by fragment and summed."""
+    pairs = pairs.withColumn("shared", F.lit(0))
+    for fragment in range(FRAGMENTS):
+        part = fragments.where(F.col("fragment") == fragment)
+        first = part.select(F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "after", "ngrams")])
+        second = part.select(F.col("node").alias("b"), *[F.col(c).alias(f"b_{c}") for c in ("size", "after", "ngrams")])
+        possible = F.col("shared") + F.least("a_after", "b_after")
+        pairs = (
+            pairs.join(first, "a")
+            .join(second, "b")
+            .withColumn("shared", F.col("shared") + F.size(F.array_intersect("a_ngrams", "b_ngrams")))
+            .where(possible * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent)
+            .select("a", "b", "shared")
+        )
+    return pairs.select("a", "b")
+
+
+def hub_pairs(members: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
+    """Each node paired with the first in ``order`` of those that share an n-gram with it, and the hubs.
+
+    N-grams whose nodes are all in one component have no hub, and nodes in their hub's component no pair.
+    """
+    hubs = (
+        members.groupBy("ngram")
+        .agg(
+            F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"),
+            (F.min("component") != F.max("component")).alias("open"),
+        )
+        .where("open")
+        .select("ngram", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
+    )
+    pairs = members.join(hubs, "ngram").where("component != hub_component")
+    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), hubs
+
+
+def remaining_pairs(members: DataFrame, hubs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """All pairs across components that may still link, from full counts over the nodes of ``hubs``' n-grams."""
+    nodes = members.join(hubs, "ngram").groupBy("node").agg(
+        F.max("component").alias("component"), F.max(F.col("component") != F.col("hub_component")).alias("outside")
+    )
+    nodes = materialize(nodes, "open-nodes")
+    ngrams = fragments.join(nodes, "node").select("node", "size", "component", "outside", F.explode("ngrams").alias("ngram"))
+    # N-grams of one edit occur in the same texts and pair them alike: they share a key.
+    same_texts = F.xxhash64(F.count(F.lit(1)), F.sum(F.xxhash64("node").cast("decimal(38,0)")))
+    texts = ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("texts"), same_texts.alias("key")).where("texts > 1")
+    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    alone = F.col("size") - F.size("ngrams")
+    ranked = (
+        ngrams.join(texts, "ngram")
+        .groupBy("node", "size", "component", "outside")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "key", "ngram"))).alias("ngrams"))
+        .withColumn("alone", alone)
+        .select(
+            "node", "size", "component", "outside", "alone", prefix.alias("prefix"), F.posexplode("ngrams.key").alias("place", "key")
+        )
+        # If this is the first n-gram that a pair shares, only those from here on can overlap.
+        .withColumn("left", F.col("size") - F.col("alone") - F.col("place"))
+        .withColumn("most", F.floor(F.col("left") * (100 + percent) / percent) - F.col("size"))
+        .where((F.col("alone") + F.col("place") < F.col("prefix")) & (F.col("most") * 100 >= F.col("size") * percent))
+        .groupBy("node", "size", "component", "outside", "key")
+        .agg(F.max("most").alias("most"))
+    )
+    ranked = materialize(ranked, "open-ngrams")
+    size_class = lambda size: F.floor(F.log(size) * SIZE_CLASSES)
+    seeking = ranked.where("outside").withColumn(
+        "size_class",
+        F.explode(F.sequence(size_class(F.ceil(F.col("size") * percent / 100)), size_class(F.col("most")))),
+    )
+    offered = ranked.select(
+        "key",
+        size_class(F.col("size")).alias("size_class"),
+        F.struct("node", "size", "component", "most").alias("other"),
+    )
+    return (
+        seeking.join(offered, ["key", "size_class"])
+        .where("component != other.component and size <= other.most and other.size <= most")
+        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+        .distinct()
     )
-    return counted.where(F.col("shared") * 100 >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
 def node_groups(members: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """``node``, ``component`` for every node that links with another one, from the n-grams that nodes share."""
-    sizes = fragments.groupBy("node").agg(F.max("size").alias("size"))
-    members = materialize(members.join(sizes, "node"), "ngram-members").withColumn("component", F.col("node"))
-    schema = "a long, b long"
-    links, groups = members.sparkSession.createDataFrame([], schema), None
-    round_number, all_links, every_pair = 0, 0, False
+    sizes = fragments.where("fragment = 0").select("node", "size")
+    members = members.join(sizes, "node").select("ngram", "node", (-F.col("common") / F.col("size")).alias("order"))
+    members = materialize(members, "ngram-members").withColumn("component", F.col("node"))
+    links = groups = members.sparkSession.createDataFrame([], "a long, b long")
+    groups = groups.toDF("node", "component")
+    found_before, finding = 0, True
+    order = F.struct("order", F.xxhash64("node"))
     while True:
-        order = F.xxhash64("node", F.lit(round_number))
-        hubs = (
-            members.groupBy("ngram")
-            .agg(
-                F.min(F.struct(order.alias("order"), "node", "component", "size")).alias("hub"),
-                (F.min("component") != F.max("component")).alias("open"),
-            )
-            .where("open")
-        )
-        if every_pair:
-            others = members.join(hubs.select("ngram"), "ngram").select(
-                "ngram", F.struct("node", "component", "size").alias("hub")
-            )
-        else:
-            others = hubs.select("ngram", "hub")
-        sizes_fit = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
-        pairs = (
-            members.join(others, "ngram")
-            .where((F.col("component") != F.col("hub.component")) & sizes_fit)
-            .where(F.lit(not every_pair) | (F.col("node") < F.col("hub.node")))
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-            .distinct()
-        )
+        pairs, hubs = hub_pairs(members, order)
+        if not finding:
+            pairs = remaining_pairs(members, hubs, fragments, percent)
         found = materialize(linked_pairs(pairs, fragments, percent), "linked-pairs")
         new_links = found.count()
         if new_links:
             links = links.unionByName(found)
             groups = materialize(connected_components(links), "node-groups")
-            members = members.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if every_pair:
-            return groups if groups is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        round_number += 1
-        all_links += new_links
-        every_pair = new_links * 10 <= all_links
+            members = (
+                members.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            )
+        if not finding:
+            return groups
+        found_before += new_links
+        finding = new_links * 10 > found_before
+        order = F.struct(F.xxhash64("node", F.lit(found_before)))
 
 
 def near_duplicate_groups(
@@ -244,7 +305,7 @@ def near_duplicate_groups(
     compared = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("compared_id"))
     compared = materialize(compared, "compared-texts").select("compared_id").distinct()
     texts = docs.join(broadcast_if_bounded(compared), docs[id_col].eqNullSafe(compared["compared_id"]), "left_semi")
-    fragments = map_sets(texts, id_col, text_col, width, fragment_rows, "node long, size int, fragment int, ngrams array<bigint>")
+    fragments = map_sets(texts, id_col, text_col, width, fragment_rows, "node long, size int, fragment int, after int, ngrams array<bigint>")
     fragments = materialize(fragments.dropDuplicates(["node", "fragment"]), "ngram-fragments")
     groups = node_groups(members, fragments, percent)
     named = sets.where("node is not null").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
