@@ -11,7 +11,10 @@ from ledgerline.llm.exact_dedup import exact_duplicates
 from ledgerline.llm.mixing import mixing_plan
 from ledgerline.llm.ngram_join import near_duplicate_groups
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.quality import fit_quality, held_out, with_quality
+from ledgerline.llm.warc import page_number, read_archives, write_archives
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.workspace import run_folder
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -52,3 +55,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the size of its set of 5-word n-grams and its near-duplicate group."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, from rules fitted on labelled documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = with_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and list the records found when the archives are read back."""
+    archives = write_archives(read_table(spark, data_dir, "pages"), run_folder(spark, "warc"))
+    return read_archives(archives, with_payload=False).select(
+        page_number("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_number("refers_to").alias("refers_to"),
+        "target_uri",
+    )
