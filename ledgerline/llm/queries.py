@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.chunk_dedup import repeated_passages
 from ledgerline.llm.exact_dedup import exact_duplicates
+from ledgerline.llm.licenses import license_notices
 from ledgerline.llm.mixing import mixing_plan
 from ledgerline.llm.ngram_join import near_duplicate_groups
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.pseudonyms import with_pseudonyms
 from ledgerline.llm.quality import fit_quality, held_out, with_quality
 from ledgerline.llm.warc import page_number, read_archives, write_archives
 from ledgerline.sources.tables import read_table
@@ -80,3 +83,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page_number("refers_to").alias("refers_to"),
         "target_uri",
     )
+
+
+def passages_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that also stand in a document with a smaller identifier, and that document."""
+    passages = repeated_passages(read_table(spark, data_dir, "documents"))
+    return passages.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in documents, with their coverage and place."""
+    return license_notices(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal values replaced under the key in ``spark.ledgerline.pseudonymKey``."""
+    key = spark.conf.get("spark.ledgerline.pseudonymKey", "ledgerline")
+    return with_pseudonyms(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
