@@ -1,7 +1,7 @@
 """Text fingerprints that follow edit distance: order MinHash over word pairs.
 
 A text's k-mers are its pairs of neighbouring words, numbered by occurrence, so
-that repeats count.  Hashing deals them into ``BUCKETS`` buckets.  Each bucket
+that repeats count.  Hashing deals them into 64 buckets by its first ``BUCKET_BITS`` bits.  Each bucket
 keeps the two k-mers with the smallest hashes, puts them back into text order and
 hashes that tuple: one signature.  Two texts agree in a signature only if they
 share the minimal k-mers *and* their order, so moved passages count as edits,
@@ -18,15 +18,26 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.columns import unused_name
 
-BUCKETS = 64
+BUCKET_BITS = 6
+
+# K-mers travel as one long each, which sorts fast: hash bits above, their place in the text below.
+PLACE_BITS = 28
 
 # Repeats of a k-mer numbered by looking back directly; longer runs take the general way.
 SHORT_RUN = 3
 
 
+def _packed(hashed: Column, place: Column) -> Column:
+    return F.shiftleft(F.shiftright(hashed, PLACE_BITS), PLACE_BITS).bitwiseOR(place.cast("long"))
+
+
+def _hash_bits(packed: Column) -> Column:
+    return F.shiftright(packed, PLACE_BITS)
+
+
 def _run_starts(kmers: Column) -> Column:
     """For k-mers in sorted order, the place of the first equal one; null far into a long run."""
-    same = lambda x, i, back: F.get(kmers, i - back)["kmer"].eqNullSafe(x["kmer"])
+    same = lambda x, i, back: _hash_bits(F.get(kmers, i - back)).eqNullSafe(_hash_bits(x))
 
     def run_start(x: Column, i: Column) -> Column:
         start = F.when(~same(x, i, 1), i)
@@ -49,39 +60,39 @@ def _fill_run_starts(starts: Column) -> Column:
 
 def _signatures(ranked: Column) -> Column:
     """One hash per bucket that has k-mers: of its two smallest ones in text order."""
+    bucket = lambda x: F.shiftright(x, 64 - BUCKET_BITS)
+    place = lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
 
     def signature(x: Column, i: Column) -> Column:
         second = F.get(ranked, i + 1)
-        pair = F.when(x["at"] < second["at"], F.xxhash64(x["rank"], second["rank"])).otherwise(
-            F.xxhash64(second["rank"], x["rank"])
+        pair = F.when(place(x) < place(second), F.xxhash64(_hash_bits(x), _hash_bits(second))).otherwise(
+            F.xxhash64(_hash_bits(second), _hash_bits(x))
         )
-        tuple_hash = F.when(second["bucket"] == x["bucket"], pair).otherwise(F.xxhash64(x["rank"]))
-        return F.when(~F.get(ranked, i - 1)["bucket"].eqNullSafe(x["bucket"]), tuple_hash)
+        tuple_hash = F.when(bucket(second) == bucket(x), pair).otherwise(F.xxhash64(_hash_bits(x)))
+        return F.when(~bucket(F.get(ranked, i - 1)).eqNullSafe(bucket(x)), tuple_hash)
 
     return F.filter(F.transform(ranked, signature), lambda s: s.isNotNull())
 
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
-    """``df`` with column ``name``: the text's signatures, an array of up to ``BUCKETS`` longs.
+    """``df`` with column ``name``: the text's signatures, an array of up to 64 longs.
 
     Equal texts have equal fingerprints.  Null counts as empty, and an empty text has
     one signature.  A step refers to the one before it more than once or not within a
     lambda, so that the planner computes each array once per row.
     """
     words, kmers, starts, ranked = (unused_name(df, f"minhash_{x}") for x in ("words", "kmers", "starts", "ranked"))
-    kmer = lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + 1)).alias("kmer"), i.alias("at"))
-    place = lambda x, i: F.struct(x["kmer"].alias("kmer"), x["at"].alias("at"), i.alias("i"))
-    rank = lambda x, start: F.xxhash64(x["kmer"], x["i"] - start)
-    placed = lambda x, start: F.struct(
-        F.pmod(rank(x, start), F.lit(BUCKETS)).alias("bucket"), rank(x, start).alias("rank"), x["at"].alias("at")
+    kmer = lambda word, i: _packed(F.xxhash64(word, F.get(words, i + 1)), i)
+    repeat = F.zip_with(
+        F.transform(kmers, lambda x, i: i), _fill_run_starts(F.col(starts)), lambda i, start: i - start
     )
+    place = lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    rank = lambda x, number: _packed(F.xxhash64(_hash_bits(x), number), place(x))
     return (
         df.withColumn(words, F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"))
         .withColumn(kmers, F.sort_array(F.transform(words, kmer)))
         .withColumn(starts, _run_starts(F.col(kmers)))
-        .withColumn(
-            ranked, F.sort_array(F.zip_with(F.transform(kmers, place), _fill_run_starts(F.col(starts)), placed))
-        )
+        .withColumn(ranked, F.sort_array(F.zip_with(kmers, repeat, rank)))
         .withColumn(name, _signatures(F.col(ranked)))
         .drop(words, kmers, starts, ranked)
     )

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.order_minhash import BUCKETS, likeness, printed, with_fingerprint
+from ledgerline.llm.order_minhash import likeness, printed, with_fingerprint
 
 SCHEMA = "doc_id long, text string, minhash_words int, other string"
 
@@ -37,11 +37,11 @@ def test_signatures_match_plain_loops(spark):
             rows.append((doc, at, *pair, seen.get(pair, 0)))
             seen[pair] = seen.get(pair, 0) + 1
     hashed = spark.createDataFrame(rows, "doc long, at int, a string, b string, n int").withColumn(
-        "rank", F.xxhash64(F.xxhash64("a", "b"), "n")
+        "rank", F.shiftright(F.xxhash64(F.shiftright(F.xxhash64("a", "b"), 28), "n"), 28)
     )
     buckets = {}
     for r in hashed.collect():
-        buckets.setdefault((r["doc"], r["rank"] % BUCKETS), []).append((r["rank"], r["at"]))
+        buckets.setdefault((r["doc"], r["rank"] >> 30), []).append((r["rank"], r["at"]))
     tuples = []
     for (doc, bucket), members in buckets.items():
         first = sorted(sorted(members)[:2], key=lambda m: m[1])
