@@ -12,15 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written as ASCII digits with an optional sign; spaces may surround it.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # A plain decimal number (no exponent, no NaN or infinity); spaces may surround it.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
 # A whole day-first date: one- or two-digit day and month, four-digit year.
-DAY_FIRST_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_FIRST_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # The same, capturing day, month and year.
-DAY_FIRST_PARTS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DAY_FIRST_PARTS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # A year-month-day date with a four-digit year.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Characters removed around a country before it is looked up.
 COUNTRY_TRIM_CHARS = " \t\r\n"
@@ -134,13 +134,13 @@ def percent(numerator: Column | str, denominator: Column | str, digits: int | No
 
 
 # Money is summed as an exact decimal so that a total does not depend on the
-# order in which partitions are combined; the scale covers amounts in cents.
-MONEY_TYPE = "decimal(18,2)"
+# order in which partitions are combined.  The scale keeps fractions of cents.
+MONEY_TYPE = "decimal(28,6)"
 
 
 def money(c: Column | str) -> Column:
-    """An amount as an exact cent decimal, ready to be summed."""
-    return _col(c).cast(MONEY_TYPE)
+    """An amount as an exact decimal, ready to be summed; null where it is too large for one."""
+    return _col(c).try_cast(MONEY_TYPE)
 
 
 def money_sum(c: Column | str) -> Column:

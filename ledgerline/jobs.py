@@ -2,10 +2,10 @@
 
 ``data_dir`` is a folder holding the raw tables as Parquet files
 (``orders_raw``, ``products_raw``, ``users_raw`` and ``country_aliases``).
-Each job builds the lake's tables from them lazily and returns its result
-without running an action, except where a job must write files (landing,
-lake builds, exports, streams), which it does under the session's shared
-checkpoint folder.
+Reports derive the lake's tables from them within their own plan; the only
+actions before the result is used count small tables to see whether they can be
+broadcast.  Jobs that build a table, land, export or stream write under the
+session's shared checkpoint folder and return what they read back from there.
 """
 
 from __future__ import annotations
@@ -28,42 +28,52 @@ def _model(spark: SparkSession, data_dir: str) -> SalesModel:
     return SalesModel.from_dir(spark, data_dir)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write one lake table under a fresh lake root and read it back."""
+    root = run_folder(df.sparkSession, "lake")
+    lake.write_table(df, root, name)
+    return lake.read_table(df.sparkSession, root, name)
+
+
 # Silver and gold tables.
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, normalised, validated and deduplicated order lines."""
-    return _model(spark, data_dir).silver_orders
+    return _written(_model(spark, data_dir).silver_orders, "silver_orders")
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, flattened product catalogue."""
-    return _model(spark, data_dir).silver_products
+    return _written(_model(spark, data_dir).silver_products, "silver_products")
 
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened customer records."""
-    return _model(spark, data_dir).silver_users
+    return _written(_model(spark, data_dir).silver_users, "silver_users")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar of observed invoice dates."""
-    return _model(spark, data_dir).dim_date
+    return _written(_model(spark, data_dir).dim_date, "dim_date")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension with its unknown member."""
-    return _model(spark, data_dir).dim_product
+    return _written(_model(spark, data_dir).dim_product, "dim_product")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension with its unknown member."""
-    return _model(spark, data_dir).dim_customer
+    return _written(_model(spark, data_dir).dim_customer, "dim_customer")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales fact with resolved keys, deduplicated after resolution."""
-    return _model(spark, data_dir).fact_sales
+    """Sales fact with resolved keys, deduplicated after resolution; written after its dimensions."""
+    i = load_inputs(spark, data_dir)
+    root = run_folder(spark, "lake")
+    lake.build_lake(i.orders_raw, i.products_raw, i.users_raw, i.country_aliases, root)
+    return lake.read_table(spark, root, "fact_sales")
 
 
 def fact_sales_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +84,7 @@ def fact_sales_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines dropped by validation, with the first rule each breaks."""
     m = _model(spark, data_dir)
-    return _rejected_order_lines(m.inputs.orders_raw, m.inputs.country_aliases)
+    return _written(_rejected_order_lines(m.inputs.orders_raw, m.inputs.country_aliases), "rejected_order_lines")
 
 
 # Business reports.
@@ -393,7 +403,8 @@ def read_user_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six business reports as quoted CSV and count the data lines written."""
     m = _model(spark, data_dir)
-    folders = lake.export_reports(m.fact_sales, m.dim_product, m.dim_customer, run_folder(spark, "reports"))
+    fact = _written(m.fact_sales, "fact_sales")
+    folders = lake.export_reports(fact, m.dim_product, m.dim_customer, run_folder(spark, "reports"))
     counts = [
         spark.read.option("header", "true").csv(folder).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), "row_count"

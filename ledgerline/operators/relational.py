@@ -24,14 +24,13 @@ def broadcast_if_bounded(
 ) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
 
-    The bound is proven by counting at most ``max_rows + 1`` rows of ``df``, or
-    of ``bound_by`` when given: a table that ``df`` is derived from without
+    The bound is proven by counting the rows of ``df``, or of ``bound_by`` when given: a table that ``df`` is derived from without
     adding rows (such as the source of a distinct key set), whose count is
     cheap because it needs no shuffle.  A larger side is returned unchanged
     and joins through a shuffle.
     """
     counted = df if bound_by is None else bound_by
-    if counted.limit(max_rows + 1).count() <= max_rows:
+    if counted.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import connected_components
 from ledgerline.schemas import UNKNOWN_KEY
-
-MAX_ROUNDS = 50
-
+from ledgerline.sources.workspace import materialize
 
 def _changed(previous: DataFrame, current: DataFrame, node: str) -> int:
     """Number of nodes whose label differs between two rounds (an action)."""
@@ -38,29 +37,20 @@ def identity_links(users_raw: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def customer_identity_clusters(users_raw: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of customer records linked by id, e-mail or phone.
+def customer_identity_clusters(users_raw: DataFrame) -> DataFrame:
+    """Connected components of customer records linked by id, e-mail or phone, however long the chain of links.
 
-    Every id starts with itself as label; each round, a key takes the smallest
-    label among its ids and an id the smallest label among its keys.  Labels
-    only decrease, so when a round changes nothing each id holds the smallest
-    id of its component.
+    All ids of an e-mail or phone are linked with the smallest of them, so a key
+    with very many records costs one link each.  A cluster is named by its smallest id.
     """
     ids = users_raw.select("id").where(F.col("id").isNotNull()).distinct()
-    links = identity_links(users_raw).checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_labels, "key").groupBy("id").agg(F.min("key_label").alias("offered"))
-        updated = (
-            labels.join(offered, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = _changed(labels, updated, "id")
-        labels = updated
-        if changed == 0:
-            break
+    keys = identity_links(users_raw).where(F.col("id").isNotNull())
+    first = keys.groupBy("key").agg(F.min("id").alias("first_id"))
+    components = connected_components(keys.join(first, "key"), "id", "first_id")
+    labels = materialize(
+        ids.join(components, ids["id"] == components["node"], "left").select("id", F.coalesce("component", "id").alias("label")),
+        "identity-clusters",
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"

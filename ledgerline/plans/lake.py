@@ -57,6 +57,7 @@ def build_lake(
     wanted = set(tables)
     if "silver_orders" in wanted:
         write_table(silver.silver_orders(orders_raw, aliases), lake_root, "silver_orders")
+        write_table(silver.rejected_order_lines(orders_raw, aliases), lake_root, "rejected_order_lines")
     if "silver_products" in wanted:
         write_table(silver.silver_products(products_raw), lake_root, "silver_products")
     if "silver_users" in wanted:
@@ -108,7 +109,8 @@ def refresh_lake(spark: SparkSession, raw_zone: str, lake_root: str, aliases: Da
     batch folders; only those are scanned.  Their distinct silver lines that the
     silver table lacks are appended to it; their new dates are appended to the
     calendar; their resolved fact rows that the fact lacks are appended to the
-    fact.  Products and customers are unchanged, so the other tables stay.
+    fact.  Each table is compared with all lines of the new batches, so a refresh
+    that stopped between two tables can be run again.  Products and customers are unchanged, so the other tables stay.
     Lines re-sent from earlier batches find their copy and are not added twice.
     """
     new_raw = scan_order_batches(spark, raw_zone).where(new_batches)
@@ -119,10 +121,10 @@ def refresh_lake(spark: SparkSession, raw_zone: str, lake_root: str, aliases: Da
     increment = _stage(spark, _anti_join_all(candidates, existing, SILVER_ORDER_COLUMNS), lake_root, "silver_orders")
     increment.write.mode("append").parquet(table_path(lake_root, "silver_orders"))
 
-    new_dates = _anti_join_all(gold.dim_date(increment), read_table(spark, lake_root, "dim_date"), ["date_id"])
+    new_dates = _anti_join_all(gold.dim_date(candidates), read_table(spark, lake_root, "dim_date"), ["date_id"])
     _stage(spark, new_dates, lake_root, "dim_date").write.mode("append").parquet(table_path(lake_root, "dim_date"))
 
-    fact_candidates = _stage(spark, build_fact(spark, lake_root, increment), lake_root, "fact_candidates")
+    fact_candidates = _stage(spark, build_fact(spark, lake_root, candidates), lake_root, "fact_candidates")
     earliest_key = fact_candidates.agg(F.min("date_id")).scalar()
     existing_facts = read_table(spark, lake_root, "fact_sales").where(F.col("date_id") >= earliest_key)
     new_facts = _anti_join_all(fact_candidates, existing_facts, FACT_COLUMNS)

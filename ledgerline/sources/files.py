@@ -41,6 +41,8 @@ def write_order_batches(lines: DataFrame, raw_zone: str) -> None:
     (
         lines.where(F.col(BATCH_COLUMN).isNotNull())
         .select(*ORDER_TEXT_COLUMNS, BATCH_COLUMN)
+        # Files of even size: small batches get one, large ones are split.
+        .hint("rebalance", BATCH_COLUMN)
         .write.partitionBy(BATCH_COLUMN)
         .options(**ORDER_TEXT_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
@@ -77,9 +79,15 @@ def scan_order_batches(spark: SparkSession, raw_zone: str, batches: Iterable[str
     return df.na.fill("", ORDER_TEXT_COLUMNS)
 
 
-def scan_order_export(spark: SparkSession, path: str, schema: StructType = ORDER_LINE_SCHEMA) -> DataFrame:
-    """Read one unpartitioned order export (header skipped) by position with ``schema``."""
-    return spark.read.schema(schema).options(**ORDER_TEXT_OPTIONS).csv(path).na.fill("", schema.fieldNames())
+def scan_order_export(
+    spark: SparkSession, path: str, schema: StructType = ORDER_LINE_SCHEMA, quoted: bool = False
+) -> DataFrame:
+    """Read one unpartitioned order export (header skipped) by position with ``schema``.
+
+    Exports don't quote values, so a ``"`` is a character like any other unless ``quoted``.
+    """
+    options = ORDER_TEXT_OPTIONS if quoted else ORDER_TEXT_OPTIONS | {"quote": "", "escape": "\0"}
+    return spark.read.schema(schema).options(**options).csv(path).na.fill("", schema.fieldNames())
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -136,11 +144,15 @@ def _csv_field(c) -> F.Column:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as one CSV file: a header line, every value quoted, null as an empty field.
 
-    Rows keep the order of ``df``: the header is placed before them and the
-    ordered partitions are concatenated into one file without a shuffle.
+    Rows are numbered in the order of ``df`` and sorted by number behind the
+    header, since neither a union nor a coalesced partition keeps an order.
     Meant for reports, whose size is bounded by their grouping.
     """
-    spark = df.sparkSession
-    header = spark.range(1).select(F.lit(",".join(f'"{c}"' for c in df.columns)).alias("value"))
-    body = df.select(F.concat_ws(",", *[_csv_field(c) for c in df.columns]).alias("value"))
-    header.unionByName(body).coalesce(1).write.mode("overwrite").text(path)
+    header = df.sparkSession.range(1).select(
+        F.lit(-1).cast("long").alias("number"), F.lit(",".join(f'"{c}"' for c in df.columns)).alias("value")
+    )
+    body = df.select(
+        F.monotonically_increasing_id().alias("number"), F.concat_ws(",", *[_csv_field(c) for c in df.columns]).alias("value")
+    )
+    lines = header.unionByName(body).repartition(1).sortWithinPartitions("number")
+    lines.select("value").write.mode("overwrite").text(path)

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import graphs, scoring
@@ -106,6 +107,17 @@ def test_identity_links_are_transitive(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
 
 
+def test_a_long_chain_of_shared_contacts_is_one_cluster(spark):
+    # Made-up customers: each shares an e-mail with the one before and a phone with the next.
+    users = spark.range(1, 1001).select(
+        "id",
+        F.concat(F.floor(F.col("id") / 2).cast("string"), F.lit("@a.example")).alias("email"),
+        F.floor((F.col("id") + 1) / 2).cast("string").alias("phone"),
+    )
+    got = graphs.customer_identity_clusters(users).select("cluster_id", "cluster_size").distinct().collect()
+    assert [tuple(r) for r in got] == [(1, 1000)]
+
+
 def test_co_purchase_groups_separate_two_baskets_of_habits(spark):
     # Made-up invoices: products 1-3 are bought together, products 7-9 together, once 3 with 7.
     rows = []

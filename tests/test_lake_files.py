@@ -49,6 +49,27 @@ def test_refresh_with_new_batches_equals_full_build(spark, inputs, scratch):
         assert _same(lake.read_table(spark, root, name), lake.read_table(spark, full, name)), name
 
 
+@pytest.mark.parametrize("stopped_at", ["dim_date", "build_fact"])
+def test_refresh_can_be_repeated_after_a_stop(spark, inputs, scratch, monkeypatch, stopped_at):
+    raw_zone, root, full = f"{scratch}/raw", f"{scratch}/lake", f"{scratch}/full"
+    batch, cutoff = F.col("ingestion_date"), "2026-03-31"
+    raw = (inputs.products_raw, inputs.users_raw, inputs.country_aliases)
+    files.write_order_batches(inputs.orders_raw, raw_zone)
+    lake.build_lake(inputs.orders_raw.where(batch <= cutoff), *raw, root)
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lake.gold if stopped_at == "dim_date" else lake, stopped_at, stop)
+        with pytest.raises(InterruptedError):
+            lake.refresh_lake(spark, raw_zone, root, inputs.country_aliases, batch > cutoff)
+    lake.refresh_lake(spark, raw_zone, root, inputs.country_aliases, batch > cutoff)
+    lake.build_lake(inputs.orders_raw, *raw, full)
+    for name in lake.LAKE_TABLES:
+        assert _same(lake.read_table(spark, root, name), lake.read_table(spark, full, name)), name
+
+
 def test_landing_twice_changes_nothing(spark, inputs, scratch):
     raw_zone = f"{scratch}/raw"
     files.write_order_batches(inputs.orders_raw, raw_zone)
@@ -89,6 +110,21 @@ def test_report_export_is_quoted_with_empty_nulls(spark, scratch):
     assert text.splitlines() == ['"country","revenue"', ',"1.5"', '"say ""hi""",']
 
 
+def test_report_export_starts_with_its_header_and_keeps_row_order(spark, scratch):
+    df = spark.range(500).repartition(7).select((500 - F.col("id")).alias("place")).orderBy("place")
+    files.export_csv(df, f"{scratch}/out")
+    [part] = glob.glob(f"{scratch}/out/part-*")
+    assert open(part).read().splitlines() == ['"place"', *(f'"{i}"' for i in range(1, 501))]
+
+
+def test_unquoted_export_keeps_its_columns_around_a_quote(spark, scratch):
+    # Made-up export lines, one with a stray quote.
+    with open(f"{scratch}/export.csv", "w") as out:
+        out.write('invoiceno,productid,quantity,invoicedate,unitprice,customerid,country\n1,"7,2,2026-01-01,1.5,3,FR\n2,8,1,2026-01-02,2.5,4,US\n')
+    rows = [tuple(r) for r in files.scan_order_export(spark, f"{scratch}/export.csv").collect()]
+    assert rows == [("1", '"7', "2", "2026-01-01", "1.5", "3", "FR"), ("2", "8", "1", "2026-01-02", "2.5", "4", "US")]
+
+
 def test_json_feed_round_trip_keeps_nested_values(spark, inputs, scratch):
     files.write_json_lines(inputs.users_raw, f"{scratch}/users")
     from ledgerline.schemas import USER_FEED_SCHEMA
