@@ -23,7 +23,9 @@ one of them, the hub: the one with the fewest n-grams of its own, then another o
 while that finds many links.  What is then left are texts outside of their hubs'
 components.  For these, and whatever they may still link with, n-grams are counted
 and ordered in full.  The place of the first n-gram that a pair shares bounds its
-overlap, and so the sizes of possible partners, mostly to none.  The remaining
+overlap, and so the sizes of possible partners, mostly to none.  Bitmaps of the
+sets bound from below how many n-grams a pair does not share, which drops most
+pairs of copies that have one edit in common and differ elsewhere.  The remaining
 pairs are all compared.  So a large group of near copies costs a few comparisons for each
 text, and no link between two components is left out.
 """
@@ -53,6 +55,9 @@ SIZE_CLASSES = 50
 # Parts into which the range of hashes is cut for comparing.
 FRAGMENTS = 3
 
+# 64-bit words in the bitmap of a set.
+BITMAP_WORDS = 16
+
 
 def least_overlap(n: int, m: np.ndarray, percent: int) -> np.ndarray:
     """The smallest intersection with which sets of ``n`` and ``m`` n-grams link."""
@@ -133,8 +138,21 @@ def sampled_rows(percent: int) -> Callable:
     return rows
 
 
+def parity_bitmap(ngrams: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of hashes fall on it.
+
+    An n-gram that only one of two sets holds flips one bit, so bitmaps differ in
+    at most as many bits as there are such n-grams.
+    """
+    odd = np.bincount((ngrams % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def fragment_rows(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
-    """Each set cut at fixed places of the range of hashes: node, size, fragment, hashes after it and in it."""
+    """Each set cut at fixed places of the range of hashes: node, size, fragment, hashes after it and in it.
+
+    The first fragment carries the bitmap of the whole set.
+    """
     cuts = np.array([i * (2**64 // FRAGMENTS) for i in range(1, FRAGMENTS)], np.uint64)
     parts = [part for s in sets for part in np.split(s, np.searchsorted(s, cuts))]
     lengths = np.array([len(part) for part in parts], np.int32)
@@ -148,6 +166,7 @@ def fragment_rows(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
         pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(np.concatenate(parts).view(np.int64))
         ),
+        pa.array([bits for s in sets for bits in (parity_bitmap(s), *[None] * (FRAGMENTS - 1))], pa.list_(pa.int64())),
     ]
 
 
@@ -240,7 +259,8 @@ def remaining_pairs(members: DataFrame, hubs: DataFrame, fragments: DataFrame, p
         .groupBy("node", "size", "component", "outside", "key")
         .agg(F.max("most").alias("most"))
     )
-    ranked = materialize(ranked, "open-ngrams")
+    bitmaps = fragments.where("fragment = 0").select("node", "bitmap")
+    ranked = materialize(ranked.join(bitmaps, "node"), "open-ngrams")
     size_class = lambda size: F.floor(F.log(size) * SIZE_CLASSES)
     seeking = ranked.where("outside").withColumn(
         "size_class",
@@ -249,11 +269,13 @@ def remaining_pairs(members: DataFrame, hubs: DataFrame, fragments: DataFrame, p
     offered = ranked.select(
         "key",
         size_class(F.col("size")).alias("size_class"),
-        F.struct("node", "size", "component", "most").alias("other"),
+        F.struct("node", "size", "component", "most", "bitmap").alias("other"),
     )
+    unshared = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other.bitmap")[i])) for i in range(BITMAP_WORDS))
     return (
         seeking.join(offered, ["key", "size_class"])
         .where("component != other.component and size <= other.most and other.size <= most")
+        .where(unshared * (100 + percent) <= (F.col("size") + F.col("other.size")) * (100 - percent))
         .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
         .distinct()
     )
@@ -305,7 +327,7 @@ def near_duplicate_groups(
     compared = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("compared_id"))
     compared = materialize(compared, "compared-texts").select("compared_id").distinct()
     texts = docs.join(broadcast_if_bounded(compared), docs[id_col].eqNullSafe(compared["compared_id"]), "left_semi")
-    fragments = map_sets(texts, id_col, text_col, width, fragment_rows, "node long, size int, fragment int, after int, ngrams array<bigint>")
+    fragments = map_sets(texts, id_col, text_col, width, fragment_rows, "node long, size int, fragment int, after int, ngrams array<bigint>, bitmap array<bigint>")
     fragments = materialize(fragments.dropDuplicates(["node", "fragment"]), "ngram-fragments")
     groups = node_groups(members, fragments, percent)
     named = sets.where("node is not null").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

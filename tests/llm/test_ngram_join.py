@@ -10,6 +10,7 @@ from ledgerline.llm.ngram_join import (
     drop_near_duplicates,
     least_overlap,
     near_duplicate_groups,
+    parity_bitmap,
     sample_size,
     sure_overlap,
 )
@@ -90,6 +91,15 @@ def test_samples_of_linked_sets_share_what_is_sure():
             assert len(shared) >= max(sure_overlap(n, 75), sure_overlap(m, 75))
 
 
+def test_bitmaps_never_differ_in_more_bits_than_the_sets_do():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 30, 200, 3000):
+        values = rng.integers(0, 2**63, size + 20).astype(np.uint64)
+        a, b = values[:size], values[rng.integers(0, 20) :]
+        differing = int.from_bytes((parity_bitmap(a) ^ parity_bitmap(b)).tobytes(), "little").bit_count()
+        assert differing <= len(np.setxor1d(a, b))
+
+
 def test_n_grams_are_those_of_plain_python(spark, odd_dir):
     for r in read_table(spark, odd_dir, "documents").limit(100).collect():
         assert len(shingle_set(r["text"].encode() if r["text"] else None)) == len(plain_set(r["text"]))
