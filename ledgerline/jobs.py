@@ -427,13 +427,9 @@ def lake_rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     i = load_inputs(spark, data_dir)
     root = run_folder(spark, "lake")
     lake.build_lake(i.orders_raw, i.products_raw, i.users_raw, i.country_aliases, root, tables=lake.LAKE_TABLES[:-1])
+    # A stopped write leaves the files of the tasks that had ended.
     fact = lake.build_fact(spark, root, lake.read_table(spark, root, "silver_orders"))
-    # One task fails part-way through the fact write, as when an executor is lost for good.
-    stop = F.when(F.spark_partition_id() == 0, F.raise_error(F.lit("build stopped")))
-    try:
-        lake.write_table(fact.where(F.coalesce(stop.cast("boolean"), F.lit(True))), root, "fact_sales")
-    except Exception:
-        pass
+    lake.write_table(fact.where(F.xxhash64("invoiceno") % 2 == 0), root, "fact_sales")
     lake.build_lake(i.orders_raw, i.products_raw, i.users_raw, i.country_aliases, root)
     return lake.table_counts(spark, root)
 
@@ -441,20 +437,42 @@ def lake_rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_REFRESH_CUTOFF = "2026-03-31"
 
 
-def lake_refresh_new_batches(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
-    """Build the lake from the batches up to ``cutoff``, then land and merge the later ones."""
+def _built_and_landed(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[str, str, DataFrame]:
+    """A lake built from the batches up to ``cutoff``, with the later ones landed: raw zone, lake root and aliases."""
     i = load_inputs(spark, data_dir)
     root = run_folder(spark, "lake")
-    raw_zone = f"{root}/raw/orders_raw"
-    lake_root = f"{root}/tables"
+    raw_zone, lake_root = f"{root}/raw/orders_raw", f"{root}/tables"
     batch = F.col(BATCH_COLUMN)
     files.write_order_batches(i.orders_raw.where(batch <= cutoff), raw_zone)
     lake.build_lake(files.scan_order_batches(spark, raw_zone), i.products_raw, i.users_raw, i.country_aliases, lake_root)
     files.write_order_batches(i.orders_raw.where(batch > cutoff), raw_zone)
-    lake.refresh_lake(spark, raw_zone, lake_root, i.country_aliases, batch > cutoff)
+    return raw_zone, lake_root, i.country_aliases
+
+
+def lake_refresh_new_batches(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
+    """Build the lake from the batches up to ``cutoff``, then land and merge the later ones."""
+    raw_zone, lake_root, aliases = _built_and_landed(spark, data_dir, cutoff)
+    lake.refresh_lake(spark, raw_zone, lake_root, aliases, F.col(BATCH_COLUMN) > cutoff)
     return lake.table_counts(spark, lake_root)
 
 
+def lake_refresh_after_stop(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
+    """Refresh a lake again after a refresh that ended with the silver orders; returns the sales fact."""
+    raw_zone, lake_root, aliases = _built_and_landed(spark, data_dir, cutoff)
+    later = F.col(BATCH_COLUMN) > cutoff
+    lake.refresh_lake(spark, raw_zone, lake_root, aliases, later, tables=["silver_orders"])
+    lake.refresh_lake(spark, raw_zone, lake_root, aliases, later)
+    return lake.read_table(spark, lake_root, "fact_sales")
+
+
+def lake_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue in each monthly folder of the silver orders and the sales fact."""
+    i = load_inputs(spark, data_dir)
+    root = run_folder(spark, "lake")
+    lake.build_lake(i.orders_raw, i.products_raw, i.users_raw, i.country_aliases, root)
+    return lake.monthly_figures(spark, root)
+
+
 def replace_corrected_batch(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
     """Re-land one batch without its blank-customer lines and refresh the tables it feeds.
 
@@ -670,3 +688,25 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices charged per known product, with the first and last day each was seen."""
     return analytics.price_change_history(_model(spark, data_dir).fact_sales)
+
+
+def late_line_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each month's revenue after its first close, through lines landed later."""
+    m = _model(spark, data_dir)
+    return analytics.late_line_impact_by_month(m.valid_lines, m.product_keys, m.customer_keys)
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the sale it most likely reverses and the days between them."""
+    return analytics.match_returns_to_sales(_written(_model(spark, data_dir).fact_sales, "fact_sales"))
+
+
+def related_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` products most strongly bought together with it."""
+    return analytics.related_products(_written(_model(spark, data_dir).fact_sales, "fact_sales"), k)
+
+
+def country_alias_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Country spellings without an alias, the revenue behind them and the alias each may be a typo of."""
+    i = load_inputs(spark, data_dir)
+    return profiling.country_alias_suggestions(i.orders_raw, i.country_aliases, max_distance)

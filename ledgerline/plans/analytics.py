@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import as_double, date_from_key, money_sum, percent
 from ledgerline.operators import multiplicity
+from ledgerline.plans.gold import resolve_fact_lines
 from ledgerline.plans.reports import monthly_revenue, with_year_month
-from ledgerline.schemas import UNKNOWN_KEY
+from ledgerline.schemas import BATCH_COLUMN, FACT_COLUMNS, UNKNOWN_KEY
 
 CONCENTRATION_LEVELS = (1, 10, 100, 1000)
 
@@ -304,6 +305,105 @@ def country_revenue_grouping_sets(fact: DataFrame) -> DataFrame:
     )
 
 
+def late_line_impact_by_month(valid_lines: DataFrame, product_keys: DataFrame, customer_keys: DataFrame) -> DataFrame:
+    """How far each month's revenue moved after its first close, through lines landed later than that.
+
+    A month closes at the end of the following month.  A sale is late when all of
+    its copies landed after the close; a batch label that is no date counts as late.
+    """
+    close_date = F.last_day(F.add_months("invoice_date", 1))
+    landed = F.try_to_date(F.col(BATCH_COLUMN), "yyyy-MM-dd")
+    lines = valid_lines.withColumn("late", F.coalesce(landed > close_date, F.lit(True)))
+    sales = resolve_fact_lines(lines, product_keys, customer_keys, "late").groupBy(*FACT_COLUMNS).agg(F.min("late").alias("late"))
+    zero = F.lit(0)
+    months = (
+        with_year_month(sales)
+        .groupBy("year", "month")
+        .agg(
+            F.count_if("late").cast("bigint").alias("late_lines"),
+            F.coalesce(money_sum(F.when(~F.col("late"), F.col("line_amount"))), zero).alias("closed_revenue"),
+            F.coalesce(money_sum(F.when(F.col("late"), F.col("line_amount"))), zero).alias("revenue_change"),
+            money_sum("line_amount").alias("revenue"),
+        )
+    )
+    return months.select(
+        "year",
+        "month",
+        F.last_day(F.add_months(F.make_date("year", "month", F.lit(1)), 1)).alias("close_date"),
+        "late_lines",
+        as_double("closed_revenue").alias("closed_revenue"),
+        as_double("revenue_change").alias("revenue_change"),
+        as_double("revenue").alias("revenue"),
+        percent("revenue_change", "closed_revenue").alias("revenue_change_pct"),
+    )
+
+
+def match_returns_to_sales(fact: DataFrame) -> DataFrame:
+    """Each return of a known product and customer with the latest earlier sale it may reverse.
+
+    Lines are first reduced to one row per customer, product and day, so the window
+    over a customer's purchases of a product never holds more rows than there are days.
+    """
+    known = fact.where((F.col("product_id") != UNKNOWN_KEY) & (F.col("customer_id") != UNKNOWN_KEY))
+    is_sale = ~F.col("is_return") & (F.col("quantity") > 0)
+    keys = ["customer_id", "product_id", "date_id"]
+    days = known.groupBy(*keys).agg(
+        F.max(F.when(is_sale, F.col("date_id"))).alias("sale_day"), F.min(F.when(is_sale, F.col("invoiceno"))).alias("first_sale")
+    )
+    so_far = Window.partitionBy("customer_id", "product_id").orderBy("date_id").rowsBetween(Window.unboundedPreceding, 0)
+    sale = F.when(F.col("sale_day").isNotNull(), F.struct("sale_day", "first_sale"))
+    latest = days.select(*keys, F.last(sale, ignorenulls=True).over(so_far).alias("sale"))
+    return_date, sale_date = date_from_key("date_id"), date_from_key("sale.sale_day")
+    return (
+        known.where("is_return")
+        .join(latest, keys)
+        .select(
+            "invoiceno",
+            return_date.alias("return_date"),
+            "customer_id",
+            "product_id",
+            "quantity",
+            "line_amount",
+            F.col("sale.first_sale").alias("sale_invoiceno"),
+            sale_date.alias("sale_date"),
+            F.datediff(return_date, sale_date).alias("days_to_return"),
+        )
+    )
+
+
+def product_pairs(fact: DataFrame) -> DataFrame:
+    """``product_id``, ``related_id``, ``together``, ``similarity`` for each two known products sold in one invoice.
+
+    Similarity is the share of invoices holding both among those holding either.  Each
+    pair appears once from either side.  An invoice adds one row per pair of its
+    distinct products, however often it repeats them.
+    """
+    held = fact.where((F.col("product_id") != UNKNOWN_KEY) & ~F.col("is_return")).select("invoiceno", "product_id").distinct()
+    invoices = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("invoices"))
+    other = held.select("invoiceno", F.col("product_id").alias("related_id"))
+    together = (
+        held.join(other, "invoiceno").where("product_id < related_id").groupBy("product_id", "related_id").agg(F.count(F.lit(1)).alias("together"))
+    )
+    either = F.col("invoices") + F.col("related_invoices") - F.col("together")
+    pairs = (
+        together.join(invoices, "product_id")
+        .join(invoices.select(F.col("product_id").alias("related_id"), F.col("invoices").alias("related_invoices")), "related_id")
+        .withColumn("similarity", F.col("together") / either)
+    )
+    sides = F.array(
+        F.struct(F.col("product_id").alias("product_id"), F.col("related_id").alias("related_id")),
+        F.struct(F.col("related_id").alias("product_id"), F.col("product_id").alias("related_id")),
+    )
+    return pairs.select(F.explode(sides).alias("side"), "together", "similarity").select("side.*", "together", "similarity")
+
+
+def related_products(fact: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` products most strongly bought together with each product."""
+    order = Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "related_id")
+    ranked = product_pairs(fact).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("product_id", "rank", "related_id", "together", "similarity")
+
+
 # DuckDB restatements over the lake tables of ``lake_sql``; they join every
 # fact line to its dimension rows directly.
 
@@ -511,3 +611,53 @@ SELECT product_id, unit_price, CAST(strptime(CAST(MIN(date_id) AS VARCHAR), '%Y%
        CAST(strptime(CAST(MAX(date_id) AS VARCHAR), '%Y%m%d') AS DATE) AS last_date, COUNT(*) AS lines
 FROM fact_sales WHERE product_id <> -1 AND NOT is_return GROUP BY product_id, unit_price
 """
+
+LATE_LINE_IMPACT_BY_MONTH_SQL = """
+WITH sales AS (
+  SELECT invoiceno, invoice_date, quantity, unit_price, line_amount, country, is_return,
+    CASE WHEN product_id IN (SELECT product_id FROM silver_products WHERE product_id IS NOT NULL) THEN product_id ELSE -1 END AS pid,
+    CASE WHEN customer_id IN (SELECT customer_id FROM silver_users WHERE customer_id IS NOT NULL) THEN customer_id ELSE -1 END AS cid,
+    last_day(CAST(date_trunc('month', invoice_date) + INTERVAL 1 MONTH AS DATE)) AS close_date,
+    bool_and(COALESCE(try_strptime(ingestion_date, '%Y-%m-%d')
+                      > last_day(CAST(date_trunc('month', invoice_date) + INTERVAL 1 MONTH AS DATE)), TRUE)) AS late
+  FROM valid_order_lines GROUP BY ALL),
+months AS (
+  SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS month, close_date,
+    COUNT(*) FILTER (WHERE late) AS late_lines,
+    COALESCE(SUM(CAST(line_amount AS DECIMAL(18,2))) FILTER (WHERE NOT late), 0) AS closed_revenue,
+    COALESCE(SUM(CAST(line_amount AS DECIMAL(18,2))) FILTER (WHERE late), 0) AS revenue_change,
+    SUM(CAST(line_amount AS DECIMAL(18,2))) AS revenue
+  FROM sales GROUP BY ALL)
+SELECT year, month, close_date, late_lines, CAST(closed_revenue AS DOUBLE) AS closed_revenue,
+  CAST(revenue_change AS DOUBLE) AS revenue_change, CAST(revenue AS DOUBLE) AS revenue,
+  CASE WHEN closed_revenue <> 0 THEN round(100 * CAST(revenue_change AS DOUBLE) / CAST(closed_revenue AS DOUBLE), 1) END
+    AS revenue_change_pct
+FROM months
+"""
+
+MATCH_RETURNS_TO_SALES_SQL = """
+WITH known AS (
+  SELECT *, CAST(strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS day
+  FROM fact_sales WHERE product_id <> -1 AND customer_id <> -1),
+sales AS (
+  SELECT customer_id, product_id, day AS sale_date, MIN(invoiceno) AS sale_invoiceno
+  FROM known WHERE NOT is_return AND quantity > 0 GROUP BY ALL)
+SELECT r.invoiceno, r.day AS return_date, r.customer_id, r.product_id, r.quantity, r.line_amount,
+  s.sale_invoiceno, s.sale_date, CAST(r.day - s.sale_date AS INTEGER) AS days_to_return
+FROM (SELECT * FROM known WHERE is_return) r
+ASOF LEFT JOIN sales s ON r.customer_id = s.customer_id AND r.product_id = s.product_id AND r.day >= s.sale_date
+"""
+
+RELATED_PRODUCTS_SQL = """
+WITH held AS (SELECT DISTINCT invoiceno, product_id FROM fact_sales WHERE product_id <> -1 AND NOT is_return),
+sizes AS (SELECT product_id, COUNT(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS related_id, COUNT(*) AS together
+  FROM held a JOIN held b ON a.invoiceno = b.invoiceno AND a.product_id <> b.product_id GROUP BY ALL),
+scored AS (
+  SELECT p.*, p.together / (s.n + t.n - p.together) AS similarity
+  FROM pairs p JOIN sizes s ON s.product_id = p.product_id JOIN sizes t ON t.product_id = p.related_id)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_id) AS INTEGER) AS rank,
+  related_id, together, similarity
+FROM scored QUALIFY rank <= 5
+"""

@@ -70,8 +70,8 @@ def dimension_keys(dim: DataFrame, key: str, source: DataFrame | None = None) ->
     return broadcast_if_bounded(key_set(dim, key, exclude=[UNKNOWN_KEY]), bound_by=source)
 
 
-def resolve_fact_lines(lines: DataFrame, product_keys: DataFrame, customer_keys: DataFrame) -> DataFrame:
-    """Silver lines with a date key and both foreign keys resolved, repeats kept.
+def resolve_fact_lines(lines: DataFrame, product_keys: DataFrame, customer_keys: DataFrame, *extra: str) -> DataFrame:
+    """Silver lines with a date key and both foreign keys resolved, repeats kept, then the ``extra`` columns.
 
     A repeated dimension id never multiplies a line, because lines are matched
     against distinct key sets.
@@ -79,7 +79,7 @@ def resolve_fact_lines(lines: DataFrame, product_keys: DataFrame, customer_keys:
     with_date = lines.withColumn("date_id", date_key("invoice_date"))
     resolved = resolve_foreign_key(with_date, "product_id", product_keys, UNKNOWN_KEY)
     resolved = resolve_foreign_key(resolved, "customer_id", customer_keys, UNKNOWN_KEY)
-    return resolved.select(*FACT_COLUMNS)
+    return resolved.select(*FACT_COLUMNS, *extra)
 
 
 def fact_sales(

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerline.functions import as_double, money_sum
+from ledgerline.operators import labelled_rows
 from ledgerline.plans import gold, reports, silver
 from ledgerline.plans.lake_sql import table_counts_sql
 from ledgerline.schemas import BATCH_COLUMN, FACT_COLUMNS, ORDER_TEXT_COLUMNS, SILVER_ORDER_COLUMNS
@@ -25,18 +27,61 @@ SILVER_TABLES = ("silver_orders", "silver_products", "silver_users")
 GOLD_TABLES = ("dim_date", "dim_product", "dim_customer", "fact_sales")
 LAKE_TABLES = SILVER_TABLES + GOLD_TABLES
 
+# Folder column (``yyyymm``) of the tables stored by calendar month, and the SQL that gives a row's month.
+MONTH_COLUMN = "invoice_month"
+MONTH_OF_ROW = {
+    "silver_orders": "year(invoice_date) * 100 + month(invoice_date)",
+    "fact_sales": "date_id div 100",
+}
+
 
 def table_path(lake_root: str, name: str) -> str:
     return f"{lake_root.rstrip('/')}/{name}"
 
 
+def _write(df: DataFrame, lake_root: str, name: str, mode: str) -> None:
+    writer = df.write
+    if name in MONTH_OF_ROW:
+        # Files of even size: small months get one, large ones are split.
+        monthly = df.withColumn(MONTH_COLUMN, F.expr(MONTH_OF_ROW[name]).cast("int")).hint("rebalance", MONTH_COLUMN)
+        writer = monthly.write.partitionBy(MONTH_COLUMN)
+    writer.option("compression", "snappy").mode(mode).parquet(table_path(lake_root, name))
+
+
 def write_table(df: DataFrame, lake_root: str, name: str) -> None:
-    """Replace one lake table with ``df`` (Snappy Parquet)."""
-    df.write.option("compression", "snappy").mode("overwrite").parquet(table_path(lake_root, name))
+    """Replace one lake table with ``df`` (Snappy Parquet); orders and sales get a folder per month."""
+    _write(df, lake_root, name, "overwrite")
+
+
+def append_rows(df: DataFrame, lake_root: str, name: str) -> None:
+    """Add the rows of ``df`` to one lake table."""
+    _write(df, lake_root, name, "append")
 
 
-def read_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(lake_root, name))
+def read_table(spark: SparkSession, lake_root: str, name: str, months: Iterable[int] | None = None) -> DataFrame:
+    """One lake table; with ``months`` (``yyyymm``) only the folders of those months are opened."""
+    table = spark.read.parquet(table_path(lake_root, name))
+    if months is not None:
+        table = table.where(F.col(MONTH_COLUMN).isin(list(months)))
+    return table.drop(MONTH_COLUMN)
+
+
+def monthly_figures(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows and revenue of each month of the two monthly tables, read back from their folders."""
+    frames = [
+        spark.read.parquet(table_path(lake_root, name))
+        .groupBy(MONTH_COLUMN)
+        .agg(F.count(F.lit(1)).alias("row_count"), as_double(money_sum("line_amount")).alias("revenue"))
+        .select(
+            F.lit(name).alias("table_name"),
+            F.floor(F.col(MONTH_COLUMN) / 100).cast("int").alias("year"),
+            (F.col(MONTH_COLUMN) % 100).cast("int").alias("month"),
+            "row_count",
+            "revenue",
+        )
+        for name in MONTH_OF_ROW
+    ]
+    return labelled_rows(frames)
 
 
 def build_lake(
@@ -102,33 +147,55 @@ def _anti_join_all(new: DataFrame, existing: DataFrame, columns: list[str]) -> D
     return new.join(existing, cond, "left_anti")
 
 
-def refresh_lake(spark: SparkSession, raw_zone: str, lake_root: str, aliases: DataFrame, new_batches: Column) -> None:
+def refresh_lake(
+    spark: SparkSession,
+    raw_zone: str,
+    lake_root: str,
+    aliases: DataFrame,
+    new_batches: Column,
+    tables: Iterable[str] = ("silver_orders", "dim_date", "fact_sales"),
+) -> None:
     """Merge newly landed batches into a built lake so it equals a full rebuild.
 
     ``new_batches`` is a condition on ``ingestion_date`` selecting the new
     batch folders; only those are scanned.  Their distinct silver lines that the
     silver table lacks are appended to it; their new dates are appended to the
     calendar; their resolved fact rows that the fact lacks are appended to the
-    fact.  Each table is compared with all lines of the new batches, so a refresh
-    that stopped between two tables can be run again.  Products and customers are unchanged, so the other tables stay.
-    Lines re-sent from earlier batches find their copy and are not added twice.
+    fact.  Only the months that the new lines belong to are read.  Each table is
+    compared with all lines of the new batches, so a refresh that stopped between
+    two tables can be run again.  Products and customers are unchanged, so the other
+    tables stay.  Lines re-sent from earlier batches find their copy and are not
+    added twice.
     """
+    wanted = set(tables)
     new_raw = scan_order_batches(spark, raw_zone).where(new_batches)
     candidates = _stage(spark, silver.silver_orders(new_raw, aliases), lake_root, "silver_candidates")
-    # Only existing rows dated on or after the earliest new invoice date can match a new line.
-    earliest = candidates.agg(F.min("invoice_date")).scalar()
-    existing = read_table(spark, lake_root, "silver_orders").where(F.col("invoice_date") >= earliest)
-    increment = _stage(spark, _anti_join_all(candidates, existing, SILVER_ORDER_COLUMNS), lake_root, "silver_orders")
-    increment.write.mode("append").parquet(table_path(lake_root, "silver_orders"))
+    month = F.expr(MONTH_OF_ROW["silver_orders"]).alias("month")
+    months = [row.month for row in candidates.select(month).distinct().collect()]
+    if "silver_orders" in wanted:
+        existing = read_table(spark, lake_root, "silver_orders", months)
+        increment = _anti_join_all(candidates, existing, SILVER_ORDER_COLUMNS)
+        append_rows(_stage(spark, increment, lake_root, "silver_orders"), lake_root, "silver_orders")
+    if "dim_date" in wanted:
+        new_dates = _anti_join_all(gold.dim_date(candidates), read_table(spark, lake_root, "dim_date"), ["date_id"])
+        append_rows(_stage(spark, new_dates, lake_root, "dim_date"), lake_root, "dim_date")
+    if "fact_sales" in wanted:
+        new_facts = _anti_join_all(build_fact(spark, lake_root, candidates), read_table(spark, lake_root, "fact_sales", months), FACT_COLUMNS)
+        append_rows(_stage(spark, new_facts, lake_root, "fact_sales"), lake_root, "fact_sales")
+
 
-    new_dates = _anti_join_all(gold.dim_date(candidates), read_table(spark, lake_root, "dim_date"), ["date_id"])
-    _stage(spark, new_dates, lake_root, "dim_date").write.mode("append").parquet(table_path(lake_root, "dim_date"))
+def refresh_catalog(spark: SparkSession, products_raw: DataFrame, users_raw: DataFrame, lake_root: str) -> None:
+    """Replace the product and customer feeds of a built lake and match all sales with them anew.
 
-    fact_candidates = _stage(spark, build_fact(spark, lake_root, candidates), lake_root, "fact_candidates")
-    earliest_key = fact_candidates.agg(F.min("date_id")).scalar()
-    existing_facts = read_table(spark, lake_root, "fact_sales").where(F.col("date_id") >= earliest_key)
-    new_facts = _anti_join_all(fact_candidates, existing_facts, FACT_COLUMNS)
-    _stage(spark, new_facts, lake_root, "fact_sales").write.mode("append").parquet(table_path(lake_root, "fact_sales"))
+    The fact is derived from the written silver orders, so no raw order text is read.
+    Lines that the fact had merged, as they differed in unmatched keys only, are apart
+    in the silver table and come back when their keys match.
+    """
+    write_table(silver.silver_products(products_raw), lake_root, "silver_products")
+    write_table(silver.silver_users(users_raw), lake_root, "silver_users")
+    write_table(gold.dim_product(read_table(spark, lake_root, "silver_products")), lake_root, "dim_product")
+    write_table(gold.dim_customer(read_table(spark, lake_root, "silver_users")), lake_root, "dim_customer")
+    write_table(build_fact(spark, lake_root, read_table(spark, lake_root, "silver_orders")), lake_root, "fact_sales")
 
 
 def _stage(spark: SparkSession, rows: DataFrame, lake_root: str, name: str) -> DataFrame:
@@ -187,6 +254,8 @@ def register_catalog(
             spark.catalog.createTable(qualified, path=path, source=fmt, schema=schema)
         else:
             spark.catalog.createTable(qualified, path=path, source=fmt)
+            if name in MONTH_OF_ROW:
+                spark.catalog.recoverPartitions(qualified)
 
 
 def export_reports(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, out_root: str) -> dict[str, str]:
@@ -210,11 +279,14 @@ __all__ = [
     "GOLD_TABLES",
     "LAKE_TABLES",
     "SILVER_TABLES",
+    "append_rows",
     "build_lake",
     "export_reports",
     "land_batches",
+    "monthly_figures",
     "read_table",
     "rebuild_order_tables",
+    "refresh_catalog",
     "refresh_lake",
     "register_catalog",
     "table_counts",

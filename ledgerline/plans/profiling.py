@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import (
     as_double,
+    country_lookup_key,
     date_format_label,
     money_sum,
     parse_decimal,
@@ -23,6 +24,7 @@ from ledgerline.functions import (
 from ledgerline.operators import broadcast_if_bounded, flag_key_present, key_set
 from ledgerline.plans.silver import normalize_country, typed_order_lines, validity_condition
 from ledgerline.schemas import BATCH_COLUMN, ORDER_TEXT_COLUMNS
+from ledgerline.sources.workspace import materialize
 
 
 def landed(orders_raw: DataFrame) -> DataFrame:
@@ -329,6 +331,57 @@ def late_arrival_profile(valid_lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_deletions(text: Column, times: int) -> Column:
+    """``text`` and everything left of it after deleting up to ``times`` characters."""
+    variants = F.array(text)
+    for _ in range(times):
+        shorter = lambda v: F.transform(
+            F.sequence(F.lit(1), F.char_length(v)), lambda i: F.concat(F.substring(v, F.lit(1), i - 1), F.substring(v, i + 1, F.char_length(v)))
+        )
+        variants = F.array_distinct(F.concat(variants, F.flatten(F.transform(variants, shorter))))
+    return variants
+
+
+def country_alias_suggestions(orders_raw: DataFrame, aliases: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Country spellings of valid lines that no alias covers, with their amount and the alias they may be a typo of.
+
+    Two texts within ``max_distance`` edits become equal after deleting at most as
+    many characters from each, so candidates are found by an equality join on such
+    shortened texts and only those are measured.
+    """
+    valid = typed_order_lines(orders_raw, aliases).where(validity_condition())
+    known = aliases.select("alias").distinct()
+    unknown = (
+        valid.select(country_lookup_key("country").alias("spelling"), "line_amount")
+        .where(F.col("spelling") != "")
+        .groupBy("spelling")
+        .agg(F.count(F.lit(1)).alias("lines"), as_double(money_sum("line_amount")).alias("amount"))
+        .join(known, F.col("spelling") == F.col("alias"), "left_anti")
+    )
+    unknown = materialize(unknown, "unknown-spellings")
+    longest = aliases.select(F.max(F.char_length("alias"))).scalar() + max_distance
+    shortened = unknown.where(F.char_length("spelling") <= longest).select(
+        "spelling", F.explode(_with_deletions(F.col("spelling"), max_distance)).alias("part")
+    )
+    parts = aliases.select("alias", "country_code", F.explode(_with_deletions(F.col("alias"), max_distance)).alias("part"))
+    distance = F.levenshtein("spelling", "alias")
+    nearest = (
+        shortened.join(parts, "part")
+        .select("spelling", F.struct(distance.alias("distance"), "alias", "country_code").alias("match"))
+        .where(F.col("match.distance") <= max_distance)
+        .groupBy("spelling")
+        .agg(F.min("match").alias("match"))
+    )
+    return unknown.join(nearest, "spelling", "left").select(
+        "spelling",
+        "lines",
+        "amount",
+        F.col("match.alias").alias("nearest_alias"),
+        F.col("match.distance").alias("distance"),
+        F.col("match.country_code").alias("country_code"),
+    )
+
+
 def batch_volume_profile(orders_raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per landed batch: raw lines, valid lines, their net amount and rejected lines."""
     typed = typed_order_lines(landed(orders_raw), aliases).withColumn("valid", validity_condition())

@@ -79,6 +79,9 @@ MODULE_QUERIES = {
         "invoice_country_conflicts",
         "customer_cohort_retention",
         "price_change_history",
+        "late_line_impact_by_month",
+        "match_returns_to_sales",
+        "related_products",
     ],
 }
 
@@ -94,7 +97,7 @@ def test_job_matches_sql(spark, sf_small, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf_small), sql, sf_small)
 
 
-@pytest.mark.parametrize("name", ["silver_orders", "fact_sales", "orphan_key_impact", "profile_columns", "quality_check_suite"])
+@pytest.mark.parametrize("name", ["silver_orders", "fact_sales", "orphan_key_impact", "profile_columns", "quality_check_suite", "late_line_impact_by_month", "match_returns_to_sales", "related_products"])
 def test_odd_tables_match_sql(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys give the same answers in both engines."""
     module = next((m for m, names in MODULE_QUERIES.items() if name in names), None)
@@ -111,6 +114,7 @@ FILE_CASES = {
     "lake_build": lake_sql.with_lake_views(lake.LAKE_TABLE_COUNTS_SQL),
     "lake_rebuild_after_stop": lake_sql.with_lake_views(lake.LAKE_TABLE_COUNTS_SQL),
     "lake_refresh_new_batches": lake_sql.with_lake_views(lake.LAKE_TABLE_COUNTS_SQL),
+    "lake_refresh_after_stop": lake_sql.view_query("fact_sales"),
     "replace_corrected_batch": lake_sql.with_lake_views(
         lake.LAKE_TABLE_COUNTS_SQL, orders_source="orders_corrected", prelude=lake.CORRECTED_ORDERS_PRELUDE
     ),
