@@ -540,7 +540,7 @@ def register_lake_catalog(spark: SparkSession, data_dir: str, database: str = LA
 
 def _replay(spark: SparkSession, data_dir: str, label: str, run_wave) -> tuple[SalesModel, str]:
     """Land the batches wave by wave under a fresh folder, running ``run_wave`` after each wave."""
-    m = _model(spark, data_dir)
+    m = _model(streams.stream_session(spark), data_dir)
     root = run_folder(spark, label)
     raw_zone = f"{root}/raw/orders_raw"
     streams.replay_batches(m.inputs.orders_raw, raw_zone, lambda wave: run_wave(m, raw_zone, root), files.write_order_batches)
@@ -551,7 +551,7 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the silver order table current as batches arrive, deduplicating across all batches."""
 
     def run(m: SalesModel, raw_zone: str, root: str) -> None:
-        lines = streams.order_line_stream(spark, raw_zone)
+        lines = streams.order_line_stream(m.spark, raw_zone)
         streams.run_to_files(
             streams.silver_line_stream(lines, m.inputs.country_aliases), f"{root}/silver_orders", f"{root}/_checkpoints/silver", "silver_orders"
         )
@@ -562,7 +562,7 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the streaming silver job in the middle of a batch, restart it from its checkpoint, and finish."""
-    m = _model(spark, data_dir)
+    m = _model(streams.stream_session(spark), data_dir)
     root = run_folder(spark, "stream-restart")
     raw_zone = f"{root}/raw/orders_raw"
     out, checkpoint = f"{root}/silver_orders", f"{root}/_checkpoints/silver"
@@ -570,7 +570,7 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     stop_at = len(waves) // 2
     for k, wave in enumerate(waves):
         files.write_order_batches(streams.wave_lines(m.inputs.orders_raw, wave), raw_zone)
-        silver_stream = streams.silver_line_stream(streams.order_line_stream(spark, raw_zone), m.inputs.country_aliases)
+        silver_stream = streams.silver_line_stream(streams.order_line_stream(m.spark, raw_zone), m.inputs.country_aliases)
         if k == stop_at:
             streams.start_and_stop_midway(silver_stream, out, checkpoint, "silver_orders_stopped")
         streams.run_to_files(silver_stream, out, checkpoint, "silver_orders")
@@ -581,7 +581,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each arriving batch into the sales fact with resolved keys, never repeating a row."""
 
     def run(m: SalesModel, raw_zone: str, root: str) -> None:
-        lines = streams.order_line_stream(spark, raw_zone)
+        lines = streams.order_line_stream(m.spark, raw_zone)
         facts = streams.fact_line_stream(lines, m.inputs.country_aliases, m.product_keys, m.customer_keys)
         streams.run_to_files(facts, f"{root}/fact_sales", f"{root}/_checkpoints/fact", "fact_sales")
 
@@ -593,7 +593,7 @@ def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFram
     """Running revenue per invoice day and country, updated by late lines whenever they arrive."""
 
     def run(m: SalesModel, raw_zone: str, root: str) -> None:
-        silver_lines = streams.silver_line_stream(streams.order_line_stream(spark, raw_zone), m.inputs.country_aliases)
+        silver_lines = streams.silver_line_stream(streams.order_line_stream(m.spark, raw_zone), m.inputs.country_aliases)
         streams.run_complete_to_table(
             streams.daily_country_revenue_stream(silver_lines), f"{root}/daily_country_revenue", f"{root}/_checkpoints/daily", "daily_country_revenue"
         )
@@ -606,7 +606,7 @@ def stream_orphan_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per new valid line whose product or customer is unknown, emitted once."""
 
     def run(m: SalesModel, raw_zone: str, root: str) -> None:
-        silver_lines = streams.silver_line_stream(streams.order_line_stream(spark, raw_zone), m.inputs.country_aliases)
+        silver_lines = streams.silver_line_stream(streams.order_line_stream(m.spark, raw_zone), m.inputs.country_aliases)
         alerts = streams.orphan_alert_stream(silver_lines, m.catalogue_product_keys, m.catalogue_customer_keys)
         streams.run_to_files(alerts, f"{root}/orphan_alerts", f"{root}/_checkpoints/alerts", "orphan_alerts")
 
@@ -619,7 +619,7 @@ def stream_batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
     def run(m: SalesModel, raw_zone: str, root: str) -> None:
         streams.run_batch_metrics(
-            streams.order_line_stream(spark, raw_zone),
+            streams.order_line_stream(m.spark, raw_zone),
             m.inputs.country_aliases,
             f"{root}/seen_lines",
             f"{root}/batch_metrics",
@@ -627,9 +627,7 @@ def stream_batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFram
         )
 
     _, root = _replay(spark, data_dir, "stream-metrics", run)
-    return spark.read.parquet(f"{root}/batch_metrics").select(
-        BATCH_COLUMN, "raw_lines", "valid_lines", "rejected_lines", "new_lines"
-    )
+    return streams.batch_metrics_table(spark.read.parquet(f"{root}/batch_metrics"))
 
 
 # Estimates, forecasts, graphs and scores.

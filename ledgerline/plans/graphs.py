@@ -1,12 +1,9 @@
-"""Graph jobs: customer identity clusters and product co-purchase communities.
+"""Graph jobs: customer identity clusters and product co-purchase groups.
 
-Both work on a bipartite graph instead of pairs: a customer record is linked
-to its normalised e-mail and phone, a product to the invoices it appears in.
-A shared key with many members therefore costs one edge per member, never
-one edge per pair, and a hot key is just a large group in an aggregation
-that Spark combines map-side.  Each round is a join and a grouped
-aggregation; rounds are checkpointed to the session's checkpoint folder so
-lineage stays short, and the loop stops when a round changes no label.
+Both reduce their data to few links before they look for connected components: a
+customer record is linked with the first record of its e-mail and of its phone, a
+product with its closest partner.  So a key with very many members costs one link
+for each, never one for each pair.
 """
 
 from __future__ import annotations
@@ -15,17 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components
+from ledgerline.plans.analytics import product_pairs
 from ledgerline.schemas import UNKNOWN_KEY
 from ledgerline.sources.workspace import materialize
 
-def _changed(previous: DataFrame, current: DataFrame, node: str) -> int:
-    """Number of nodes whose label differs between two rounds (an action)."""
-    return (
-        current.join(previous.withColumnRenamed("label", "before"), node)
-        .where(F.col("label") != F.col("before"))
-        .count()
-    )
-
 
 def identity_links(users_raw: DataFrame) -> DataFrame:
     """``(id, key)`` edges: a record's normalised e-mail and its phone, when present."""
@@ -57,40 +47,30 @@ def customer_identity_clusters(users_raw: DataFrame) -> DataFrame:
     )
 
 
-def _mode_label(edges: DataFrame, node: str) -> DataFrame:
-    """Per node, the label carried by most of its edges; ties go to the smaller label."""
-    counts = edges.groupBy(node, "label").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy(node).agg(F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg"))).alias("best"))
-    return best.select(node, (-F.col("best.neg")).alias("label"))
-
+def product_co_purchase_groups(fact: DataFrame, min_together: int = 2) -> DataFrame:
+    """Groups of known products that are often bought in the same invoice.
 
-def product_co_purchase_groups(fact: DataFrame, max_rounds: int = 10) -> DataFrame:
-    """Communities of known products that are often bought in the same invoice.
-
-    Label propagation on the product-invoice graph: each invoice takes the
-    label most of its products carry, then each product the label most of its
-    invoices carry (ties to the smaller label).  Products bought together
-    often end up sharing a label.  Returns ``product_id``, ``group_id`` (the
-    label, itself a product id), ``group_size`` and ``invoices``, the number of
-    invoices holding the product.
+    Each product is linked with its closest partner: the one that shares the largest
+    part of their invoices, and at least ``min_together`` of them.  Groups are the
+    components of these links.  Popular products are in many invoices without the
+    other product, so they do not draw everything into one group.  Returns ``product_id``,
+    ``group_id`` (the smallest product id of the group), ``group_size`` and ``invoices``,
+    the number of invoices in which the product was sold.
     """
-    edges = (
-        fact.where(F.col("product_id") != UNKNOWN_KEY)
-        .select("invoiceno", "product_id")
-        .distinct()
-        .checkpoint()
+    sold = fact.where((F.col("product_id") != UNKNOWN_KEY) & ~F.col("is_return"))
+    invoices = sold.groupBy("product_id").agg(F.count_distinct("invoiceno").alias("invoices"))
+    closest = (
+        product_pairs(fact)
+        .where(F.col("together") >= min_together)
+        .groupBy("product_id")
+        .agg(F.max(F.struct("similarity", (-F.col("related_id")).alias("order"), "related_id")).alias("closest"))
     )
-    labels = edges.select("product_id").distinct().select("product_id", F.col("product_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        invoice_labels = _mode_label(edges.join(labels, "product_id"), "invoiceno")
-        product_votes = edges.join(invoice_labels, "invoiceno")
-        updated = _mode_label(product_votes, "product_id").checkpoint()
-        changed = _changed(labels, updated, "product_id")
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    invoices = edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("invoices"))
-    return labels.join(sizes, "label").join(invoices, "product_id").select(
-        "product_id", F.col("label").alias("group_id"), "group_size", "invoices"
+    components = connected_components(closest.select("product_id", "closest.related_id"), "product_id", "related_id")
+    labels = materialize(
+        invoices.join(components, invoices["product_id"] == components["node"], "left").select(
+            "product_id", F.coalesce("component", "product_id").alias("group_id"), "invoices"
+        ),
+        "product-groups",
     )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("product_id", "group_id", "group_size", "invoices")

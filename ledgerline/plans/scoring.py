@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_double, date_from_key, money_sum
+from ledgerline.operators import broadcast_if_bounded
 from ledgerline.schemas import UNKNOWN_KEY
+from ledgerline.sources.workspace import materialize
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 SKETCH_ACCURACY = 10_000
@@ -90,48 +92,64 @@ def _logit(p: Column) -> Column:
     return F.log(clamped / (F.lit(1.0) - clamped))
 
 
+RETURN_FEATURES = ("product_id", "country", "price_band")
+
+
 @dataclass(frozen=True)
 class ReturnModel:
-    """Smoothed return rates per feature value, learned from labelled lines."""
+    """How many lines, and returns among them, were seen in all and per feature value."""
 
-    prior: Column
-    rates: dict[str, DataFrame]
-
-
-RETURN_FEATURES = ("product_id", "country", "price_band")
+    lines: int
+    returns: int
+    counts: dict[str, DataFrame]
+    smoothing: float
 
 
 def fit_return_model(lines: DataFrame, smoothing: float = 20.0) -> ReturnModel:
-    """Learn per-value return rates, shrunk towards the overall rate by ``smoothing`` pseudo-lines."""
-    labelled = lines.withColumns({"price_band": price_band(F.col("unit_price")), "y": F.col("is_return").cast("double")})
-    prior = labelled.agg(F.avg("y")).scalar()
-    rates = {
-        feature: labelled.groupBy(feature).agg(
-            ((F.sum("y") + F.lit(smoothing) * prior) / (F.count(F.lit(1)) + F.lit(smoothing))).alias(f"rate_{feature}")
+    """Count returns per feature value; rates are shrunk towards the overall rate by ``smoothing`` pseudo-lines.
+
+    The lines are read once, into one row per combination of feature values.
+    """
+    cells = materialize(
+        lines.withColumn("price_band", price_band(F.col("unit_price")))
+        .groupBy(*RETURN_FEATURES)
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("is_return").alias("returns")),
+        "return-counts",
+    )
+    total = cells.agg(F.sum("lines"), F.sum("returns")).first()
+    counts = {
+        feature: broadcast_if_bounded(
+            cells.groupBy(feature).agg(F.sum("lines").alias(f"lines_{feature}"), F.sum("returns").alias(f"returns_{feature}"))
         )
         for feature in RETURN_FEATURES
     }
-    return ReturnModel(prior, rates)
+    return ReturnModel(total[0] or 0, total[1] or 0, counts, smoothing)
 
 
-def score_lines(model: ReturnModel, lines: DataFrame) -> DataFrame:
+def score_lines(model: ReturnModel, lines: DataFrame, fitted: bool = False) -> DataFrame:
     """Add ``return_score``: the likelihood, from 0 to 1, that a line is a return.
 
-    Feature values never seen in training take the overall rate.
+    Feature values never seen in training take the overall rate.  ``fitted`` says that
+    the model was fitted on these very lines: each line is then left out of the
+    counts that score it, so its own label has no effect.
     """
+    own_line = F.lit(1 if fitted else 0)
+    own_return = F.when(F.col("is_return"), own_line).otherwise(0) if fitted else F.lit(0)
+    prior = F.coalesce(F.try_divide(F.lit(model.returns) - own_return, F.lit(model.lines) - own_line), F.lit(0.0))
     scored = lines.withColumn("price_band", price_band(F.col("unit_price")))
-    logit = _logit(model.prior)
+    logit = _logit(prior)
     for feature in RETURN_FEATURES:
-        scored = scored.join(model.rates[feature], feature, "left")
-        rate = F.coalesce(F.col(f"rate_{feature}"), model.prior)
-        logit = logit + (_logit(rate) - _logit(model.prior))
+        scored = scored.join(model.counts[feature], feature, "left")
+        returns = F.coalesce(F.col(f"returns_{feature}") - own_return, F.lit(0))
+        seen = F.coalesce(F.col(f"lines_{feature}") - own_line, F.lit(0))
+        logit = logit + _logit((returns + model.smoothing * prior) / (seen + model.smoothing)) - _logit(prior)
     return scored.withColumn("return_score", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).drop(
-        "price_band", *[f"rate_{f}" for f in RETURN_FEATURES]
+        "price_band", *[f"{count}_{f}" for f in RETURN_FEATURES for count in ("lines", "returns")]
     )
 
 
 def return_likelihood_scoring(fact: DataFrame) -> DataFrame:
-    """Every fact line with its return likelihood from product, country and price band."""
-    return score_lines(fit_return_model(fact), fact).select(
+    """Every fact line with its return likelihood from the other lines of its product, country and price band."""
+    return score_lines(fit_return_model(fact), fact, fitted=True).select(
         "invoiceno", "date_id", "product_id", "customer_id", "country", "quantity", "unit_price", "is_return", "return_score"
     )

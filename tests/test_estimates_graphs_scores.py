@@ -126,13 +126,19 @@ def test_co_purchase_groups_separate_two_baskets_of_habits(spark):
         rows += [(f"B{i}", p) for p in (7, 8, 9)]
     rows.append(("X", 3))
     rows.append(("X", 7))
-    fact = spark.createDataFrame(rows, "invoiceno string, product_id int")
+    fact = spark.createDataFrame(rows, "invoiceno string, product_id int").withColumn("is_return", F.lit(False))
     got = {r.product_id: r.group_id for r in graphs.product_co_purchase_groups(fact).collect()}
     assert got[1] == got[2] == got[3]
     assert got[7] == got[8] == got[9]
     assert got[1] != got[7]
 
 
+def test_co_purchase_groups_are_several(spark, sf_medium):
+    got = jobs.product_co_purchase_groups(spark, sf_medium).toPandas()
+    assert got.product_id.is_unique and got.group_id.nunique() > 1
+    assert (got.groupby("group_id").product_id.transform("size") == got.group_size).all()
+
+
 def _cut_points(values: pd.Series) -> list[float]:
     ordered = np.sort(values.to_numpy())
     return [ordered[max(0, math.ceil(q * len(ordered)) - 1)] for q in scoring.QUINTILES]
@@ -159,7 +165,7 @@ def test_value_segments_match_brute_force(spark, sf_small, fact_pd):
 def test_return_scores_match_brute_force(spark, sf_small, fact_pd):
     got = jobs.return_likelihood_scoring(spark, sf_small).toPandas()
     df = fact_pd.assign(y=fact_pd.is_return.astype(float), price_band=np.floor(np.log2(fact_pd.unit_price.abs() + 1)).astype(int))
-    prior = df.y.mean()
+    prior = (df.y.sum() - df.y) / (len(df) - 1)
 
     def logit(p):
         p = np.clip(p, 1e-6, 1 - 1e-6)
@@ -167,13 +173,28 @@ def test_return_scores_match_brute_force(spark, sf_small, fact_pd):
 
     z = logit(prior)
     for feature in ("product_id", "country", "price_band"):
-        g = df.groupby(feature).y.agg(["sum", "count"])
-        rate = (g["sum"] + 20.0 * prior) / (g["count"] + 20.0)
-        z = z + logit(df[feature].map(rate).to_numpy()) - logit(prior)
+        others = df.groupby(feature).y.agg(["sum", "count"]).loc[df[feature]].reset_index(drop=True)
+        rate = (others["sum"] - df.y + 20.0 * prior) / (others["count"] - 1 + 20.0)
+        z = z + logit(rate) - logit(prior)
     df["expected"] = 1 / (1 + np.exp(-z))
     key = ["invoiceno", "date_id", "product_id", "customer_id", "country", "quantity", "unit_price", "is_return"]
     merged = got.merge(df[key + ["expected"]], on=key)
     assert len(merged) == len(got) == len(df)
     assert np.allclose(merged.return_score, merged.expected, rtol=1e-9, atol=1e-12)
-    returns = merged[merged.is_return]
-    assert returns.return_score.mean() > merged[~merged.is_return].return_score.mean()
+
+
+def test_return_scores_rank_later_lines(spark):
+    # Made-up lines: product 1 comes back half of the time, product 2 each twentieth time.
+    line = lambda i: (1 + i % 2, "FR", 10.0, (i // 2) % (2 if i % 2 == 0 else 20) == 0)
+    schema = "product_id int, country string, unit_price double, is_return boolean"
+    earlier, later = (spark.createDataFrame([line(i) for i in ids], schema) for ids in (range(400), range(400, 600)))
+    scores = scoring.score_lines(scoring.fit_return_model(earlier), later).groupBy("is_return").agg(F.avg("return_score")).collect()
+    assert dict(map(tuple, scores))[True] > dict(map(tuple, scores))[False] + 0.1
+
+
+def test_own_label_does_not_change_a_score(spark):
+    # Made-up lines that differ in the label of the last one only.
+    schema = "invoiceno string, date_id int, customer_id int, quantity int, product_id int, country string, unit_price double, is_return boolean"
+    lines = lambda last: spark.createDataFrame([(str(i), 1, 1, 1, i % 3, "FR", 5.0, last if i == 9 else i % 4 == 0) for i in range(10)], schema)
+    score = lambda last: scoring.return_likelihood_scoring(lines(last)).where("invoiceno = '9'").first().return_score
+    assert score(True) == pytest.approx(score(False), rel=1e-12)
