@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import jobs
+from ledgerline.plans.model import SalesModel
 from test_against_duckdb import CASES
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -21,7 +22,7 @@ def test_plan_has_no_nested_loops_or_python(spark, sf_small, name):
 
 
 def test_fact_is_one_shuffle_over_a_pruned_scan(spark, sf_small):
-    plan = _plan(jobs.fact_sales(spark, sf_small))
+    plan = _plan(SalesModel.from_dir(spark, sf_small).fact_sales)
     scans = [line for line in plan.split("\n") if "orders_raw.parquet" in line]
     assert len(scans) == 1
     assert "PushedFilters: [IsNotNull(ingestion_date)]" in scans[0]
