@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import parse_integer
 from ledgerline.operators import labelled_rows
 from ledgerline.plans import analytics, estimates, graphs, lake, profiling, quality, reports, scoring
 from ledgerline.plans.model import SalesModel
 from ledgerline.plans.silver import rejected_order_lines as _rejected_order_lines
 from ledgerline.schemas import BATCH_COLUMN, PRODUCT_FEED_SCHEMA, USER_FEED_SCHEMA
 from ledgerline.sources import files
-from ledgerline.sources.tables import load_inputs
+from ledgerline.sources.tables import LakeInputs, load_inputs
 from ledgerline.sources.workspace import run_folder
 from ledgerline.streaming import orders as streams
 
@@ -494,30 +495,65 @@ def replace_corrected_batch(spark: SparkSession, data_dir: str, batch: str | Non
         )
         batch = largest[BATCH_COLUMN]
     blank_customer = F.col("customerid").isNull() | (F.btrim(F.col("customerid"), F.lit(" ")) == "")
-    files.replace_order_batch(i.orders_raw.where(~blank_customer), raw_zone, batch)
-    lake.rebuild_order_tables(spark, raw_zone, lake_root, i.country_aliases)
+    lake.replace_batch(spark, i.orders_raw.where(~blank_customer), raw_zone, lake_root, i.country_aliases, batch)
     return lake.table_counts(spark, lake_root)
 
 
-LAKE_DATABASE = "ledgerline_lake"
-
-
-def register_lake_catalog(spark: SparkSession, data_dir: str, database: str = LAKE_DATABASE) -> DataFrame:
-    """Land the raw feeds, build the lake, register all ten tables and count them through the catalog."""
-    i = load_inputs(spark, data_dir)
+def _built_from_raw_zone(spark: SparkSession, inputs: LakeInputs) -> tuple[dict[str, str], str]:
+    """A lake built from its own landed feeds: the folder of each raw table, and the lake root."""
     root = run_folder(spark, "lake")
     raw = {name: f"{root}/raw/{name}" for name in ("orders_raw", "products_raw", "users_raw")}
-    files.write_order_batches(i.orders_raw, raw["orders_raw"])
-    files.write_json_lines(i.products_raw, raw["products_raw"])
-    files.write_json_lines(i.users_raw, raw["users_raw"])
+    files.write_order_batches(inputs.orders_raw, raw["orders_raw"])
+    files.write_json_lines(inputs.products_raw, raw["products_raw"])
+    files.write_json_lines(inputs.users_raw, raw["users_raw"])
     lake_root = f"{root}/tables"
     lake.build_lake(
         files.scan_order_batches(spark, raw["orders_raw"]),
         files.scan_json_lines(spark, raw["products_raw"], PRODUCT_FEED_SCHEMA),
         files.scan_json_lines(spark, raw["users_raw"], USER_FEED_SCHEMA),
-        i.country_aliases,
+        inputs.country_aliases,
         lake_root,
     )
+    return raw, lake_root
+
+
+def erase_customers(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Erase customers from every zone of a lake; returns the rows and the distinct customers left in each table.
+
+    ``ids`` has one column of customer ids; by default the customers with the role ``moderator``.
+    """
+    i = load_inputs(spark, data_dir)
+    raw, lake_root = _built_from_raw_zone(spark, i)
+    if ids is None:
+        ids = i.users_raw.where("role = 'moderator'").select("id")
+    lake.erase_customers(spark, raw["orders_raw"], raw["users_raw"], lake_root, i.country_aliases, ids)
+    tables = {
+        "orders_raw": files.scan_order_batches(spark, raw["orders_raw"]).select(parse_integer("customerid").alias("customer_id")),
+        "products_raw": files.scan_json_lines(spark, raw["products_raw"], PRODUCT_FEED_SCHEMA),
+        "users_raw": files.scan_json_lines(spark, raw["users_raw"], USER_FEED_SCHEMA).select(F.col("id").alias("customer_id")),
+        **{name: lake.read_table(spark, lake_root, name) for name in lake.LAKE_TABLES},
+    }
+    return labelled_rows(
+        [
+            table.agg(
+                F.count(F.lit(1)).alias("row_count"),
+                (
+                    F.count_distinct(F.when(F.col("customer_id") != -1, F.col("customer_id")))
+                    if "customer_id" in table.columns
+                    else F.lit(None).cast("long")
+                ).alias("customers"),
+            ).select(F.lit(name).alias("table_name"), "row_count", "customers")
+            for name, table in tables.items()
+        ]
+    )
+
+
+LAKE_DATABASE = "ledgerline_lake"
+
+
+def register_lake_catalog(spark: SparkSession, data_dir: str, database: str = LAKE_DATABASE) -> DataFrame:
+    """Land the raw feeds, build the lake, register all ten tables and count them through the catalog."""
+    raw, lake_root = _built_from_raw_zone(spark, load_inputs(spark, data_dir))
     locations = {
         "orders_raw": ("csv", raw["orders_raw"], None),
         "products_raw": ("json", raw["products_raw"], PRODUCT_FEED_SCHEMA),

@@ -16,12 +16,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.functions import as_double, money_sum
-from ledgerline.operators import labelled_rows
+from ledgerline.functions import as_double, money_sum, parse_integer
+from ledgerline.operators import broadcast_if_bounded, flag_key_present, labelled_rows
 from ledgerline.plans import gold, reports, silver
 from ledgerline.plans.lake_sql import table_counts_sql
-from ledgerline.schemas import BATCH_COLUMN, FACT_COLUMNS, ORDER_TEXT_COLUMNS, SILVER_ORDER_COLUMNS
-from ledgerline.sources.files import ORDER_TEXT_OPTIONS, export_csv, scan_order_batches, write_order_batches
+from ledgerline.schemas import BATCH_COLUMN, FACT_COLUMNS, ORDER_TEXT_COLUMNS, SILVER_ORDER_COLUMNS, USER_FEED_SCHEMA
+from ledgerline.sources.files import (
+    ORDER_TEXT_OPTIONS,
+    export_csv,
+    replace_order_batch,
+    scan_json_lines,
+    scan_order_batches,
+    write_json_lines,
+    write_order_batches,
+)
 
 SILVER_TABLES = ("silver_orders", "silver_products", "silver_users")
 GOLD_TABLES = ("dim_date", "dim_product", "dim_customer", "fact_sales")
@@ -34,18 +42,22 @@ MONTH_OF_ROW = {
     "fact_sales": "date_id div 100",
 }
 
+# Tables that refreshes and erasures write aside before they change the lake.
+STAGED_TABLES = ("silver_candidates", "silver_orders", "dim_date", "fact_sales", "orders_raw", "users_raw")
+
 
 def table_path(lake_root: str, name: str) -> str:
     return f"{lake_root.rstrip('/')}/{name}"
 
 
-def _write(df: DataFrame, lake_root: str, name: str, mode: str) -> None:
+def _write(df: DataFrame, lake_root: str, name: str, mode: str, replaced: str = "static") -> None:
     writer = df.write
     if name in MONTH_OF_ROW:
         # Files of even size: small months get one, large ones are split.
         monthly = df.withColumn(MONTH_COLUMN, F.expr(MONTH_OF_ROW[name]).cast("int")).hint("rebalance", MONTH_COLUMN)
         writer = monthly.write.partitionBy(MONTH_COLUMN)
-    writer.option("compression", "snappy").mode(mode).parquet(table_path(lake_root, name))
+    writer = writer.option("compression", "snappy").option("partitionOverwriteMode", replaced)
+    writer.mode(mode).parquet(table_path(lake_root, name))
 
 
 def write_table(df: DataFrame, lake_root: str, name: str) -> None:
@@ -58,6 +70,15 @@ def append_rows(df: DataFrame, lake_root: str, name: str) -> None:
     _write(df, lake_root, name, "append")
 
 
+def replace_months(df: DataFrame, lake_root: str, name: str, months: Iterable[int]) -> None:
+    """Replace the given months of a monthly table with the rows of ``df``, also months for which it has none."""
+    staged = _stage(df.sparkSession, df, lake_root, name)
+    filled = {row.month for row in staged.select(F.expr(MONTH_OF_ROW[name]).alias("month")).distinct().collect()}
+    _write(staged, lake_root, name, "overwrite", replaced="dynamic")
+    for month in set(months) - filled:
+        staged.limit(0).write.mode("overwrite").parquet(f"{table_path(lake_root, name)}/{MONTH_COLUMN}={month}")
+
+
 def read_table(spark: SparkSession, lake_root: str, name: str, months: Iterable[int] | None = None) -> DataFrame:
     """One lake table; with ``months`` (``yyyymm``) only the folders of those months are opened."""
     table = spark.read.parquet(table_path(lake_root, name))
@@ -209,16 +230,90 @@ def _stage(spark: SparkSession, rows: DataFrame, lake_root: str, name: str) -> D
     return spark.read.parquet(staged)
 
 
-def rebuild_order_tables(spark: SparkSession, raw_zone: str, lake_root: str, aliases: DataFrame) -> None:
-    """Recompute the tables fed by orders (silver orders, calendar, fact) from every landed batch.
+def rebuild_order_tables(
+    spark: SparkSession, raw_zone: str, lake_root: str, aliases: DataFrame, months: Iterable[int] | None = None
+) -> None:
+    """Recompute the tables fed by orders (silver orders, rejected lines, calendar, fact) from the landed batches.
 
-    Used after a batch is replaced: lines that only the old version of the
-    batch produced must leave every table, which an append cannot express.
-    Product and customer tables are left as they are.
+    Used after landed lines changed: what only their old version produced must
+    leave every table, which an append cannot express.  With ``months``
+    (``yyyymm``) only these months of the silver orders and the fact are computed
+    and replaced.  Product and customer tables are left as they are.
     """
-    write_table(silver.silver_orders(scan_order_batches(spark, raw_zone), aliases), lake_root, "silver_orders")
+    raw = scan_order_batches(spark, raw_zone)
+    lines = silver.silver_orders(raw, aliases)
+    if months is None:
+        write_table(lines, lake_root, "silver_orders")
+    else:
+        months = list(months)
+        of_months = F.expr(MONTH_OF_ROW["silver_orders"]).isin(months)
+        replace_months(lines.where(of_months), lake_root, "silver_orders", months)
+    write_table(silver.rejected_order_lines(raw, aliases), lake_root, "rejected_order_lines")
     write_table(gold.dim_date(read_table(spark, lake_root, "silver_orders")), lake_root, "dim_date")
-    write_table(build_fact(spark, lake_root, read_table(spark, lake_root, "silver_orders")), lake_root, "fact_sales")
+    fact = build_fact(spark, lake_root, read_table(spark, lake_root, "silver_orders", months))
+    if months is None:
+        write_table(fact, lake_root, "fact_sales")
+    else:
+        replace_months(fact, lake_root, "fact_sales", months)
+
+
+def replace_batch(
+    spark: SparkSession, lines: DataFrame, raw_zone: str, lake_root: str, aliases: DataFrame, batch: str
+) -> None:
+    """Land ``batch`` again with its lines in ``lines`` and correct the months that its old or new lines belong to.
+
+    A run that stopped after the batch was landed no longer sees the old lines'
+    months; :func:`rebuild_order_tables` over all months completes it.
+    """
+
+    def months() -> set[int]:
+        landed = silver.valid_order_lines(scan_order_batches(spark, raw_zone, [batch]), aliases)
+        return {row.month for row in landed.select(F.expr(MONTH_OF_ROW["silver_orders"]).alias("month")).distinct().collect()}
+
+    before = months()
+    replace_order_batch(lines, raw_zone, batch)
+    rebuild_order_tables(spark, raw_zone, lake_root, aliases, before | months())
+
+
+def erase_customers(
+    spark: SparkSession, orders_zone: str, users_zone: str, lake_root: str, aliases: DataFrame, ids: DataFrame
+) -> None:
+    """Remove the customers in the one column of ``ids`` from a lake and its raw zone; their sales stay, without a customer.
+
+    Landed lines of these customers get a blank customer, in the batches that hold
+    any; their records leave the customer feed.  The customer tables are rebuilt, and
+    of the silver orders and the fact the months that still name one of them, so an
+    erasure that stopped can be run again.  Changed raw files are written aside first
+    and are whole there until they are in place.  ``ids`` must not be read from the lake.
+    """
+    ids = ids.select(F.col(ids.columns[0]).alias("erased_id")).where("erased_id is not null").distinct()
+    ids = broadcast_if_bounded(ids)
+
+    orders = scan_order_batches(spark, orders_zone).withColumn("customer", parse_integer("customerid"))
+    orders = flag_key_present(orders, "customer", ids, "erased")
+    batches = [row[BATCH_COLUMN] for row in orders.where("erased").select(BATCH_COLUMN).distinct().collect()]
+    if batches:
+        blanked = orders.where(F.col(BATCH_COLUMN).isin(batches)).withColumn(
+            "customerid", F.when(F.col("erased"), F.lit("")).otherwise(F.col("customerid"))
+        )
+        staged = _stage(spark, blanked.select(*ORDER_TEXT_COLUMNS, BATCH_COLUMN), lake_root, "orders_raw")
+        write_order_batches(staged, orders_zone)
+
+    users = scan_json_lines(spark, users_zone, USER_FEED_SCHEMA)
+    if not users.join(ids, users["id"] == ids["erased_id"], "left_semi").isEmpty():
+        kept = users.join(ids, users["id"] == ids["erased_id"], "left_anti")
+        write_json_lines(_stage(spark, kept, lake_root, "users_raw"), users_zone)
+    write_table(silver.silver_users(scan_json_lines(spark, users_zone, USER_FEED_SCHEMA)), lake_root, "silver_users")
+    write_table(gold.dim_customer(read_table(spark, lake_root, "silver_users")), lake_root, "dim_customer")
+
+    months = set()
+    for name, month in MONTH_OF_ROW.items():
+        table = read_table(spark, lake_root, name)
+        named = table.join(ids, table["customer_id"] == ids["erased_id"], "left_semi")
+        months |= {row.month for row in named.select(F.expr(month).alias("month")).distinct().collect()}
+    rebuild_order_tables(spark, orders_zone, lake_root, aliases, months)
+    for name in STAGED_TABLES:
+        _stage(spark, spark.createDataFrame([], "customer_id int"), lake_root, name)
 
 
 def land_batches(orders_raw: DataFrame, raw_zone: str, batches: Iterable[str] | None = None) -> None:
@@ -281,6 +376,7 @@ __all__ = [
     "SILVER_TABLES",
     "append_rows",
     "build_lake",
+    "erase_customers",
     "export_reports",
     "land_batches",
     "monthly_figures",
@@ -289,6 +385,8 @@ __all__ = [
     "refresh_catalog",
     "refresh_lake",
     "register_catalog",
+    "replace_batch",
+    "replace_months",
     "table_counts",
     "write_table",
 ]
@@ -328,6 +426,33 @@ WHERE ingestion_date IS NOT NULL
            AND (customerid IS NULL OR trim(customerid) = ''))""",
 }
 
+# The raw tables after the erasure of all moderators, and what the lake then holds of customers.
+ERASED_CUSTOMERS_PRELUDE = {
+    "erased": "SELECT DISTINCT id FROM main.users_raw WHERE role = 'moderator'",
+    "users_raw": "SELECT * FROM main.users_raw WHERE id NOT IN (SELECT id FROM erased)",
+    "orders_raw": """
+SELECT * REPLACE (CASE WHEN regexp_full_match(customerid, ' *[+-]?[0-9]+ *')
+                        AND TRY_CAST(trim(customerid) AS INTEGER) IN (SELECT id FROM erased)
+                       THEN '' ELSE customerid END AS customerid)
+FROM main.orders_raw WHERE ingestion_date IS NOT NULL""",
+}
+
+CUSTOMERS_LEFT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, COUNT(*) AS row_count, {customers} AS customers FROM {source}"
+    for table, source, customers in (
+        ("orders_raw", "typed_order_lines", "COUNT(DISTINCT customer_id) FILTER (customer_id <> -1)"),
+        ("products_raw", "products_raw", "CAST(NULL AS BIGINT)"),
+        ("users_raw", "users_raw", "COUNT(DISTINCT id) FILTER (id <> -1)"),
+        ("silver_orders", "silver_orders", "COUNT(DISTINCT customer_id) FILTER (customer_id <> -1)"),
+        ("silver_products", "silver_products", "CAST(NULL AS BIGINT)"),
+        ("silver_users", "silver_users", "COUNT(DISTINCT customer_id) FILTER (customer_id <> -1)"),
+        ("dim_date", "dim_date", "CAST(NULL AS BIGINT)"),
+        ("dim_product", "dim_product", "CAST(NULL AS BIGINT)"),
+        ("dim_customer", "dim_customer", "COUNT(DISTINCT customer_id) FILTER (customer_id <> -1)"),
+        ("fact_sales", "fact_sales", "COUNT(DISTINCT customer_id) FILTER (customer_id <> -1)"),
+    )
+)
+
 # Row counts of the six exported reports.
 EXPORTED_REPORT_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, COUNT(*) AS row_count FROM ({sql.strip()})"

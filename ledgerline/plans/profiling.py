@@ -61,39 +61,25 @@ COLUMN_PARSERS = {
 
 
 def profile_columns(orders_raw: DataFrame) -> DataFrame:
-    """Per raw order column: missing, unparseable and distinct values."""
-    figures = []
-    for name in ORDER_TEXT_COLUMNS:
-        c = F.col(name)
-        missing = c.isNull() | (F.btrim(c, F.lit(" ")) == "")
-        parser = COLUMN_PARSERS[name]
-        unparseable = F.lit(0).cast("bigint") if parser is None else F.count_if(~missing & parser(c).isNull())
-        figures.append(
-            (
-                name,
-                {
-                    "missing": F.count_if(missing).cast("bigint"),
-                    "unparseable": unparseable.cast("bigint"),
-                    "distinct_values": F.count_distinct(c).cast("bigint"),
-                },
-            )
-        )
-    row = landed(orders_raw).agg(
-        *[col.alias(f"{name}__{k}") for name, cols in figures for k, col in cols.items()]
-    )
-    return row.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("column_name"),
-                        *[F.col(f"{name}__{k}").alias(k) for k in ("missing", "unparseable", "distinct_values")],
-                    )
-                    for name, _ in figures
-                ]
-            )
+    """Per raw order column: missing, unparseable and distinct values.
+
+    Lines are first counted per column and value, so each distinct value is shuffled and parsed once.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in ORDER_TEXT_COLUMNS])
+    values = landed(orders_raw).select(F.inline(cells)).groupBy("name", "value").agg(F.count(F.lit(1)).alias("lines"))
+    value = F.col("value")
+    missing = value.isNull() | (F.btrim(value, F.lit(" ")) == "")
+    lines_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0)).cast("bigint")
+    figures = {}
+    for name, parser in COLUMN_PARSERS.items():
+        own = F.col("name") == name
+        figures[name] = F.struct(
+            F.lit(name).alias("column_name"),
+            lines_where(own & missing).alias("missing"),
+            (F.lit(0).cast("bigint") if parser is None else lines_where(own & ~missing & parser("value").isNull())).alias("unparseable"),
+            F.count(F.when(own, value)).alias("distinct_values"),
         )
-    )
+    return values.agg(*[c.alias(name) for name, c in figures.items()]).select(F.inline(F.array(*figures)))
 
 
 def _rule_conditions() -> dict[str, Column]:

@@ -170,3 +170,45 @@ def test_replacing_a_batch_with_no_lines_empties_it(spark, scratch):
     assert [r.invoiceno for r in files.scan_order_batches(spark, raw_zone).collect()] == ["2"]
     files.replace_order_batch(lines, raw_zone, "2026-01-02")
     assert sorted(r.invoiceno for r in files.scan_order_batches(spark, raw_zone).collect()) == ["1", "2"]
+
+
+def test_replacing_a_batch_corrects_its_months_and_empties_those_without_lines(spark, inputs, scratch):
+    raw_zone, root, full = f"{scratch}/raw", f"{scratch}/lake", f"{scratch}/full"
+    raw = (inputs.products_raw, inputs.users_raw, inputs.country_aliases)
+    # A made-up line is the only one of its month.
+    lone = spark.createDataFrame([("77", "1", "2", "2031-05-06", "3.00", "7", "FR", "2026-01-02")], LANDED_ORDER_SCHEMA)
+    files.write_order_batches(inputs.orders_raw.unionByName(lone), raw_zone)
+    lake.build_lake(files.scan_order_batches(spark, raw_zone), *raw, root)
+    corrected = inputs.orders_raw.where("productid != '1'")
+    lake.replace_batch(spark, corrected, raw_zone, root, inputs.country_aliases, "2026-01-02")
+    lake.build_lake(files.scan_order_batches(spark, raw_zone), *raw, full)
+    assert lake.read_table(spark, root, "silver_orders", [203105]).isEmpty()
+    for name in (*lake.LAKE_TABLES, "rejected_order_lines"):
+        assert _same(lake.read_table(spark, root, name), lake.read_table(spark, full, name)), name
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_erased_customers_leave_all_files_but_their_sales_stay(spark, inputs, scratch, monkeypatch, stopped):
+    orders, users, root, full = (f"{scratch}/{name}" for name in ("orders", "users", "lake", "full"))
+    files.write_order_batches(inputs.orders_raw, orders)
+    files.write_json_lines(inputs.users_raw, users)
+    lake.build_lake(inputs.orders_raw, inputs.products_raw, inputs.users_raw, inputs.country_aliases, root)
+    ids = spark.createDataFrame([(7,), (12,)], "id long")
+    erase = lambda: lake.erase_customers(spark, orders, users, root, inputs.country_aliases, ids)
+    if stopped:
+        with monkeypatch.context() as patched:
+            patched.setattr(lake, "rebuild_order_tables", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                erase()
+    erase()
+    theirs = F.trim("customerid").isin("7", "12")
+    blanked = inputs.orders_raw.withColumn("customerid", F.when(theirs, "").otherwise(F.col("customerid")))
+    lake.build_lake(blanked, inputs.products_raw, inputs.users_raw.where("id not in (7, 12)"), inputs.country_aliases, full)
+    for name in lake.LAKE_TABLES:
+        assert _same(lake.read_table(spark, root, name), lake.read_table(spark, full, name)), name
+    assert files.scan_order_batches(spark, orders).where(theirs).isEmpty()
+    for folder in glob.glob(f"{root}/*") + glob.glob(f"{root}/_increments/*"):
+        if "_increments" not in os.path.basename(folder):
+            table = spark.read.parquet(folder)
+            held = {"customer_id", "customerid"} & set(table.columns)
+            assert all(table.where(F.trim(F.col(c).cast("string")).isin("7", "12")).isEmpty() for c in held), folder
