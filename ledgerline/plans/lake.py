@@ -43,7 +43,15 @@ MONTH_OF_ROW = {
 }
 
 # Tables that refreshes and erasures write aside before they change the lake.
-STAGED_TABLES = ("silver_candidates", "silver_orders", "dim_date", "fact_sales", "orders_raw", "users_raw")
+STAGED_TABLES = (
+    "silver_candidates",
+    "silver_orders",
+    "rejected_order_lines",
+    "dim_date",
+    "fact_sales",
+    "orders_raw",
+    "users_raw",
+)
 
 
 def table_path(lake_root: str, name: str) -> str:
@@ -174,7 +182,7 @@ def refresh_lake(
     lake_root: str,
     aliases: DataFrame,
     new_batches: Column,
-    tables: Iterable[str] = ("silver_orders", "dim_date", "fact_sales"),
+    tables: Iterable[str] = ("silver_orders", "rejected_order_lines", "dim_date", "fact_sales"),
 ) -> None:
     """Merge newly landed batches into a built lake so it equals a full rebuild.
 
@@ -184,7 +192,8 @@ def refresh_lake(
     calendar; their resolved fact rows that the fact lacks are appended to the
     fact.  Only the months that the new lines belong to are read.  Each table is
     compared with all lines of the new batches, so a refresh that stopped between
-    two tables can be run again.  Products and customers are unchanged, so the other
+    two tables can be run again.  The new batches' rejected lines take the place of
+    those that the quarantine holds of the same batches.  Products and customers are unchanged, so the other
     tables stay.  Lines re-sent from earlier batches find their copy and are not
     added twice.
     """
@@ -197,6 +206,10 @@ def refresh_lake(
         existing = read_table(spark, lake_root, "silver_orders", months)
         increment = _anti_join_all(candidates, existing, SILVER_ORDER_COLUMNS)
         append_rows(_stage(spark, increment, lake_root, "silver_orders"), lake_root, "silver_orders")
+    if "rejected_order_lines" in wanted:
+        of_others = read_table(spark, lake_root, "rejected_order_lines").where(~F.coalesce(new_batches, F.lit(False)))
+        rejected = of_others.unionByName(silver.rejected_order_lines(new_raw, aliases))
+        write_table(_stage(spark, rejected, lake_root, "rejected_order_lines"), lake_root, "rejected_order_lines")
     if "dim_date" in wanted:
         new_dates = _anti_join_all(gold.dim_date(candidates), read_table(spark, lake_root, "dim_date"), ["date_id"])
         append_rows(_stage(spark, new_dates, lake_root, "dim_date"), lake_root, "dim_date")

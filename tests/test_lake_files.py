@@ -47,6 +47,10 @@ def test_refresh_with_new_batches_equals_full_build(spark, inputs, scratch):
     lake.build_lake(inputs.orders_raw, inputs.products_raw, inputs.users_raw, inputs.country_aliases, full)
     for name in lake.LAKE_TABLES:
         assert _same(lake.read_table(spark, root, name), lake.read_table(spark, full, name)), name
+    rejected = [
+        lake.read_table(spark, r, "rejected_order_lines").where("ingestion_date is not null").na.fill("") for r in (root, full)
+    ]
+    assert _same(*rejected)
 
 
 @pytest.mark.parametrize("stopped_at", ["dim_date", "build_fact"])
