@@ -12,9 +12,10 @@ a lost executor repeats at most that round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columns import unused_name
 from ledgerline.sources.workspace import materialize
 
 # Runs merged at once in a round: 2 to this power.
@@ -24,16 +25,24 @@ ROUND_BITS = 4
 TEXT_KEY = ("digest", "check", "n_bytes")
 
 
-def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, the text's key and the number of the run (input partition) of every row; null text counts as empty."""
+def text_key(text_col: str) -> list[Column]:
+    """The columns ``TEXT_KEY`` of a text; null text counts as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(
-        F.col(id_col).alias("id"),
+    return [
         F.unhex(F.sha2(text, 256)).alias("digest"),
         F.xxhash64(text).alias("check"),
         F.octet_length(text).alias("n_bytes"),
-        F.spark_partition_id().alias("run"),
-    )
+    ]
+
+
+def row_key(id_col: str, key: list[str | Column]) -> Column:
+    """Identifier and text's key as one value that is never null; rows without an identifier sort last."""
+    return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), *key)
+
+
+def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, the text's key and the number of the run (input partition) of every row; null text counts as empty."""
+    return docs.select(F.col(id_col).alias("id"), *text_key(text_col), F.spark_partition_id().alias("run"))
 
 
 def merge_runs(digests: DataFrame, keep: str) -> DataFrame:
@@ -73,10 +82,35 @@ def exact_duplicates(
     )
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the rows whose key is in ``dropped``, and with one row for each key in ``repeated``.
+
+    Both have one column, a ``row_key``.  Of rows with the same key, the one whose
+    other columns come first when written as JSON stays.
+    """
+    key, row = unused_name(docs, "row_key"), unused_name(docs, "first_row")
+    dropped, repeated = dropped.toDF(key), repeated.toDF(key)
+    left = docs.withColumn(key, row_key(id_col, text_key(text_col))).join(dropped, key, "left_anti")
+    if repeated.isEmpty():
+        return left.drop(key)
+    others = [F.col(c) for c in docs.columns if c not in (id_col, text_col)]
+    order = F.to_json(F.struct(F.col(text_col).isNull().alias("no_text"), F.struct(*others).alias("others") if others else F.lit(0)))
+    first = left.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by(F.struct(*docs.columns), order).alias(row))
+    return left.join(repeated, key, "left_anti").drop(key).unionByName(first.select(f"{row}.*"))
+
+
 def drop_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    marked = exact_duplicates(docs, id_col, text_col, keep)
-    dropped = materialize(marked.where(~F.col("kept")).select(F.col("id").alias("dropped_id")), "dropped-copies")
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """``docs`` with one row for each distinct text, all columns unchanged.
+
+    The row with the identifier to keep stays.  Where several rows have it, or none
+    of a text's rows has an identifier, ``without_rows`` says which one.
+    """
+    digests = materialize(text_digests(docs, id_col, text_col), "text-digests")
+    copies = digests.join(merge_runs(digests, keep).where("group_size > 1"), list(TEXT_KEY)).select(
+        row_key("id", list(TEXT_KEY)).alias("row"), F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
+    )
+    copies = materialize(copies, "copies")
+    repeated = copies.where("kept").groupBy("row").count().where("count > 1").select("row")
+    return without_rows(docs, copies.where("not kept").select("row"), materialize(repeated, "repeated-rows"), id_col, text_col)

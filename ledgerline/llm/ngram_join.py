@@ -39,11 +39,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 from xxhash import xxh3_64_intdigest
 
+from ledgerline.llm.exact_dedup import row_key, text_key, without_rows
 from ledgerline.llm.words import shingle_set
 from ledgerline.operators.components import connected_components
-from ledgerline.operators.relational import broadcast_if_bounded
+from ledgerline.operators.relational import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from ledgerline.sources.workspace import materialize
 
 WIDTH = 5
@@ -55,6 +57,9 @@ SIZE_CLASSES = 50
 # Parts into which the range of hashes is cut for comparing.
 FRAGMENTS = 3
 
+# Most row keys, of about 100 bytes each, that are sent to every executor.
+KEYS_BROADCAST = 250_000
+
 # 64-bit words in the bitmap of a set.
 BITMAP_WORDS = 16
 
@@ -326,7 +331,8 @@ def near_duplicate_groups(
     # One text for each set that has a partner to be compared with.
     compared = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("compared_id"))
     compared = materialize(compared, "compared-texts").select("compared_id").distinct()
-    texts = docs.join(broadcast_if_bounded(compared), docs[id_col].eqNullSafe(compared["compared_id"]), "left_semi")
+    bound = DEFAULT_BROADCAST_ROWS if isinstance(docs.schema[id_col].dataType, NumericType) else KEYS_BROADCAST
+    texts = docs.join(broadcast_if_bounded(compared, bound), docs[id_col].eqNullSafe(compared["compared_id"]), "left_semi")
     fragments = map_sets(texts, id_col, text_col, width, fragment_rows, "node long, size int, fragment int, after int, ngrams array<bigint>, bitmap array<bigint>")
     fragments = materialize(fragments.dropDuplicates(["node", "fragment"]), "ngram-fragments")
     groups = node_groups(members, fragments, percent)
@@ -337,7 +343,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest identifier; columns unchanged."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    dropped = materialize(groups.where("id != component_id").select(F.col("id").alias("dropped_id")), "near-copies")
-    return docs.join(broadcast_if_bounded(dropped), docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each near-duplicate group, columns unchanged.
+
+    The row with the smallest identifier stays, one without an identifier only if no
+    other row of its group has any.  Texts without words all stay.
+    """
+    # Identifiers may be missing or repeated: together with the text's key they name a row.
+    rows = docs.select(row_key(id_col, text_key(text_col)).alias("row"), F.col(text_col).alias("text"))
+    groups = materialize(near_duplicate_groups(rows, "row", "text").where("n_shingles > 0"), "near-groups")
+    dropped = materialize(groups.where("id != component_id").select("id"), "near-copies")
+    repeated = groups.where("id = component_id").groupBy("id").count().where("count > 1").select("id")
+    return without_rows(docs, broadcast_if_bounded(dropped, KEYS_BROADCAST), materialize(repeated, "repeated-rows"), id_col, text_col)

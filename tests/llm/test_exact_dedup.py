@@ -38,3 +38,10 @@ def test_null_identifiers_repeated_rows_and_empty_tables(spark):
     assert got == [(0, 0, 1, True), (0, 5, 3, False), (5, 5, 3, True), (5, 5, 3, True)]
     assert exact_duplicates(docs.limit(0)).count() == 0
     assert drop_exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_every_distinct_text_stays_once_with_missing_and_repeated_identifiers(spark):
+    rows = [(5, "a"), (None, "a"), (None, "b"), (3, "x"), (5, "x"), (5, "y"), (7, "z"), (7, "z"), (None, "c"), (None, "c")]
+    docs = spark.createDataFrame([(i, t, f"r{n}", n) for n, (i, t) in enumerate(rows)], SCHEMA).repartition(4)
+    left = sorted((r["text"], r["doc_id"], r["KEEP_ID"]) for r in drop_exact_duplicates(docs).collect())
+    assert left == [("a", 5, 0), ("b", None, 2), ("c", None, 8), ("x", 3, 3), ("y", 5, 5), ("z", 7, 6)]

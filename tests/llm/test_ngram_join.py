@@ -110,3 +110,13 @@ def test_empty_tables_and_missing_identifiers(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert [r["component_id"] for r in near_duplicate_groups(docs).collect()] == [None] * len(rows)
     assert drop_near_duplicates(docs).count() == len(rows)
+
+
+def test_one_row_of_each_group_stays_with_missing_and_repeated_identifiers(spark):
+    near = lambda name: [" ".join(f"{name}{i}" for i in range(40)) + end for end in ("", " more")]
+    (a, a2), (b, b2), (c, c2), (d, _) = (near(name) for name in "abcd")
+    rows = [(5, a), (None, a2), (None, b), (None, b2), (3, c), (5, c2), (5, d), (None, b), (5, d), (None, None)]
+    docs = spark.createDataFrame([(i, t, "x", n) for n, (i, t) in enumerate(rows)], SCHEMA).repartition(4)
+    left = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()]
+    assert len(left) == 5 and {(5, a), (3, c), (5, d), (None, None)} < set(left)
+    assert len({(None, b), (None, b2)} & set(left)) == 1
