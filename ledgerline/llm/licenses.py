@@ -5,6 +5,7 @@ Winnowing picks fingerprints from the runs of ``RUN`` words: the smallest hash o
 every ``WINDOW`` neighbouring runs.  An inverted index from fingerprints to places
 in the notices finds candidates.  A sequence alignment within a band around each
 candidate's diagonal then tells how many words of the notice the text really has.
+Related licenses differ in a word or two, such as the version: those must match.
 """
 
 from __future__ import annotations
@@ -29,12 +30,59 @@ MIN_COVERAGE = 0.8
 
 OUTER = b"".join(bytes([b]) for b in range(33, 127) if not bytes([b]).isalnum())
 
-# Usual notices by which texts state their license, by SPDX identifier.
+GNU_PROGRAM = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+GNU_TEXT = "GNU {} Version {} Copyright (C) {} Free Software Foundation, Inc."
+
+
+def gnu_notices(title: str, version: str, dated: str, years: str) -> list[str]:
+    """The short notice, with the version as ``3`` and ``3.0``, a program's notice and the head of the license itself."""
+    spellings = [version] if "." in version else [version, f"{version}.0"]
+    short = [f"This work is licensed under the GNU {title}, version {v}." for v in spellings]
+    return [*short, GNU_PROGRAM.format(title, version), GNU_TEXT.format(title, f"{version}, {dated}", years)]
+
+
+def creative_commons_notices() -> dict[str, list[str]]:
+    terms = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    return {
+        f"CC-{kind}-{version}": [
+            f"Licensed under CC {kind} {version}.",
+            f"This work is licensed under a Creative Commons {'-'.join(terms[k] for k in kind.split('-'))} {version} {scope} License.",
+        ]
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+    }
+
+
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer."
+)
+BSD_BINARY = (
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_ADVERTISING = (
+    " All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+BSD_NAMES = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+BSD_END = ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
+
+# Usual notices by which texts state their license, and the starts of license texts, by SPDX expression.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, "
+        "AND DISTRIBUTION",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -42,26 +90,57 @@ NOTICES = {
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0": gnu_notices("General Public License", "2", "June 1991", "1989, 1991"),
+    "GPL-3.0": gnu_notices("General Public License", "3", "29 June 2007", "2007"),
+    "LGPL-2.0": gnu_notices("Library General Public License", "2", "June 1991", "1991"),
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1", "February 1999", "1991, 1999"),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "3", "29 June 2007", "2007"),
+    "AGPL-3.0": gnu_notices("Affero General Public License", "3", "19 November 2007", "2007"),
+    **creative_commons_notices(),
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    # The start alone does not tell how many clauses follow.
+    "BSD-2-Clause OR BSD-3-Clause": [BSD_START],
+    "BSD-2-Clause": [BSD_START + BSD_BINARY + BSD_END],
+    "BSD-3-Clause": [BSD_START + BSD_BINARY + BSD_NAMES],
+    "BSD-4-Clause": [BSD_START + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+        "this file except in compliance with the License."
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer.",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0 1. Definitions",
+    ],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software."
     ],
 }
 
+# Words that tell related licenses apart: a text must have those of the notice, and also the word after "version".
+TELLING = (
+    "apache mit isc gnu mozilla eclipse boost cc cc0 by by-sa by-nc by-nd by-nc-sa by-nc-nd attribution attribution-sharealike "
+    "attribution-noncommercial attribution-noderivatives attribution-noncommercial-sharealike "
+    "attribution-noncommercial-noderivatives advertising neither endorse express 1.0 v1.0 1.1 2.0 2.1 3.0 4.0"
+)
+# Words that make another license of a notice when they are added to it.
+ADDED = "lesser library affero"
+
 
 def plain_words(text: bytes) -> np.ndarray:
     """Hashes of the words of a text, without ASCII case and punctuation around them."""
@@ -82,6 +161,25 @@ def winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, runs[places]
 
 
+@lru_cache(maxsize=1)
+def telling_hashes() -> tuple[set[int], set[int], int]:
+    """Hashes of the words of ``TELLING``, of ``ADDED`` and of "version"."""
+    hashes = lambda words: set(plain_words(words.encode()).tolist())
+    return hashes(TELLING), hashes(ADDED), hashes("version").pop()
+
+
+def same_license(notice: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether a passage has all words that tell the notice's license from related ones, and none of another's."""
+    telling, added, version = telling_hashes()
+    notice_words, words = notice.tolist(), passage.tolist()
+    versions = lambda of: {after for word, after in zip(of, of[1:]) if word == version}
+    return (
+        telling & set(notice_words) <= set(words)
+        and added & set(notice_words) == added & set(words)
+        and versions(notice_words) <= versions(words)
+    )
+
+
 @lru_cache(maxsize=1)
 def notice_index() -> tuple[list[tuple[str, np.ndarray]], np.ndarray, dict[int, list[tuple[int, int]]]]:
     """The notices as words, all their fingerprints in order, and where each fingerprint stands."""
@@ -125,8 +223,12 @@ def notices_in(text: bytes) -> list[tuple[str, float, int, int]]:
             continue
         last_tried = (number, diagonal)
         name, notice = notices[number]
+        # No more words can match than stand in reach of the band.
+        within = words[max(0, diagonal - BAND) : max(0, diagonal + len(notice) + BAND)]
+        if np.isin(notice, within).sum() < MIN_COVERAGE * len(notice):
+            continue
         matched, first, last = aligned(notice, words, diagonal)
-        if matched >= MIN_COVERAGE * len(notice):
+        if matched >= MIN_COVERAGE * len(notice) and same_license(notice, words[first : last + 1]):
             found.append((matched, matched / len(notice), name, first, last))
     kept: list[tuple[str, float, int, int]] = []
     for _, share, name, first, last in sorted(found, reverse=True):

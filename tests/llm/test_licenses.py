@@ -14,6 +14,24 @@ def test_every_notice_is_found_whole():
                 assert (found, share) == (name, 1.0), text
 
 
+def test_related_licenses_are_told_apart():
+    program = NOTICES["GPL-3.0"][2]
+    clauses = NOTICES["BSD-3-Clause"][0]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        program.replace("GNU General", "GNU Lesser General"): ["LGPL-3.0"],
+        program.replace("GNU General", "GNU Affero General"): ["AGPL-3.0"],
+        program.replace("version 3", "version 2"): ["GPL-2.0"],
+        program.replace("version 3", "version 7"): [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Released under the Example License.": [],
+        NOTICES["BSD-2-Clause"][0]: ["BSD-2-Clause"],
+        clauses + " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS": ["BSD-3-Clause"],
+        clauses.replace("the copyright holder nor", "Apache nor"): ["BSD-3-Clause"],
+    }
+    assert {text: [name for name, *_ in notices_in(text.encode())] for text in texts} == texts
+
+
 def test_changed_words_lower_the_coverage(spark):
     notice = NOTICES["MIT"][1]
     words = notice.split(" ")
