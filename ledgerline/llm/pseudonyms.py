@@ -21,16 +21,20 @@ from ledgerline.llm.columns import unused_name
 
 ROUNDS = 8
 
-CARD = r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+CARD = r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5}"
+# Groups of 3, 3 and 4 digits end a number; other groupings go on for up to 15 digits.
+PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)|\+\d(?:[ \u00A0./-]?\(?\d(?:\)[ ]?(?=\d))?){7,14}"
 ADDRESS = r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.\d)"
-DATE = r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}"
+DATE = r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 SECRET = r'"[0-9a-f]{32,}+"|"[0-9A-F]{32,}+"'
 
 # Values stand alone: not within a longer word or number.
 PERSONAL = rf"(?<![\w@])(?:{CARD}|{PHONE}|{ADDRESS}|{DATE}|{EMAIL})(?![\w@])|{SECRET}"
 
+# Country codes, which stay: those of one and two digits, all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 # Dates are permuted within the 400 years from here on, whose days are 627 times 233.
 FIRST_DAY, DAYS = "1800-01-01", (627, 233)
 
@@ -110,8 +114,8 @@ def _card(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     digits = digits_of(value)
-    country = F.substring(digits, F.lit(1), F.length(digits) - 10)
-    return refilled(value, F.concat(country, permuted_text(F.right(digits, F.lit(10)), key)))
+    country = F.regexp_extract(digits, COUNTRY, 0)
+    return refilled(value, F.concat(country, permuted_text(F.right(digits, F.length(digits) - F.length(country)), key)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -120,13 +124,32 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    year_first = F.regexp_replace(value, r"(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1")
-    day = F.datediff(year_first.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    known = day.between(0, DAYS[0] * DAYS[1] - 1)
-    new = permuted(F.array(_symbol(F.floor(day / DAYS[1]), DAYS[0]), _symbol(day % DAYS[1], DAYS[1])), key)
-    new_day = F.date_add(F.lit(FIRST_DAY).cast("date"), (new[0]["value"] * DAYS[1] + new[1]["value"]).cast("int"))
-    written = F.when(value.contains("/"), F.date_format(new_day, "dd/MM/yyyy")).otherwise(F.date_format(new_day, "yyyy-MM-dd"))
-    return F.when(known, written).otherwise(value)
+    """Dates with slashes are read day first, or month first where only that is a date.
+
+    The latter are permuted among themselves, so that no other date gets the same pseudonym.
+    """
+    day_first = F.regexp_replace(value, r"(\d\d)[/.](\d\d)[/.](\d{4})", "$3-$2-$1").try_cast("date")
+    month_first = F.regexp_replace(value, r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2").try_cast("date")
+    day = F.datediff(F.coalesce(day_first, month_first), F.lit(FIRST_DAY).cast("date")).cast("long")
+    date_of = lambda number: F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
+
+    def turned(number: Column) -> Column:
+        new = permuted(F.array(_symbol(F.floor(number / DAYS[1]), DAYS[0]), _symbol(number % DAYS[1], DAYS[1])), key)
+        return new[0]["value"] * DAYS[1] + new[1]["value"]
+
+    # Permuted again until the day can't be a month; two of five days can, so 64 turns always suffice.
+    walked = F.aggregate(
+        F.sequence(F.lit(1), F.lit(64)),
+        turned(day),
+        lambda number, _: F.when(F.dayofmonth(date_of(number)) > 12, number).otherwise(turned(number)),
+    )
+    written = (
+        F.when(day_first.isNull(), F.date_format(date_of(walked), "MM/dd/yyyy"))
+        .when(value.contains("/"), F.date_format(date_of(turned(day)), "dd/MM/yyyy"))
+        .when(value.contains("."), F.date_format(date_of(turned(day)), "dd.MM.yyyy"))
+        .otherwise(F.date_format(date_of(turned(day)), "yyyy-MM-dd"))
+    )
+    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), written).otherwise(value)
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -54,3 +54,23 @@ def test_values_are_replaced_and_all_else_stays(spark):
     other = with_pseudonyms(docs, "another key").where("doc_id = 0").first()["text"]
     assert other != rows[0]["text"]
     assert with_pseudonyms(docs.limit(0), "key").count() == 0
+
+
+def test_other_usual_formats_are_replaced_in_their_form(spark):
+    values = [
+        "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 123456", "+44 (0)20 7946 0958", "+493012345678", "+1 (017) 555-7713",
+        "31.12.1990", "12/31/1990", "3782 822463 10005", "3782-822463-10005",
+    ]
+    docs = spark.createDataFrame([(i, f"a {v}, b", 1, "x") for i, v in enumerate(values)], SCHEMA)
+    got = [r["text"][2:-3] for r in with_pseudonyms(docs, "key", count_name="n").orderBy("doc_id").collect()]
+    for value, new in zip(values, got):
+        assert new != value and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
+    assert [new[:3] for new in got[:4]] == ["+44", "+33", "+49", "+44"]
+    assert int(got[7][:2]) <= 12 < int(got[7][3:5])
+    assert luhn(got[8].replace(" ", "")) and got[8].replace(" ", "-") == got[9]
+
+
+def test_month_first_dates_are_permuted_one_to_one(spark):
+    days = spark.range(0, 146_091, 29).selectExpr("date_add(date'1800-01-01', int(id)) AS d").where("day(d) > 12")
+    got = [r[0] for r in days.select(_date(F.date_format("d", "MM/dd/yyyy"), "k")).collect()]
+    assert len(set(got)) == len(got) > 2000 and all(int(g[3:5]) > 12 for g in got)
