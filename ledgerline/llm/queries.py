@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunk_dedup import repeated_passages
+from ledgerline.llm.collocations import collocations
 from ledgerline.llm.exact_dedup import exact_duplicates
+from ledgerline.llm.host_rules import judged_documents
 from ledgerline.llm.licenses import license_notices
 from ledgerline.llm.mixing import mixing_plan
 from ledgerline.llm.ngram_join import near_duplicate_groups
@@ -16,6 +18,7 @@ from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.pseudonyms import with_pseudonyms
 from ledgerline.llm.quality import fit_quality, held_out, with_quality
 from ledgerline.llm.warc import page_number, read_archives, write_archives
+from ledgerline.llm.whitening import whitened_vectors
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.workspace import run_folder
 
@@ -100,3 +103,19 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal values replaced under the key in ``spark.ledgerline.pseudonymKey``."""
     key = spark.conf.get("spark.ledgerline.pseudonymKey", "ledgerline")
     return with_pseudonyms(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def documents_judged_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, whether it fails by itself, and whether it stays once its source is judged too."""
+    return judged_documents(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language of the documents."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding in its first four whitened components; deviations past 64 bits are null."""
+    whitened = whitened_vectors(read_table(spark, data_dir, "embeddings"))
+    return whitened.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
