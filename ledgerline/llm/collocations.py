@@ -41,6 +41,9 @@ SLICE_WORDS = 1 << 20
 # Bits for a word's number within a slice: three numbers make one sortable key.
 NUMBER_BITS = 21
 
+# Most words, of about 100 bytes each, that are sent to every executor.
+WORDS_BROADCAST = 500_000
+
 # Parts in which each language's phrases are ranked before the best of all parts are.
 RANKING_PARTS = 256
 
@@ -109,18 +112,19 @@ def longer_prefix(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     return scrambled(prefix * ORDER_FACTOR + word)
 
 
-def count_pairs(large: np.ndarray) -> Callable:
-    """How often each prefix of two words occurs whose first word is in ``large``."""
+def find_large_pairs(large: np.ndarray, share: float) -> Callable:
+    """Prefixes of two words, the first in ``large``, that hold at least ``share`` of the suffixes of some slice.
+
+    A prefix that holds this share of all suffixes does so in one slice at least.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in word_slices(batches, DEPTH - 1):
             first, second, _, times = suffixes(lang, words)
             extended = np.isin(first, large) & (second != 0)
-            first, second, times = first[extended], second[extended], times[extended]
-            keys, index, pair = np.unique(longer_prefix(first, second), return_index=True, return_inverse=True)
-            totals = np.bincount(pair, times, len(keys)).astype(np.int64)
-            columns = [keys.view(np.int64), first[index].view(np.int64), second[index].view(np.int64), totals]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "first", "second", "occurrences"])
+            keys, pair = np.unique(longer_prefix(first, second)[extended], return_inverse=True)
+            found = keys[np.bincount(pair, times[extended], len(keys)) >= share * (len(words) - DEPTH + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["key"])
 
     return run
 
@@ -155,7 +159,7 @@ def node_totals(levels: list[np.ndarray], times: np.ndarray) -> tuple[np.ndarray
 def frequent_phrases(least: int, large_pairs: np.ndarray) -> Callable:
     """Phrases of two and three words in one group's subtrees that occur at least ``least`` times.
 
-    Two-word prefixes in ``large_pairs`` are left out, as their subtrees lie in several groups.
+    The subtrees of ``large_pairs`` lie in several groups, each of which gives its part of their totals.
     """
 
     def run(group: pa.Table) -> pa.Table:
@@ -167,9 +171,10 @@ def frequent_phrases(least: int, large_pairs: np.ndarray) -> Callable:
         for depth in (2, 3):
             starts, totals = node_totals(list(words[:depth]), times)
             node = words[:, starts]
-            kept = (totals >= least) & (node[depth - 1] != 0)
+            wanted = totals >= least
             if depth == 2:
-                kept &= ~np.isin(longer_prefix(node[0], node[1]), large_pairs)
+                wanted |= np.isin(longer_prefix(node[0], node[1]), large_pairs)
+            kept = wanted & (node[depth - 1] != 0)
             third = node[2][kept] if depth == 3 else np.zeros(kept.sum(), np.uint64)
             found.append([node[0][kept], node[1][kept], third, totals[kept].astype(np.uint64)])
         columns = [np.concatenate(column).view(np.int64) for column in zip(*found)]
@@ -180,30 +185,23 @@ def frequent_phrases(least: int, large_pairs: np.ndarray) -> Callable:
 
 def phrase_counts(texts: DataFrame, words: DataFrame, least: int, budget: int) -> DataFrame:
     """``first``, ``second``, ``third`` (0: none) and ``occurrences`` of all phrases that occur at least ``least`` times."""
-    spark = texts.sparkSession
     # A prefix may fill a quarter of a group at most, so there are few larger ones next to all suffixes.
-    is_large = F.col("occurrences") > budget // 4
-    keys = lambda prefixes: np.sort(np.array([row.key for row in prefixes.where(is_large).select("key").collect()], np.int64)).view(np.uint64)
-    large = keys(words)
-    pairs = spark.createDataFrame([], "key long, first long, second long, occurrences long")
-    if len(large):
-        found = texts.mapInArrow(count_pairs(large), pairs.schema)
-        pairs = materialize(found.groupBy("key", "first", "second").agg(F.sum("occurrences").alias("occurrences")), "large-prefixes")
-    large_pairs = keys(pairs)
-
-    prefixes = words.where(~is_large).select("key", "occurrences").unionByName(pairs.where(~is_large).select("key", "occurrences"))
+    most = budget // 4
+    keys = lambda prefixes: np.sort(np.array([row.key for row in prefixes.select("key").distinct().collect()], np.int64)).view(np.uint64)
     total = words.agg(F.sum("occurrences")).first()[0] or 0
+    large = keys(words.where(F.col("occurrences") > most))
+    large_pairs = keys(texts.mapInArrow(find_large_pairs(large, most / total), "key long")) if len(large) else large
+
     groups = 2 * total // budget + 1
-    load = lambda: prefixes.groupBy(F.pmod("key", F.lit(groups))).agg(F.sum("occurrences").alias("load")).agg(F.max("load")).first()[0] or 0
+    small = words.where(F.col("occurrences") <= most)
+    load = lambda: small.groupBy(F.pmod("key", F.lit(groups))).agg(F.sum("occurrences").alias("load")).agg(F.max("load")).first()[0] or 0
     while load() > budget:
         groups *= 2
 
     dealt = texts.mapInArrow(deal_suffixes(groups, large, large_pairs), "group long, suffixes binary")
-    phrases = dealt.groupBy("group").applyInArrow(frequent_phrases(least, large_pairs), PHRASE_SCHEMA)
-    known = pairs.where(is_large & (F.col("occurrences") >= least))
-    return materialize(
-        phrases.unionByName(known.select("first", "second", F.lit(0).cast("long").alias("third"), "occurrences")), "phrases"
-    )
+    phrases = materialize(dealt.groupBy("group").applyInArrow(frequent_phrases(least, large_pairs), PHRASE_SCHEMA), "phrase-parts")
+    phrases = phrases.groupBy("first", "second", "third").agg(F.sum("occurrences").alias("occurrences"))
+    return materialize(phrases.where(F.col("occurrences") >= least), "phrases")
 
 
 # Millionths of a² / (l·r), rounded down; whole decimals keep every digit.
@@ -238,7 +236,7 @@ def collocations(
 
     known = words.where(F.col("occurrences") >= least)
     named = {
-        name: broadcast_if_bounded(known.select(F.col("key").alias(name), F.struct("lang", "word", "occurrences").alias(f"{name}_word")), bound_by=known)
+        name: broadcast_if_bounded(known.select(F.col("key").alias(name), F.struct("lang", "word", "occurrences").alias(f"{name}_word")), WORDS_BROADCAST, known)
         for name in ("first", "second", "third")
     }
     pairs = phrases.where("third = 0").select("first", "second", "occurrences")
