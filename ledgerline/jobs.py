@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import parse_integer
+from ledgerline.functions import as_double, parse_integer
 from ledgerline.operators import labelled_rows
-from ledgerline.plans import analytics, estimates, graphs, lake, profiling, quality, reports, scoring
+from ledgerline.plans import analytics, estimates, graphs, lake, profiling, quality, reports, scoring, stored_reports
 from ledgerline.plans.model import SalesModel
 from ledgerline.plans.silver import rejected_order_lines as _rejected_order_lines
 from ledgerline.schemas import BATCH_COLUMN, PRODUCT_FEED_SCHEMA, USER_FEED_SCHEMA
 from ledgerline.sources import files
 from ledgerline.sources.tables import LakeInputs, load_inputs
-from ledgerline.sources.workspace import run_folder
+from ledgerline.sources.workspace import materialize, run_folder
 from ledgerline.streaming import orders as streams
 
 
@@ -383,8 +383,8 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order lines as comma-delimited exports, one folder per batch, and scan them back."""
     orders_raw = load_inputs(spark, data_dir).orders_raw
     exports = run_folder(spark, "order-exports")
-    files.write_order_batches(orders_raw, exports)
-    return files.scan_order_batches(spark, exports)
+    files.write_order_exports(orders_raw, exports)
+    return files.scan_order_exports(spark, exports)
 
 
 def read_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -571,6 +571,51 @@ def register_lake_catalog(spark: SparkSession, data_dir: str, database: str = LA
     )
 
 
+# Stored figures.
+
+
+def refresh_monthly_reports(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
+    """Store report figures of a lake built up to ``cutoff``, then refresh both with the later batches.
+
+    ``changed`` tells the months whose figures were computed anew.
+    """
+    raw_zone, lake_root, aliases = _built_and_landed(spark, data_dir, cutoff)
+    stored_reports.store_figures(spark, lake_root)
+    changed = lake.refresh_lake(spark, raw_zone, lake_root, aliases, F.col(BATCH_COLUMN) > cutoff)
+    stored_reports.store_figures(spark, lake_root, changed)
+    return stored_reports.stored_monthly_revenue(spark, lake_root).select(
+        "year", "month", as_double("revenue").alias("revenue"), "order_count",
+        (F.col("year") * 100 + F.col("month")).isin(changed).alias("changed"),
+    )
+
+
+def active_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known customers of each month, quarter and year, and how many of them were new."""
+    bitmaps = materialize(stored_reports.customer_bitmaps(_model(spark, data_dir).fact_sales), "customer-bitmaps")
+    return stored_reports.active_customers_by_period(bitmaps)
+
+
+def batch_profile_history(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
+    """Profile the batches up to ``cutoff``, add the later ones, and compare each batch with all before it."""
+    orders_raw = load_inputs(spark, data_dir).orders_raw
+    profiles = run_folder(spark, "batch-profiles")
+    for new in (F.col(BATCH_COLUMN) <= cutoff, F.col(BATCH_COLUMN) > cutoff):
+        stored_reports.add_batch_profiles(orders_raw.where(new), profiles)
+    return stored_reports.batch_profile_history(spark.read.parquet(profiles))
+
+
+def order_line_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw order line by what became of it on its way to the sales fact."""
+    m = _model(spark, data_dir)
+    return profiling.order_line_fates(m.inputs.orders_raw, m.inputs.country_aliases, m.product_keys, m.customer_keys)
+
+
+def stock_cover(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", months: int = 3) -> DataFrame:
+    """How many days each product's stock lasts at its recent rate of sale."""
+    m = _model(spark, data_dir)
+    return analytics.stock_cover(m.fact_sales, m.silver_products, as_of, months)
+
+
 # Streams: batches arrive quarter by quarter in ingestion-date order.
 
 

@@ -397,6 +397,25 @@ def product_pairs(fact: DataFrame) -> DataFrame:
     return pairs.select(F.explode(sides).alias("side"), "together", "similarity").select("side.*", "together", "similarity")
 
 
+def stock_cover(fact: DataFrame, silver_products: DataFrame, as_of: str = "2026-07-01", months: int = 3) -> DataFrame:
+    """Days that each product's stock lasts at its rate of sale over the ``months`` before ``as_of``.
+
+    One row per product and stock figure.  Returns reduce the units sold; where nothing
+    is left of them, or the stock is missing, ``days_left`` is null.
+    """
+    end = F.lit(as_of).cast("date")
+    start = F.add_months(end, -months)
+    key = lambda day: F.date_format(day, "yyyyMMdd").cast("int")
+    within = fact.where((F.col("date_id") >= key(start)) & (F.col("date_id") < key(end)) & (F.col("product_id") != UNKNOWN_KEY))
+    sold = within.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units_sold"))
+    stocks = silver_products.select("product_id", "stock").distinct()
+    units = F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint"))
+    return stocks.join(sold, "product_id", "left").select(
+        "product_id", "stock", units.alias("units_sold"),
+        F.when(units > 0, F.col("stock") * F.datediff(end, start) / units).alias("days_left"),
+    )
+
+
 def related_products(fact: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products most strongly bought together with each product."""
     order = Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "related_id")
@@ -661,3 +680,12 @@ SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY simi
   related_id, together, similarity
 FROM scored QUALIFY rank <= 5
 """
+
+STOCK_COVER_SQL = """
+WITH sold AS (
+  SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units FROM fact_sales
+  WHERE product_id <> -1 AND date_id >= 20260401 AND date_id < 20260701 GROUP BY product_id)
+SELECT s.product_id, s.stock, COALESCE(units, 0) AS units_sold,
+       CASE WHEN units > 0 THEN CAST(s.stock AS DOUBLE) * (DATE '2026-07-01' - DATE '2026-04-01') / units END AS days_left
+FROM (SELECT DISTINCT product_id, stock FROM silver_products) s LEFT JOIN sold USING (product_id)
+"""

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.functions import as_double, money_sum, parse_integer
 from ledgerline.operators import broadcast_if_bounded, flag_key_present, labelled_rows
-from ledgerline.plans import gold, reports, silver
+from ledgerline.plans import gold, quality, reports, silver
 from ledgerline.plans.lake_sql import table_counts_sql
 from ledgerline.schemas import BATCH_COLUMN, FACT_COLUMNS, ORDER_TEXT_COLUMNS, SILVER_ORDER_COLUMNS, USER_FEED_SCHEMA
 from ledgerline.sources.files import (
@@ -40,10 +41,20 @@ MONTH_COLUMN = "invoice_month"
 MONTH_OF_ROW = {
     "silver_orders": "year(invoice_date) * 100 + month(invoice_date)",
     "fact_sales": "date_id div 100",
+    "daily_revenue": "date_id div 100",
+    "monthly_orders": "month",
 }
 
+# The quarantine has a folder for each batch.  Any text may name a batch, so the folder is named by its hash.
+BATCH_FOLDER = "batch_folder"
+FOLDER_OF_BATCH = f"hex(xxhash64({BATCH_COLUMN}))"
+
+FOLDERS = {name: (MONTH_COLUMN, f"CAST({month} AS INT)") for name, month in MONTH_OF_ROW.items()}
+FOLDERS["rejected_order_lines"] = (BATCH_FOLDER, FOLDER_OF_BATCH)
+
 # Tables that refreshes and erasures write aside before they change the lake.
 STAGED_TABLES = (
+    "sifted_order_lines",
     "silver_candidates",
     "silver_orders",
     "rejected_order_lines",
@@ -58,19 +69,29 @@ def table_path(lake_root: str, name: str) -> str:
     return f"{lake_root.rstrip('/')}/{name}"
 
 
-def _write(df: DataFrame, lake_root: str, name: str, mode: str, replaced: str = "static") -> None:
-    writer = df.write
-    if name in MONTH_OF_ROW:
-        # Files of even size: small months get one, large ones are split.
-        monthly = df.withColumn(MONTH_COLUMN, F.expr(MONTH_OF_ROW[name]).cast("int")).hint("rebalance", MONTH_COLUMN)
-        writer = monthly.write.partitionBy(MONTH_COLUMN)
+def _write(df: DataFrame, lake_root: str, name: str, mode: str, replaced: str = "static") -> dict[str, object]:
+    """Write rows of one lake table; returns the check figures of the rows written, if the table has any."""
+    if name in FOLDERS:
+        # Files of even size: small folders get one, large ones are split.
+        column, folder = FOLDERS[name]
+        df = df.withColumn(column, F.expr(folder)).hint("rebalance", column)
+    figures = None
+    if name in quality.WRITTEN_FIGURES:
+        # Observed behind the last shuffle, so a repeated task counts once.
+        figures = Observation(name)
+        df = df.observe(figures, *quality.named(quality.WRITTEN_FIGURES[name]()))
+    writer = df.write.partitionBy(FOLDERS[name][0]) if name in FOLDERS else df.write
     writer = writer.option("compression", "snappy").option("partitionOverwriteMode", replaced)
     writer.mode(mode).parquet(table_path(lake_root, name))
+    return figures.get if figures else {}
 
 
-def write_table(df: DataFrame, lake_root: str, name: str) -> None:
-    """Replace one lake table with ``df`` (Snappy Parquet); orders and sales get a folder per month."""
-    _write(df, lake_root, name, "overwrite")
+def write_table(df: DataFrame, lake_root: str, name: str) -> dict[str, object]:
+    """Replace one lake table with ``df`` (Snappy Parquet) and return its check figures, see :func:`build_tables`.
+
+    Orders and sales get a folder per month, rejected lines one per batch.
+    """
+    return _write(df, lake_root, name, "overwrite")
 
 
 def append_rows(df: DataFrame, lake_root: str, name: str) -> None:
@@ -78,13 +99,27 @@ def append_rows(df: DataFrame, lake_root: str, name: str) -> None:
     _write(df, lake_root, name, "append")
 
 
-def replace_months(df: DataFrame, lake_root: str, name: str, months: Iterable[int]) -> None:
-    """Replace the given months of a monthly table with the rows of ``df``, also months for which it has none."""
+def replace_folders(df: DataFrame, lake_root: str, name: str, folders: Iterable[object]) -> None:
+    """Replace the given folders of a table with the rows of ``df``, also folders for which it has none."""
+    column, folder = FOLDERS[name]
     staged = _stage(df.sparkSession, df, lake_root, name)
-    filled = {row.month for row in staged.select(F.expr(MONTH_OF_ROW[name]).alias("month")).distinct().collect()}
+    filled = {row.folder for row in staged.select(F.expr(folder).alias("folder")).distinct().collect()}
     _write(staged, lake_root, name, "overwrite", replaced="dynamic")
-    for month in set(months) - filled:
-        staged.limit(0).write.mode("overwrite").parquet(f"{table_path(lake_root, name)}/{MONTH_COLUMN}={month}")
+    for emptied in set(folders) - filled:
+        staged.limit(0).write.mode("overwrite").parquet(f"{table_path(lake_root, name)}/{column}={emptied}")
+
+
+def replace_months(df: DataFrame, lake_root: str, name: str, months: Iterable[int]) -> None:
+    """Replace the given months of a monthly table with the rows of ``df``, also months for which it has none."""
+    replace_folders(df, lake_root, name, months)
+
+
+def replace_rejected(sifted: DataFrame, lake_root: str, batches: Iterable[str]) -> None:
+    """Replace what the quarantine holds of the given batches; the other batches' folders are not touched."""
+    spark = sifted.sparkSession
+    labels = spark.createDataFrame([(batch,) for batch in batches], f"{BATCH_COLUMN} string")
+    folders = [row.folder for row in labels.select(F.expr(FOLDER_OF_BATCH).alias("folder")).collect()]
+    replace_folders(silver.rejected(sifted), lake_root, "rejected_order_lines", folders)
 
 
 def read_table(spark: SparkSession, lake_root: str, name: str, months: Iterable[int] | None = None) -> DataFrame:
@@ -92,7 +127,7 @@ def read_table(spark: SparkSession, lake_root: str, name: str, months: Iterable[
     table = spark.read.parquet(table_path(lake_root, name))
     if months is not None:
         table = table.where(F.col(MONTH_COLUMN).isin(list(months)))
-    return table.drop(MONTH_COLUMN)
+    return table.drop(*[column for column, _ in FOLDERS.values()])
 
 
 def monthly_figures(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -108,7 +143,7 @@ def monthly_figures(spark: SparkSession, lake_root: str) -> DataFrame:
             "row_count",
             "revenue",
         )
-        for name in MONTH_OF_ROW
+        for name in ("silver_orders", "fact_sales")
     ]
     return labelled_rows(frames)
 
@@ -120,30 +155,55 @@ def build_lake(
     aliases: DataFrame,
     lake_root: str,
     tables: Iterable[str] = LAKE_TABLES,
-) -> None:
-    """Write the lake's tables (all seven by default) under ``lake_root``.
+) -> dict[str, dict[str, object]]:
+    """Write the lake's tables (all seven by default) under ``lake_root``; returns their check figures.
+
+    The raw orders are parsed once: sifted lines are written aside and feed the silver
+    table and the quarantine, see :func:`build_tables`.
+    """
+    spark = orders_raw.sparkSession
+    sifted = None
+    if "silver_orders" in set(tables):
+        sifted = _stage(spark, silver.sifted_order_lines(orders_raw, aliases), lake_root, "sifted_order_lines")
+    figures = build_tables(spark, sifted, products_raw, users_raw, lake_root, tables)
+    if sifted is not None:
+        _clear_stage(spark, lake_root, "sifted_order_lines")
+    return figures
+
+
+def build_tables(
+    spark: SparkSession,
+    sifted: DataFrame | None,
+    products_raw: DataFrame,
+    users_raw: DataFrame,
+    lake_root: str,
+    tables: Iterable[str] = LAKE_TABLES,
+) -> dict[str, dict[str, object]]:
+    """Write the lake's tables from written :func:`silver.sifted_order_lines`.
 
     Silver tables come first; each dimension reads its written silver table;
     the fact is written last and reads the written silver orders and
-    dimensions.  Every table replaces its previous output.
+    dimensions.  Every table replaces its previous output.  The result maps
+    ``silver_orders`` and ``fact_sales`` to the figures that the quality checks
+    report on them, gathered while they were written.
     """
-    spark = orders_raw.sparkSession
+    builds = {
+        "silver_orders": lambda: silver.accepted(sifted),
+        "silver_products": lambda: silver.silver_products(products_raw),
+        "silver_users": lambda: silver.silver_users(users_raw),
+        "dim_date": lambda: gold.dim_date(read_table(spark, lake_root, "silver_orders")),
+        "dim_product": lambda: gold.dim_product(read_table(spark, lake_root, "silver_products")),
+        "dim_customer": lambda: gold.dim_customer(read_table(spark, lake_root, "silver_users")),
+        "fact_sales": lambda: build_fact(spark, lake_root, read_table(spark, lake_root, "silver_orders")),
+    }
     wanted = set(tables)
-    if "silver_orders" in wanted:
-        write_table(silver.silver_orders(orders_raw, aliases), lake_root, "silver_orders")
-        write_table(silver.rejected_order_lines(orders_raw, aliases), lake_root, "rejected_order_lines")
-    if "silver_products" in wanted:
-        write_table(silver.silver_products(products_raw), lake_root, "silver_products")
-    if "silver_users" in wanted:
-        write_table(silver.silver_users(users_raw), lake_root, "silver_users")
-    if "dim_date" in wanted:
-        write_table(gold.dim_date(read_table(spark, lake_root, "silver_orders")), lake_root, "dim_date")
-    if "dim_product" in wanted:
-        write_table(gold.dim_product(read_table(spark, lake_root, "silver_products")), lake_root, "dim_product")
-    if "dim_customer" in wanted:
-        write_table(gold.dim_customer(read_table(spark, lake_root, "silver_users")), lake_root, "dim_customer")
-    if "fact_sales" in wanted:
-        write_table(build_fact(spark, lake_root, read_table(spark, lake_root, "silver_orders")), lake_root, "fact_sales")
+    figures = {}
+    for name, build in builds.items():
+        if name in wanted:
+            figures[name] = write_table(build(), lake_root, name)
+        if name == "silver_orders" and name in wanted:
+            write_table(silver.rejected(sifted), lake_root, "rejected_order_lines")
+    return {name: found for name, found in figures.items() if found}
 
 
 def build_fact(spark: SparkSession, lake_root: str, silver_lines: DataFrame) -> DataFrame:
@@ -183,7 +243,7 @@ def refresh_lake(
     aliases: DataFrame,
     new_batches: Column,
     tables: Iterable[str] = ("silver_orders", "rejected_order_lines", "dim_date", "fact_sales"),
-) -> None:
+) -> list[int]:
     """Merge newly landed batches into a built lake so it equals a full rebuild.
 
     ``new_batches`` is a condition on ``ingestion_date`` selecting the new
@@ -195,11 +255,13 @@ def refresh_lake(
     two tables can be run again.  The new batches' rejected lines take the place of
     those that the quarantine holds of the same batches.  Products and customers are unchanged, so the other
     tables stay.  Lines re-sent from earlier batches find their copy and are not
-    added twice.
+    added twice.  Returns the months (``yyyymm``) in which the fact gained rows.
     """
     wanted = set(tables)
     new_raw = scan_order_batches(spark, raw_zone).where(new_batches)
-    candidates = _stage(spark, silver.silver_orders(new_raw, aliases), lake_root, "silver_candidates")
+    sifted = _stage(spark, silver.sifted_order_lines(new_raw, aliases), lake_root, "sifted_order_lines")
+    candidates = _stage(spark, silver.accepted(sifted), lake_root, "silver_candidates")
+    changed = []
     month = F.expr(MONTH_OF_ROW["silver_orders"]).alias("month")
     months = [row.month for row in candidates.select(month).distinct().collect()]
     if "silver_orders" in wanted:
@@ -207,15 +269,17 @@ def refresh_lake(
         increment = _anti_join_all(candidates, existing, SILVER_ORDER_COLUMNS)
         append_rows(_stage(spark, increment, lake_root, "silver_orders"), lake_root, "silver_orders")
     if "rejected_order_lines" in wanted:
-        of_others = read_table(spark, lake_root, "rejected_order_lines").where(~F.coalesce(new_batches, F.lit(False)))
-        rejected = of_others.unionByName(silver.rejected_order_lines(new_raw, aliases))
-        write_table(_stage(spark, rejected, lake_root, "rejected_order_lines"), lake_root, "rejected_order_lines")
+        batches = [row[BATCH_COLUMN] for row in sifted.select(BATCH_COLUMN).distinct().collect()]
+        replace_rejected(sifted, lake_root, batches)
     if "dim_date" in wanted:
         new_dates = _anti_join_all(gold.dim_date(candidates), read_table(spark, lake_root, "dim_date"), ["date_id"])
         append_rows(_stage(spark, new_dates, lake_root, "dim_date"), lake_root, "dim_date")
     if "fact_sales" in wanted:
         new_facts = _anti_join_all(build_fact(spark, lake_root, candidates), read_table(spark, lake_root, "fact_sales", months), FACT_COLUMNS)
-        append_rows(_stage(spark, new_facts, lake_root, "fact_sales"), lake_root, "fact_sales")
+        new_facts = _stage(spark, new_facts, lake_root, "fact_sales")
+        changed = [row.month for row in new_facts.select(F.expr(MONTH_OF_ROW["fact_sales"]).alias("month")).distinct().collect()]
+        append_rows(new_facts, lake_root, "fact_sales")
+    return sorted(changed)
 
 
 def refresh_catalog(spark: SparkSession, products_raw: DataFrame, users_raw: DataFrame, lake_root: str) -> None:
@@ -243,25 +307,43 @@ def _stage(spark: SparkSession, rows: DataFrame, lake_root: str, name: str) -> D
     return spark.read.parquet(staged)
 
 
+def _clear_stage(spark: SparkSession, lake_root: str, name: str) -> None:
+    """Leave an empty table in place of staged rows."""
+    _stage(spark, spark.createDataFrame([], "customer_id int"), lake_root, name)
+
+
 def rebuild_order_tables(
-    spark: SparkSession, raw_zone: str, lake_root: str, aliases: DataFrame, months: Iterable[int] | None = None
+    spark: SparkSession,
+    raw_zone: str,
+    lake_root: str,
+    aliases: DataFrame,
+    months: Iterable[int] | None = None,
+    batches: Iterable[str] = (),
 ) -> None:
     """Recompute the tables fed by orders (silver orders, rejected lines, calendar, fact) from the landed batches.
 
     Used after landed lines changed: what only their old version produced must
     leave every table, which an append cannot express.  With ``months``
-    (``yyyymm``) only these months of the silver orders and the fact are computed
-    and replaced.  Product and customer tables are left as they are.
+    (``yyyymm``) only these months of the silver orders and the fact, and the
+    rejected lines of ``batches``, are computed and replaced.  Product and customer
+    tables are left as they are.
     """
     raw = scan_order_batches(spark, raw_zone)
-    lines = silver.silver_orders(raw, aliases)
     if months is None:
-        write_table(lines, lake_root, "silver_orders")
+        sifted = _stage(spark, silver.sifted_order_lines(raw, aliases), lake_root, "sifted_order_lines")
+        write_table(silver.accepted(sifted), lake_root, "silver_orders")
+        write_table(silver.rejected(sifted), lake_root, "rejected_order_lines")
+        _clear_stage(spark, lake_root, "sifted_order_lines")
     else:
+        lines, batches = silver.silver_orders(raw, aliases), list(batches)
         months = list(months)
         of_months = F.expr(MONTH_OF_ROW["silver_orders"]).isin(months)
         replace_months(lines.where(of_months), lake_root, "silver_orders", months)
-    write_table(silver.rejected_order_lines(raw, aliases), lake_root, "rejected_order_lines")
+        if batches:
+            # Lines that were never landed (no batch) leave the quarantine, as in a full rebuild.
+            landed = scan_order_batches(spark, raw_zone, [batch for batch in batches if batch is not None])
+            landed = silver.sifted_order_lines(landed, aliases)
+            replace_rejected(landed, lake_root, batches)
     write_table(gold.dim_date(read_table(spark, lake_root, "silver_orders")), lake_root, "dim_date")
     fact = build_fact(spark, lake_root, read_table(spark, lake_root, "silver_orders", months))
     if months is None:
@@ -275,17 +357,30 @@ def replace_batch(
 ) -> None:
     """Land ``batch`` again with its lines in ``lines`` and correct the months that its old or new lines belong to.
 
-    A run that stopped after the batch was landed no longer sees the old lines'
-    months; :func:`rebuild_order_tables` over all months completes it.
+    The months of the old lines are noted before the batch is landed, so a
+    replacement that stopped can be run again.
     """
 
     def months() -> set[int]:
         landed = silver.valid_order_lines(scan_order_batches(spark, raw_zone, [batch]), aliases)
         return {row.month for row in landed.select(F.expr(MONTH_OF_ROW["silver_orders"]).alias("month")).distinct().collect()}
 
-    before = months()
+    before = months() | _noted_months(spark, lake_root)
+    _stage(spark, spark.createDataFrame([(month,) for month in before], "month int"), lake_root, "replaced_months")
     replace_order_batch(lines, raw_zone, batch)
-    rebuild_order_tables(spark, raw_zone, lake_root, aliases, before | months())
+    rebuild_order_tables(spark, raw_zone, lake_root, aliases, before | months(), [batch])
+    _stage(spark, spark.createDataFrame([], "month int"), lake_root, "replaced_months")
+
+
+def _noted_months(spark: SparkSession, lake_root: str) -> set[int]:
+    """Months that a stopped batch replacement still has to correct."""
+    try:
+        noted = spark.read.schema("month int").parquet(f"{lake_root.rstrip('/')}/_increments/replaced_months")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {row.month for row in noted.collect()}
 
 
 def erase_customers(
@@ -311,6 +406,9 @@ def erase_customers(
         )
         staged = _stage(spark, blanked.select(*ORDER_TEXT_COLUMNS, BATCH_COLUMN), lake_root, "orders_raw")
         write_order_batches(staged, orders_zone)
+    quarantine = read_table(spark, lake_root, "rejected_order_lines").withColumn("customer", parse_integer("customerid"))
+    quarantine = quarantine.join(ids, quarantine["customer"] == ids["erased_id"], "left_semi")
+    quarantined = [row[BATCH_COLUMN] for row in quarantine.select(BATCH_COLUMN).distinct().collect()]
 
     users = scan_json_lines(spark, users_zone, USER_FEED_SCHEMA)
     if not users.join(ids, users["id"] == ids["erased_id"], "left_semi").isEmpty():
@@ -320,13 +418,13 @@ def erase_customers(
     write_table(gold.dim_customer(read_table(spark, lake_root, "silver_users")), lake_root, "dim_customer")
 
     months = set()
-    for name, month in MONTH_OF_ROW.items():
-        table = read_table(spark, lake_root, name)
+    for name in ("silver_orders", "fact_sales"):
+        month, table = MONTH_OF_ROW[name], read_table(spark, lake_root, name)
         named = table.join(ids, table["customer_id"] == ids["erased_id"], "left_semi")
         months |= {row.month for row in named.select(F.expr(month).alias("month")).distinct().collect()}
-    rebuild_order_tables(spark, orders_zone, lake_root, aliases, months)
+    rebuild_order_tables(spark, orders_zone, lake_root, aliases, months, {*batches, *quarantined})
     for name in STAGED_TABLES:
-        _stage(spark, spark.createDataFrame([], "customer_id int"), lake_root, name)
+        _clear_stage(spark, lake_root, name)
 
 
 def land_batches(orders_raw: DataFrame, raw_zone: str, batches: Iterable[str] | None = None) -> None:
@@ -344,7 +442,8 @@ def register_catalog(
     tables get their declared schema, Parquet tables the schema stored in
     their files.  Tables are external: dropping a registration keeps the
     files, and re-registering replaces the definition.  The raw order table is
-    partitioned by ``ingestion_date`` and its batch folders are discovered.
+    partitioned by ``ingestion_date`` and its batch folders are discovered; it
+    shows the landed text, in which commas and line breaks within values are codes.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, (fmt, path, schema) in locations.items():
@@ -352,9 +451,9 @@ def register_catalog(
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         if name == "orders_raw":
             columns = ", ".join(f"{c} STRING" for c in (*ORDER_TEXT_COLUMNS, BATCH_COLUMN))
-            options = ", ".join(f"'{k}' '{v}'" for k, v in ORDER_TEXT_OPTIONS.items() if "'" not in v)
+            options = ", ".join(f"'{k}' '{v}'" for k, v in ORDER_TEXT_OPTIONS.items())
             spark.sql(
-                f"CREATE TABLE {qualified} ({columns}) USING csv OPTIONS ({options}, 'quote' '\"', 'escape' '\"') "
+                f"CREATE TABLE {qualified} ({columns}) USING csv OPTIONS ({options}) "
                 f"PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{path}'"
             )
             spark.catalog.recoverPartitions(qualified)
@@ -362,7 +461,7 @@ def register_catalog(
             spark.catalog.createTable(qualified, path=path, source=fmt, schema=schema)
         else:
             spark.catalog.createTable(qualified, path=path, source=fmt)
-            if name in MONTH_OF_ROW:
+            if name in FOLDERS:
                 spark.catalog.recoverPartitions(qualified)
 
 
@@ -389,6 +488,7 @@ __all__ = [
     "SILVER_TABLES",
     "append_rows",
     "build_lake",
+    "build_tables",
     "erase_customers",
     "export_reports",
     "land_batches",
@@ -399,7 +499,9 @@ __all__ = [
     "refresh_lake",
     "register_catalog",
     "replace_batch",
+    "replace_folders",
     "replace_months",
+    "replace_rejected",
     "table_counts",
     "write_table",
 ]
@@ -415,6 +517,14 @@ SELECT COALESCE(invoiceno, '') AS invoiceno, COALESCE(productid, '') AS producti
 FROM orders_raw WHERE ingestion_date IS NOT NULL
 """
 
+# Exported lines cut at every comma.
+EXPORTED_ORDER_LINES_SQL = f"""
+SELECT {", ".join(f"COALESCE(fields[{i}], '') AS {c}" for i, c in enumerate(ORDER_TEXT_COLUMNS, 1))}, ingestion_date
+FROM (SELECT string_split(translate({" || ',' || ".join(f"COALESCE({c}, '')" for c in ORDER_TEXT_COLUMNS)}, chr(13) || chr(10), '  '), ',') AS fields,
+             ingestion_date
+      FROM orders_raw WHERE ingestion_date IS NOT NULL)
+"""
+
 PRODUCT_FEED_SQL = "SELECT * FROM products_raw"
 
 USER_FEED_SQL = "SELECT * FROM users_raw"

@@ -22,8 +22,8 @@ from ledgerline.functions import (
     round_half_up,
 )
 from ledgerline.operators import broadcast_if_bounded, flag_key_present, key_set
-from ledgerline.plans.silver import normalize_country, typed_order_lines, validity_condition
-from ledgerline.schemas import BATCH_COLUMN, ORDER_TEXT_COLUMNS
+from ledgerline.plans.silver import REJECT_REASONS, normalize_country, reject_reason, silver_columns, typed_order_lines, validity_condition
+from ledgerline.schemas import BATCH_COLUMN, ORDER_TEXT_COLUMNS, SILVER_ORDER_COLUMNS, UNKNOWN_KEY
 from ledgerline.sources.workspace import materialize
 
 
@@ -82,6 +82,53 @@ def profile_columns(orders_raw: DataFrame) -> DataFrame:
     return values.agg(*[c.alias(name) for name, c in figures.items()]).select(F.inline(F.array(*figures)))
 
 
+# What may become of a raw order line, in the order of the steps.
+LINE_FATES = (*REJECT_REASONS, "copy_in_batch", "resent", "same_when_cleaned", "same_when_matched", "in_fact")
+
+
+def order_line_fates(orders_raw: DataFrame, aliases: DataFrame, product_keys: DataFrame, customer_keys: DataFrame) -> DataFrame:
+    """Every raw order line by its fate: rejected and why, merged as which kind of repeat, or kept in the fact.
+
+    Lines are merged step by step as the builds do, and each step counts what it merged.
+    Equal lines have equal amounts and keys, so one line stands for all of its group.
+    """
+    exact = orders_raw.groupBy(*ORDER_TEXT_COLUMNS, BATCH_COLUMN).agg(F.count(F.lit(1)).alias("lines"))
+    typed = typed_order_lines(exact, aliases).withColumn("reason", reject_reason())
+    typed = flag_key_present(typed, "product_id", product_keys, "product_known")
+    typed = materialize(flag_key_present(typed, "customer_id", customer_keys, "customer_known"), "typed-lines")
+    known = ["product_known", "customer_known"]
+    fate = lambda name, lines: F.struct(F.lit(name).alias("fate"), F.col(lines).cast("bigint").alias("lines"))
+
+    merged = F.sum("copy_in_batch").alias("copy_in_batch")
+    valid = typed.where("reason is null").withColumn("copy_in_batch", F.col("lines") - 1)
+    others = F.count(F.lit(1)) - 1
+    steps = silver_columns(valid.withColumn("raw", F.struct(*ORDER_TEXT_COLUMNS)), *known, "raw", "copy_in_batch")
+    cleaned = [*SILVER_ORDER_COLUMNS, *known]
+    steps = steps.groupBy(*[c for c in steps.columns if c != "copy_in_batch"]).agg(merged, others.alias("resent"))
+    steps = steps.groupBy(*cleaned).agg(merged, F.sum("resent").alias("resent"), others.alias("same_when_cleaned"))
+    for key, flag in (("product_id", "product_known"), ("customer_id", "customer_known")):
+        steps = steps.withColumn(key, F.when(F.col(flag), F.col(key)).otherwise(UNKNOWN_KEY))
+    steps = steps.groupBy(*cleaned).agg(
+        merged, F.sum("resent").alias("resent"), F.sum("same_when_cleaned").alias("same_when_cleaned"),
+        others.alias("same_when_matched"), F.lit(1).alias("in_fact"),
+    )
+    fates = steps.select(
+        "line_amount", *known, F.inline(F.array(*[fate(name, name) for name in LINE_FATES[len(REJECT_REASONS) :]]))
+    ).unionByName(typed.where("reason is not null").select("line_amount", *known, F.col("reason").alias("fate"), "lines"))
+    counted = fates.groupBy("fate").agg(
+        F.sum("lines").alias("lines"),
+        money_sum(F.col("line_amount") * F.col("lines")).alias("amount"),
+        F.sum(F.when(~F.col("product_known"), F.col("lines"))).alias("unknown_product_lines"),
+        F.sum(F.when(~F.col("customer_known"), F.col("lines"))).alias("unknown_customer_lines"),
+    )
+    zero = lambda column: F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias(column)
+    every = orders_raw.sparkSession.createDataFrame([(name,) for name in LINE_FATES], "fate string")
+    return every.join(counted, "fate", "left").select(
+        "fate", zero("lines"), F.coalesce(as_double("amount"), F.lit(0.0)).alias("amount"),
+        zero("unknown_product_lines"), zero("unknown_customer_lines"),
+    )
+
+
 def _rule_conditions() -> dict[str, Column]:
     """Each validation rule tested alone, over typed lines."""
     price, qty = F.col("unit_price"), F.col("quantity_value")
@@ -548,3 +595,42 @@ SELECT ingestion_date, COUNT(*) AS raw_lines, COUNT(*) FILTER (WHERE valid) AS v
        COUNT(*) - COUNT(*) FILTER (WHERE valid) AS rejected_lines
 FROM t GROUP BY ingestion_date
 """
+
+# Each step's lines are those before it less those after it.
+ORDER_LINE_FATES_SQL = """
+WITH typed AS (
+  SELECT t.*, quantity_value * unit_price AS amount,
+         CAST(product_id IS NULL OR product_id NOT IN (SELECT product_id FROM silver_products) AS INTEGER) AS no_product,
+         CAST(customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM silver_users) AS INTEGER) AS no_customer,
+         CASE WHEN ingestion_date IS NULL THEN 'no_batch'
+              WHEN quantity_value IS NULL THEN 'bad_quantity'
+              WHEN unit_price IS NULL OR unit_price = 0 THEN 'bad_price'
+              WHEN invoice_date IS NULL THEN 'bad_date'
+              WHEN unit_price < 0 AND quantity_value > 0 THEN 'negative_price' END AS reason
+  FROM typed_order_lines t),
+valid AS (SELECT * FROM typed WHERE reason IS NULL),
+levels AS (
+  SELECT 0 AS level, amount, no_product, no_customer FROM valid
+  UNION ALL SELECT 1, amount, no_product, no_customer FROM (SELECT DISTINCT * FROM valid)
+  UNION ALL SELECT 2, amount, no_product, no_customer FROM (SELECT DISTINCT * EXCLUDE (ingestion_date) FROM valid)
+  UNION ALL SELECT 3, line_amount,
+         CAST(product_id IS NULL OR product_id NOT IN (SELECT product_id FROM silver_products) AS INTEGER),
+         CAST(customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM silver_users) AS INTEGER) FROM silver_orders
+  UNION ALL SELECT 4, line_amount, CAST(product_id = -1 AS INTEGER), CAST(customer_id = -1 AS INTEGER) FROM fact_sales
+  UNION ALL SELECT 5, 0, 0, 0 FROM range(0)),
+sums AS (
+  SELECT l.level, COUNT(amount) AS lines, COALESCE(SUM(CAST(amount AS DECIMAL(18,2))), 0) AS amount,
+         COALESCE(SUM(no_product), 0) AS p, COALESCE(SUM(no_customer), 0) AS c
+  FROM range(6) r(level) LEFT JOIN levels l USING (level) GROUP BY l.level),
+every AS (SELECT r.level, COALESCE(lines, 0) AS lines, COALESCE(amount, 0) AS amount, COALESCE(p, 0) AS p, COALESCE(c, 0) AS c
+          FROM range(6) r(level) LEFT JOIN sums USING (level))
+SELECT f.fate, a.lines - b.lines AS lines, CAST(a.amount - b.amount AS DOUBLE) AS amount,
+       CAST(a.p - b.p AS BIGINT) AS unknown_product_lines, CAST(a.c - b.c AS BIGINT) AS unknown_customer_lines
+FROM (VALUES (0, 'copy_in_batch'), (1, 'resent'), (2, 'same_when_cleaned'), (3, 'same_when_matched'), (4, 'in_fact')) f(level, fate)
+JOIN every a ON a.level = f.level JOIN every b ON b.level = f.level + 1
+UNION ALL
+SELECT f.fate, COUNT(t.invoiceno), CAST(COALESCE(SUM(CAST(t.amount AS DECIMAL(18,2))), 0) AS DOUBLE),
+       CAST(COALESCE(SUM(no_product), 0) AS BIGINT), CAST(COALESCE(SUM(no_customer), 0) AS BIGINT)
+FROM (VALUES ('no_batch'), ('bad_quantity'), ('bad_price'), ('bad_date'), ('negative_price')) f(fate)
+LEFT JOIN typed t ON t.reason = f.fate GROUP BY f.fate
+"""

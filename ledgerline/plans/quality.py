@@ -7,7 +7,7 @@ are computed together and unpivoted into labelled rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_double, money_sum, round_half_up
@@ -15,6 +15,35 @@ from ledgerline.operators import flag_key_present, labelled_rows, unpivot_metric
 from ledgerline.schemas import BATCH_COLUMN, UNKNOWN_KEY
 
 
+def silver_figures() -> dict[str, Column]:
+    """Check figures of the silver orders, as aggregates over its rows."""
+    return {
+        "clean_lines": F.count(F.lit(1)),
+        "zero_price": F.count_if(F.col("unit_price") == 0),
+        "negative_price": F.count_if((F.col("unit_price") < 0) & (F.col("quantity") > 0)),
+        "null_invoice_date": F.count_if(F.col("invoice_date").isNull()),
+        "null_quantity": F.count_if(F.col("quantity").isNull()),
+        "unflagged_returns": F.count_if(F.col("invoiceno").startswith("C") & ~F.col("is_return")),
+    }
+
+
+def fact_figures() -> dict[str, Column]:
+    """Check figures of the sales fact, as aggregates over its rows."""
+    return {
+        "product_id": F.count_if(F.col("product_id") == UNKNOWN_KEY),
+        "customer_id": F.count_if(F.col("customer_id") == UNKNOWN_KEY),
+        "total_revenue": round_half_up(money_sum("line_amount"), 2),
+    }
+
+
+# Figures gathered while a table is written, without another pass over it.
+WRITTEN_FIGURES = {"silver_orders": silver_figures, "fact_sales": fact_figures}
+
+
+def named(figures: dict[str, Column]) -> list[Column]:
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
 def check_row_counts(orders_raw: DataFrame, silver_orders: DataFrame) -> DataFrame:
     """Landed raw lines (repeats counted) against silver lines."""
     raw = orders_raw.agg(F.count_if(F.col(BATCH_COLUMN).isNotNull()).cast("bigint").alias("value")).select(
@@ -196,20 +225,11 @@ def quality_check_suite(
     """
     raw = orders_raw.agg(F.count_if(F.col(BATCH_COLUMN).isNotNull()).alias("raw_lines"))
     s = referential_flags(silver_orders, product_keys, customer_keys).agg(
-        F.count(F.lit(1)).alias("clean_lines"),
-        F.count_if(F.col("unit_price") == 0).alias("zero_price"),
-        F.count_if((F.col("unit_price") < 0) & (F.col("quantity") > 0)).alias("negative_price"),
-        F.count_if(F.col("invoice_date").isNull()).alias("null_invoice_date"),
-        F.count_if(F.col("quantity").isNull()).alias("null_quantity"),
-        F.count_if(F.col("invoiceno").startswith("C") & ~F.col("is_return")).alias("unflagged_returns"),
+        *named(silver_figures()),
         F.count_if(~F.col("product_known")).alias("orphan_product_lines"),
         F.count_if(~F.col("customer_known")).alias("orphan_customer_lines"),
     )
-    f = fact.agg(
-        F.count_if(F.col("product_id") == UNKNOWN_KEY).alias("product_id"),
-        F.count_if(F.col("customer_id") == UNKNOWN_KEY).alias("customer_id"),
-        round_half_up(money_sum("line_amount"), 2).alias("total_revenue"),
-    )
+    f = fact.agg(*named(fact_figures()))
 
     def rows(df: DataFrame, figures: list[tuple[str, str, str]]) -> DataFrame:
         return df.select(

@@ -62,8 +62,9 @@ def top_products_revenue_vs_units(fact: DataFrame, dim_product: DataFrame, k: in
     """Top ``k`` products by revenue beside top ``k`` by units, unknown product excluded.
 
     Groups are ``(product_id, title)`` as the join to the product dimension
-    yields them.  Ties at a cut go to the smaller id, then title.  Where a
-    product made only one list, the other side's rank and measure are null.
+    yields them.  Ties at a cut go to the smaller id, then title.  The lists are
+    joined on the id alone, so an id with two titles in both gives four rows.
+    Where a product made only one list, the other side's rank and measure are null.
     """
     per_product = (
         fact.where(F.col("product_id") != UNKNOWN_KEY)
@@ -88,14 +89,10 @@ def top_products_revenue_vs_units(fact: DataFrame, dim_product: DataFrame, k: in
         "units",
         "quantity_rank",
     ).alias("u")
-    joined = by_revenue.join(
-        by_units,
-        (F.col("r.product_id") == F.col("u.product_id")) & F.col("r.title").eqNullSafe(F.col("u.title")),
-        "full_outer",
-    )
+    joined = by_revenue.join(by_units, F.col("r.product_id") == F.col("u.product_id"), "full_outer")
     return joined.select(
         F.coalesce("r.product_id", "u.product_id").alias("product_id"),
-        F.coalesce("r.title", "u.title").alias("title"),
+        F.when(F.col("r.product_id").isNotNull(), F.col("r.title")).otherwise(F.col("u.title")).alias("title"),
         F.col("revenue_rank"),
         as_double("r.revenue").alias("revenue"),
         F.col("quantity_rank"),
@@ -264,9 +261,10 @@ r AS (
 u AS (
   SELECT product_id, title, units, CAST(rank() OVER (ORDER BY units DESC) AS INTEGER) AS quantity_rank
   FROM (SELECT * FROM per ORDER BY units DESC, product_id, title NULLS FIRST LIMIT 10))
-SELECT COALESCE(r.product_id, u.product_id) AS product_id, COALESCE(r.title, u.title) AS title,
+SELECT COALESCE(r.product_id, u.product_id) AS product_id,
+       CASE WHEN r.product_id IS NOT NULL THEN r.title ELSE u.title END AS title,
        r.revenue_rank, CAST(r.revenue AS DOUBLE) AS revenue, u.quantity_rank, CAST(u.units AS BIGINT) AS units
-FROM r FULL OUTER JOIN u ON r.product_id = u.product_id AND r.title IS NOT DISTINCT FROM u.title
+FROM r FULL OUTER JOIN u ON r.product_id = u.product_id
 """
 
 MONTHLY_REVENUE_TREND_SQL = f"""

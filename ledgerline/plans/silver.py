@@ -131,6 +131,27 @@ def silver_orders(orders_raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return silver_columns(typed).distinct()
 
 
+def sifted_order_lines(orders_raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every raw line parsed once: silver columns and batch, and for a rejected line its ``reason`` and ``raw`` text.
+
+    Written once, it feeds both the silver table (:func:`accepted`) and the quarantine
+    (:func:`rejected`); the raw text of accepted lines is not kept.
+    """
+    typed = typed_order_lines(orders_raw, aliases).withColumn("reason", reject_reason())
+    raw = F.when(F.col("reason").isNotNull(), F.struct(*ORDER_TEXT_COLUMNS))
+    return silver_columns(typed.withColumn("raw", raw), BATCH_COLUMN, "reason", "raw")
+
+
+def accepted(sifted: DataFrame) -> DataFrame:
+    """The silver order table from sifted lines."""
+    return sifted.where("reason is null").select(*SILVER_ORDER_COLUMNS).distinct()
+
+
+def rejected(sifted: DataFrame) -> DataFrame:
+    """The quarantine from sifted lines."""
+    return sifted.where("reason is not null").select("raw.*", BATCH_COLUMN, "reason")
+
+
 def rejected_order_lines(orders_raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Raw lines the silver rules drop, each with the first rule it breaks.
 
@@ -184,13 +205,16 @@ __all__ = [
     "SILVER_ORDER_COLUMNS",
     "SILVER_PRODUCT_COLUMNS",
     "SILVER_USER_COLUMNS",
+    "accepted",
     "normalize_country",
     "reject_reason",
+    "rejected",
     "rejected_order_lines",
     "silver_columns",
     "silver_orders",
     "silver_products",
     "silver_users",
+    "sifted_order_lines",
     "typed_order_lines",
     "valid_order_lines",
     "validity_condition",

@@ -1,15 +1,17 @@
-"""Files in and out of the lake: raw order batches, JSON feeds, report exports.
+"""Files in and out of the lake: order exports, landed batches, JSON feeds, report exports.
 
-Raw order exports are comma-delimited text with a header, read by position
-with a declared all-text schema.  A value that itself holds a comma (such as
-a quantity typed ``2,5``) is written between double quotes so that every line
-reads back with its columns in place; all other values are written bare and
-no value is ever trimmed.  Nulls and blanks both read back as empty strings.
+Order text is plain: a header line, then one line for each order line, with its
+values joined by commas.  No value is ever quoted or trimmed, so files split at any
+line.  Both nulls and blanks read back as empty strings.
+
+* Exports come from other systems and are taken as they are: every comma delimits.
+* Landed batches are the lake's own copy and give back every character, so commas,
+  line breaks and backslashes within values are written as two-character codes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,15 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from ledgerline.schemas import BATCH_COLUMN, LANDED_ORDER_SCHEMA, ORDER_LINE_SCHEMA, ORDER_TEXT_COLUMNS
 
-# Options shared by the writer and the reader of raw order text.
-ORDER_TEXT_OPTIONS = {
+# Quotes mean nothing in order text.  The reader and the writer need some quote character:
+# a line feed never occurs within a line.
+NO_QUOTES = {"quote": "\n", "escape": "\n"}
+
+# Options for reading order text by position.
+ORDER_TEXT_OPTIONS = NO_QUOTES | {
     "header": "true",
+    "enforceSchema": "true",
     "sep": ",",
-    "quote": '"',
-    "escape": '"',
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -30,6 +35,70 @@ ORDER_TEXT_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# How characters that would break a landed line are written.  A backslash is always followed
+# by one of these letters, so the codes are read back in this order without any mix-up.
+LANDED_CODES = {"\n": "\\n", "\r": "\\r", ",": "\\c", "\\": "\\b"}
+
+
+def _landed_text(column: str) -> Column:
+    """A value as it stands in a landed batch."""
+    text = F.coalesce(F.col(column), F.lit(""))
+    for character, code in reversed(LANDED_CODES.items()):
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text
+
+
+def _original_text(column: str) -> Column:
+    """The value that :func:`_landed_text` was given; null counts as empty."""
+    text = F.coalesce(F.col(column), F.lit(""))
+    original = text
+    for character, code in LANDED_CODES.items():
+        original = F.replace(original, F.lit(code), F.lit(character))
+    return F.when(F.contains(text, F.lit("\\")), original).otherwise(text)
+
+
+def _exported_text(column: str) -> Column:
+    """A value as other systems export it: line breaks within it are spaces."""
+    return F.translate(F.coalesce(F.col(column), F.lit("")), "\r\n", "  ")
+
+
+def _write_lines(lines: DataFrame, path: str, text_of: Callable[[str], Column], by_batch: bool = True) -> None:
+    """Write order text, one folder per batch, each of which replaces an earlier one; or all of it into ``path``."""
+    header = ",".join(ORDER_TEXT_COLUMNS)
+    line = F.concat_ws(",", *[text_of(c) for c in ORDER_TEXT_COLUMNS]).alias(header)
+    if by_batch:
+        # Files of even size: small batches get one, large ones are split.
+        batches = lines.where(F.col(BATCH_COLUMN).isNotNull()).select(line, BATCH_COLUMN).hint("rebalance", BATCH_COLUMN)
+        writer = batches.write.partitionBy(BATCH_COLUMN).option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = lines.select(line).write
+    # The whole line is the one value of a row, so the delimiter must be a character that no line has.
+    writer.options(**ORDER_TEXT_OPTIONS | {"sep": "\r"}).mode("overwrite").csv(path)
+
+
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Order text by position: surplus fields are dropped, missing ones null, batch folders discovered."""
+    return spark.read.schema(LANDED_ORDER_SCHEMA).options(**ORDER_TEXT_OPTIONS).option("basePath", path).csv(path)
+
+
+def write_order_exports(lines: DataFrame, exports: str) -> None:
+    """Write order lines as other systems export them, one folder per ``ingestion_date``; lines without one are left out."""
+    _write_lines(lines, exports, _exported_text)
+
+
+def scan_order_exports(spark: SparkSession, exports: str) -> DataFrame:
+    """Read exported order lines from their batch folders by position with the declared all-text schema.
+
+    Every comma delimits: a value with one, such as a quantity ``2,5``, moves all later
+    fields one column right, and what lies past the last column is dropped.
+    """
+    return _scan_lines(spark, exports).na.fill("", ORDER_TEXT_COLUMNS)
+
+
+def scan_order_export(spark: SparkSession, path: str, schema: StructType = ORDER_LINE_SCHEMA) -> DataFrame:
+    """Read one unpartitioned order export (header skipped) by position with ``schema``."""
+    return spark.read.schema(schema).options(**ORDER_TEXT_OPTIONS).csv(path).na.fill("", schema.fieldNames())
+
 
 def write_order_batches(lines: DataFrame, raw_zone: str) -> None:
     """Land order lines as one text folder per ``ingestion_date`` under ``raw_zone``.
@@ -38,17 +107,7 @@ def write_order_batches(lines: DataFrame, raw_zone: str) -> None:
     replaces that batch only (dynamic partition overwrite); other dates
     accumulate, so landing the same batches twice changes nothing.
     """
-    (
-        lines.where(F.col(BATCH_COLUMN).isNotNull())
-        .select(*ORDER_TEXT_COLUMNS, BATCH_COLUMN)
-        # Files of even size: small batches get one, large ones are split.
-        .hint("rebalance", BATCH_COLUMN)
-        .write.partitionBy(BATCH_COLUMN)
-        .options(**ORDER_TEXT_OPTIONS)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .csv(raw_zone)
-    )
+    _write_lines(lines, raw_zone, _landed_text)
 
 
 def replace_order_batch(lines: DataFrame, raw_zone: str, batch: str) -> None:
@@ -57,37 +116,26 @@ def replace_order_batch(lines: DataFrame, raw_zone: str, batch: str) -> None:
     The batch folder is overwritten as a whole, so an emptied batch reads back
     with no lines instead of keeping its old ones.
     """
-    (
-        lines.where(F.col(BATCH_COLUMN) == batch)
-        .select(*ORDER_TEXT_COLUMNS)
-        .write.options(**ORDER_TEXT_OPTIONS)
-        .mode("overwrite")
-        .csv(f"{raw_zone.rstrip('/')}/{BATCH_COLUMN}={batch}")
-    )
+    folder = f"{raw_zone.rstrip('/')}/{BATCH_COLUMN}={batch}"
+    _write_lines(lines.where(F.col(BATCH_COLUMN) == batch), folder, _landed_text, by_batch=False)
+
+
+def original_lines(landed: DataFrame) -> DataFrame:
+    """Landed order text, read by position, with every value as it was before landing."""
+    return landed.withColumns({c: _original_text(c) for c in ORDER_TEXT_COLUMNS})
 
 
 def scan_order_batches(spark: SparkSession, raw_zone: str, batches: Iterable[str] | None = None) -> DataFrame:
-    """Read landed order text by position with the declared schema; never infer it.
+    """Read landed order lines by position with the declared schema; never infer it.
 
     Every ``ingestion_date=`` folder is discovered and exposed as a text column;
     ``batches`` restricts the scan to some dates, which prunes the other
-    folders unread.  Nulls and blanks read as empty strings, as in the export.
+    folders unread.  Values read back character for character, nulls as empty strings.
     """
-    df = spark.read.schema(LANDED_ORDER_SCHEMA).options(**ORDER_TEXT_OPTIONS).option("basePath", raw_zone).csv(raw_zone)
+    df = _scan_lines(spark, raw_zone)
     if batches is not None:
         df = df.where(F.col(BATCH_COLUMN).isin(list(batches)))
-    return df.na.fill("", ORDER_TEXT_COLUMNS)
-
-
-def scan_order_export(
-    spark: SparkSession, path: str, schema: StructType = ORDER_LINE_SCHEMA, quoted: bool = False
-) -> DataFrame:
-    """Read one unpartitioned order export (header skipped) by position with ``schema``.
-
-    Exports don't quote values, so a ``"`` is a character like any other unless ``quoted``.
-    """
-    options = ORDER_TEXT_OPTIONS if quoted else ORDER_TEXT_OPTIONS | {"quote": "", "escape": "\0"}
-    return spark.read.schema(schema).options(**options).csv(path).na.fill("", schema.fieldNames())
+    return original_lines(df)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

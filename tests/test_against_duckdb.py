@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import jobs
-from ledgerline.plans import analytics, lake, lake_sql, profiling, quality, reports
+from ledgerline.plans import analytics, lake, lake_sql, profiling, quality, reports, stored_reports
 from ledgerline.streaming import orders as streams
 from support import assert_same_rows
 
@@ -60,7 +60,9 @@ MODULE_QUERIES = {
         "resent_lines_across_batches",
         "late_arrival_profile",
         "batch_volume_profile",
+        "order_line_fates",
     ],
+    stored_reports: ["active_customers_by_period"],
     analytics: [
         "revenue_by_month_country",
         "revenue_by_category_brand",
@@ -82,6 +84,7 @@ MODULE_QUERIES = {
         "late_line_impact_by_month",
         "match_returns_to_sales",
         "related_products",
+        "stock_cover",
     ],
 }
 
@@ -97,7 +100,7 @@ def test_job_matches_sql(spark, sf_small, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf_small), sql, sf_small)
 
 
-@pytest.mark.parametrize("name", ["silver_orders", "fact_sales", "orphan_key_impact", "profile_columns", "quality_check_suite", "late_line_impact_by_month", "match_returns_to_sales", "related_products"])
+@pytest.mark.parametrize("name", ["silver_orders", "fact_sales", "orphan_key_impact", "profile_columns", "quality_check_suite", "late_line_impact_by_month", "match_returns_to_sales", "related_products", "order_line_fates", "top_products_revenue_vs_units"])
 def test_odd_tables_match_sql(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys give the same answers in both engines."""
     module = next((m for m, names in MODULE_QUERIES.items() if name in names), None)
@@ -107,7 +110,7 @@ def test_odd_tables_match_sql(spark, odd_dir, name):
 
 FILE_CASES = {
     "land_order_batches": lake.LANDED_ORDER_LINES_SQL,
-    "read_order_lines": lake.LANDED_ORDER_LINES_SQL,
+    "read_order_lines": lake.EXPORTED_ORDER_LINES_SQL,
     "read_product_feed": lake.PRODUCT_FEED_SQL,
     "read_user_feed": lake.USER_FEED_SQL,
     "export_reports_csv": lake_sql.with_lake_views(lake.EXPORTED_REPORT_COUNTS_SQL),
