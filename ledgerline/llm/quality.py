@@ -132,7 +132,9 @@ def fit_rules(
         *[holds(rule, F.col("statistics")).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)],
     )
     features = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(fired)
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(features.select("label", "features").cache())
+    features = features.select("label", "features").cache()
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(features)
+    features.unpersist()
     weighed = [(rule, float(w)) for rule, w in zip(rules, lasso.coefficients) if w]
     return RuleModel(float(lasso.intercept), tuple(weighed))
 
@@ -149,8 +151,9 @@ def fit_quality(
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     chosen = materialize(chosen.select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label")), "labelled")
-    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["labelled_id"]).select(
-        "label", text_statistics(docs[text_col].cast("binary")).alias("statistics")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    sample = texts.join(F.broadcast(chosen), texts["id"] == chosen["labelled_id"]).select(
+        "label", text_statistics("text").alias("statistics")
     )
     return fit_rules(materialize(sample, "quality-sample"))
 

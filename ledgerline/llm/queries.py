@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +101,12 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal values replaced under the key in ``spark.ledgerline.pseudonymKey``."""
-    key = spark.conf.get("spark.ledgerline.pseudonymKey", "ledgerline")
+    """All documents with personal values replaced under the key in ``spark.ledgerline.pseudonymKey``.
+
+    Without that setting every run draws a key of its own, which nobody can use to undo
+    the pseudonyms or to link them with those of another run.
+    """
+    key = spark.conf.get("spark.ledgerline.pseudonymKey", None) or secrets.token_hex(32)
     return with_pseudonyms(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -4,7 +4,7 @@ import random
 
 from ledgerline.llm.chunk_dedup import cuts, repeated_passages, without_repeats
 
-SCHEMA = "doc_id long, text string, id int, chunk string, Start int"
+SCHEMA = "doc_id long, text string, id int, chunk string, repeated_spans int"
 
 
 def words(rng, n):
@@ -51,3 +51,24 @@ def test_planted_passages_are_found_and_cut_out(spark):
         elif i < 900:
             assert text == texts[i]
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_halves_from_two_documents_are_no_passage(spark):
+    rng = random.Random(10)
+    halves = [words(rng, 24), words(rng, 24)]
+    texts = [f"{words(rng, 60)} {halves[0]} {words(rng, 60)}", f"{words(rng, 60)} {halves[1]} {words(rng, 60)}"]
+    texts.append(f"{words(rng, 60)} {halves[0]} {halves[1]} {words(rng, 60)}")
+    docs = spark.createDataFrame([(i, t, 1, "x", 2) for i, t in enumerate(texts)], SCHEMA)
+    assert repeated_passages(docs).count() == 0
+    assert {r["text"] for r in without_repeats(docs).collect()} == set(texts)
+
+
+def test_overlapping_passages_are_cut_out_once(spark):
+    rng = random.Random(11)
+    a, b, c, start, end = (words(rng, 50) for _ in range(5))
+    docs = spark.createDataFrame(
+        [(i, t, 1, "x", 2) for i, t in enumerate([f"{a} {b}", f"{words(rng, 9)} {b} {c}", f"{start} {a} {b} {c} {end}"])], SCHEMA
+    )
+    left = {r["doc_id"]: r["text"] for r in without_repeats(docs).collect()}
+    assert left[0] == f"{a} {b}"
+    assert left[2].startswith(start) and left[2].endswith(end) and len(left[2]) < len(start) + len(end) + 150

@@ -71,3 +71,13 @@ def test_missing_labels_and_empty_tables(spark):
     assert keep_good(docs, none).count() == 2
     assert keep_good(docs, bad).count() in (0, 2)
     assert keep_good(docs.limit(0), bad).count() == 0
+
+
+def test_columns_named_like_those_of_the_fit_do_no_harm(spark):
+    # Made-up texts: good ones are words, bad ones symbols.
+    rows = [(i, "plain words in a row " * (2 + i % 5) if i % 2 else "# | $ % & * " * (1 + i % 7), "x", 0.5, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string, statistics double, labelled_id int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    kept = keep_good(docs, labels)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == set(range(1, 60, 2))
