@@ -4,7 +4,9 @@ Word counts are summed per source, shares of a word budget are dealt by weight,
 and each source gets a repetition rate: target over size.  A document is then
 emitted floor(rate) times, plus one more time with a probability equal to the
 rate's fraction.  That draw is a hash of the identifier and a seed, so reruns
-agree and no row needs to know of another.
+agree and no row needs to know of another.  Where a few long documents hold most of a
+source's words, a single draw may miss its target by far: one aggregation tries
+``SEEDS`` seeds for every source, and the one that comes closest is used.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from ledgerline.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Seeds tried for each source.
+SEEDS = 64
+
 # Weights dealt to the sources in the order of their names, again and again.
 DEFAULT_WEIGHTS = (3, 1, 2)
 
@@ -66,6 +71,28 @@ def source_targets(
     )
 
 
+def drawn_copies(rate: Column, seed: Column, identifier: Column) -> Column:
+    """How often a document is taken at a repetition rate."""
+    # The upper 53 bits of the hash, as a number from 0 up to 1.
+    draw = F.shiftrightunsigned(F.xxhash64(seed, identifier), 11) / F.lit(float(2**53))
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
+
+
+def closest_seeds(measured: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with the ``rate`` of each source and the ``seed`` whose draws bring its words closest to the target."""
+    rated = targets.withColumn(
+        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    )
+    of_source = rated.select(F.col("source").alias("rated_source"), "rate", "target")
+    drawn = measured.join(broadcast_if_bounded(of_source), F.col("source").eqNullSafe(F.col("rated_source")))
+    tried = [F.lit(seed + i) for i in range(SEEDS)]
+    missed = [F.abs(F.sum(F.col("size") * drawn_copies(F.col("rate"), s, F.col("id"))) - F.max("target")) for s in tried]
+    best = drawn.groupBy(F.col("source").alias("drawn_source")).agg(
+        F.array_min(F.array(*[F.struct(m.alias("missed"), s.alias("seed")) for m, s in zip(missed, tried)]))["seed"].alias("seed")
+    )
+    return rated.join(broadcast_if_bounded(best, bound_by=targets), F.col("source").eqNullSafe(F.col("drawn_source"))).drop("drawn_source")
+
+
 def mixing_plan(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -84,24 +111,24 @@ def mixing_plan(
     already has one of the four names, the new one gets underscores.
     """
     names = {n: unused_name(docs, n) for n in ("size", "source_size", "target", "copies")}
-    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(F.col(text_col))).alias("source_size"))
+    measured = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    measured = materialize(measured, "document-sizes")
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = materialize(source_targets(sizes, weights, budget, max_rate), "source-targets")
-    key = unused_name(docs, "mix_source")
+    targets = materialize(closest_seeds(measured, targets, seed), "source-seeds")
+    key, rate, seeds = (unused_name(docs, name) for name in ("mix_source", "mix_rate", "mix_seed"))
     targets = targets.select(
         F.col("source").alias(key),
         F.col("source_size").alias(names["source_size"]),
         F.col("target").alias(names["target"]),
+        F.col("rate").alias(rate),
+        F.col("seed").alias(seeds),
     )
-    rate = F.when(
-        F.col(names["source_size"]) > 0, F.col(names["target"]) / F.col(names["source_size"])
-    ).otherwise(F.lit(0.0))
-    # The upper 53 bits of the hash, as a number from 0 up to 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(2**53))
     planned = (
         docs.join(broadcast_if_bounded(targets), docs[source_col].eqNullSafe(targets[key]))
-        .drop(key)
         .withColumn(names["size"], word_count(F.col(text_col)))
-        .withColumn(names["copies"], (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long"))
+        .withColumn(names["copies"], drawn_copies(F.col(rate), F.col(seeds), F.col(id_col)))
+        .drop(key, rate, seeds)
     )
     return planned, names
 

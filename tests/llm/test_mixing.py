@@ -1,6 +1,7 @@
 """Mixing against targets dealt out round by round in plain Python."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm.mixing import mix_sources, mixing_plan
 
@@ -62,3 +63,14 @@ def test_empty_table_and_sources_without_words(spark):
     silent = spark.createDataFrame([(1, None, None, 1, "x"), (None, " \t", "a", 1, "x")], SCHEMA)
     planned, names = mixing_plan(silent)
     assert [(r["target"], r[names["copies"]]) for r in planned.collect()] == [(0.0, 0), (0.0, 0)]
+
+
+def test_sources_of_few_long_documents_come_near_their_targets(spark):
+    lengths = [3000, 2500, 900, 700, *[40] * 30]
+    rows = [(1000 * s + i, "w " * n, f"s{s}") for s in range(6) for i, n in enumerate(lengths)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned, names = mixing_plan(docs)
+    for row in planned.groupBy("source").agg(
+        F.sum(F.col(names["size"]) * F.col(names["copies"])).alias("taken"), F.max(names["target"]).alias("target")
+    ).collect():
+        assert abs(row["taken"] - row["target"]) < 0.05 * row["target"]
