@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columns import unused_name
+from ledgerline.operators.relational import broadcast_if_bounded
 from ledgerline.sources.workspace import materialize
 
 # Runs merged at once in a round: 2 to this power.
@@ -82,21 +83,29 @@ def exact_duplicates(
     )
 
 
+def row_name(key: Column) -> Column:
+    """128 bits that name a ``row_key``: short enough to send those of millions of rows to every executor."""
+    return F.struct(F.xxhash64(key).alias("first"), F.xxhash64(F.lit("second"), key).alias("second"))
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows whose key is in ``dropped``, and with one row for each key in ``repeated``.
 
     Both have one column, a ``row_key``.  Of rows with the same key, the one whose
-    other columns come first when written as JSON stays.
+    other columns come first when written as JSON stays.  Rows to drop are sent to all
+    executors by name, so no text is shuffled for them up to the broadcast bound.
     """
-    key, row = unused_name(docs, "row_key"), unused_name(docs, "first_row")
-    dropped, repeated = dropped.toDF(key), repeated.toDF(key)
-    left = docs.withColumn(key, row_key(id_col, text_key(text_col))).join(dropped, key, "left_anti")
+    name, row = unused_name(docs, "row_name"), unused_name(docs, "first_row")
+    names = lambda keys: keys.select(row_name(F.col(keys.columns[0])).alias(name))
+    left = docs.withColumn(name, row_name(row_key(id_col, text_key(text_col))))
+    left = left.join(broadcast_if_bounded(names(dropped), bound_by=dropped), name, "left_anti")
     if repeated.isEmpty():
-        return left.drop(key)
+        return left.drop(name)
     others = [F.col(c) for c in docs.columns if c not in (id_col, text_col)]
     order = F.to_json(F.struct(F.col(text_col).isNull().alias("no_text"), F.struct(*others).alias("others") if others else F.lit(0)))
-    first = left.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by(F.struct(*docs.columns), order).alias(row))
-    return left.join(repeated, key, "left_anti").drop(key).unionByName(first.select(f"{row}.*"))
+    repeated = broadcast_if_bounded(names(repeated), bound_by=repeated)
+    first = left.join(repeated, name, "left_semi").groupBy(name).agg(F.min_by(F.struct(*docs.columns), order).alias(row))
+    return left.join(repeated, name, "left_anti").drop(name).unionByName(first.select(f"{row}.*"))
 
 
 def drop_exact_duplicates(

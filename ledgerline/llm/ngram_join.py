@@ -353,4 +353,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = materialize(near_duplicate_groups(rows, "row", "text").where("n_shingles > 0"), "near-groups")
     dropped = materialize(groups.where("id != component_id").select("id"), "near-copies")
     repeated = groups.where("id = component_id").groupBy("id").count().where("count > 1").select("id")
-    return without_rows(docs, broadcast_if_bounded(dropped, KEYS_BROADCAST), materialize(repeated, "repeated-rows"), id_col, text_col)
+    return without_rows(docs, dropped, materialize(repeated, "repeated-rows"), id_col, text_col)
