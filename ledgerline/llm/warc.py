@@ -4,7 +4,9 @@ The writer stores a payload once: pages with an equal payload become ``revisit``
 records that refer to the first one.  The reader goes through an archive once and
 in order.  It decompresses a block at a time, frames each record by its
 Content-Length and hashes the payload on the way, so its memory does not depend
-on the archive's size, nor on a record's if payloads aren't asked for.
+on the archive's size, nor on a record's if payloads aren't asked for.  Archives of
+other tools are read too: digests may be of any usual algorithm, in hexadecimal or
+base-32 digits, and HTTP headers may lack their empty line.
 
 Archives live in any folder that Arrow's file systems open by path or URI from
 every executor.
@@ -12,8 +14,10 @@ every executor.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,6 +37,12 @@ from ledgerline.sources.workspace import materialize
 REVISIT_BYTES = 100
 
 BLOCK = 1 << 20
+# A header ends at its first empty line.  One that has none within a block's size is no header.
+EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
+
+# Digest algorithms that are verified, by their label without hyphens.
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
+
 PAGE_ID = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -122,51 +132,102 @@ class Members:
         return b""
 
 
-def header_and_rest(members: Members, data: bytes) -> tuple[dict[str, str], bytes, int]:
-    """The fields up to the first empty line, names in lower case; what was read beyond it; the header's size."""
-    while (end := data.find(b"\r\n\r\n")) < 0:
+def header_fields(header: bytes) -> dict[str, str]:
+    """The fields after a header's first line, names in lower case."""
+    fields = (line.partition(":") for line in header.decode("utf-8", "replace").splitlines()[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
+def record_header(members: Members) -> tuple[dict[str, str], bytes]:
+    """The fields of a record's own header, and what was read beyond it."""
+    data = b""
+    while not (end := EMPTY_LINE.search(data)):
         more = members.read()
-        if not more:
+        if not more or len(data) > BLOCK:
             raise ValueError("a record has no end of its header")
         data += more
-    lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
-    fields = (line.partition(":") for line in lines)
-    return {name.strip().lower(): value.strip() for name, _, value in fields}, data[end + 4 :], end + 4
+    return header_fields(data[: end.start()]), data[end.end() :]
+
+
+def http_header(members: Members, data: bytes, length: int) -> tuple[dict[str, str], int, bytes]:
+    """The HTTP fields at the start of a block of ``length`` bytes, their size, and all that was read of the block.
+
+    A block that does not start like HTTP is all payload; one without an empty line is all header.
+    """
+    while not (end := EMPTY_LINE.search(data[:length])) and len(data) < min(length, BLOCK):
+        more = members.read()
+        if not more:
+            break
+        data += more
+    if not end and length > BLOCK or not re.match(rb"HTTP/|[A-Z]+ \S+ HTTP/", data[:length]):
+        return {}, 0, data
+    size = end.end() if end else min(length, len(data))
+    return header_fields(data[:size]), size, data
+
+
+def stated_digest(label: str) -> tuple[str, str] | None:
+    """Algorithm and hexadecimal digits of a labelled digest; null where its algorithm or spelling is not known."""
+    algorithm, _, digits = label.partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in DIGESTS:
+        return None
+    size = hashlib.new(algorithm).digest_size
+    if re.fullmatch(f"[0-9a-fA-F]{{{2 * size}}}", digits):
+        return algorithm, digits.lower()
+    digits = digits.rstrip("=").upper()
+    if re.fullmatch(f"[A-Z2-7]{{{-(-8 * size // 5)}}}", digits):
+        return algorithm, base64.b32decode(digits + "=" * (-len(digits) % 8)).hex()
+    return None
 
 
 def read_records(stream: BinaryIO, with_payload: bool) -> Iterator[dict]:
-    """All records of an archive in order; raises ValueError where a length or digest is wrong."""
+    """All records of an archive in order; raises ValueError where a length or digest is wrong.
+
+    A digest is passed on unverified if its algorithm is unknown, or if the payload was
+    stored in a transfer coding, as tools differ in whether they hash it before or after.
+    """
     members = Members(stream)
     while members.next_member():
-        fields, rest, _ = header_and_rest(members, b"")
+        fields, rest = record_header(members)
         http, left = {}, int(fields["content-length"])
         if fields.get("content-type", "").startswith("application/http"):
-            http, rest, http_bytes = header_and_rest(members, rest)
-            left -= http_bytes
-        digest, parts, size = hashlib.sha256(), [], 0
+            http, http_bytes, rest = http_header(members, rest, left)
+            rest, left = rest[http_bytes:], left - http_bytes
+        revisit = fields["warc-type"] == "revisit"
+        label = fields.get("warc-payload-digest", "")
+        stated = stated_digest(label)
+        sha256 = hashlib.sha256()
+        check = hashlib.new(stated[0]) if stated and stated[0] != "sha256" else sha256
+        parts, size = [], 0
         while left:
             part = rest[:left]
-            digest.update(part)
+            sha256.update(part)
+            if check is not sha256:
+                check.update(part)
             size, left = size + len(part), left - len(part)
             if with_payload:
                 parts.append(part)
             if left and not (rest := members.read()):
                 raise ValueError(f"{fields['warc-record-id']} is shorter than its Content-Length")
-        revisit = fields["warc-type"] == "revisit"
-        stated = fields.get("warc-payload-digest", "").removeprefix("sha256:")
-        if not revisit and stated and stated != digest.hexdigest():
+        if stated and not revisit and "transfer-encoding" not in http and stated[1] != check.hexdigest():
             raise ValueError(f"{fields['warc-record-id']} does not match its payload digest")
         yield {
             "record_type": fields["warc-type"],
             "record_id": fields["warc-record-id"].strip("<>"),
             "target_uri": fields.get("warc-target-uri"),
             "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
-            "payload_digest": stated or digest.hexdigest(),
-            "payload_bytes": int(http["content-length"]) if revisit and "content-length" in http else size,
+            "payload_digest": stated[1] if stated and stated[0] == "sha256" else label or (None if revisit else sha256.hexdigest()),
+            "payload_bytes": stated_length(http) if revisit else size,
             "payload": b"".join(parts) if with_payload and not revisit else None,
         }
 
 
+def stated_length(http: dict[str, str]) -> int | None:
+    """The payload's size by its HTTP header; null where that gives none."""
+    length = http.get("content-length", "")
+    return int(length) if re.fullmatch("[0-9]+", length) else None
+
+
 RECORD_SCHEMA = (
     "record_type string, record_id string, target_uri string, refers_to string, "
     "payload_digest string, payload_bytes long, payload binary"
@@ -178,6 +239,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload, also for
     revisits, which have a null ``payload``, as all records have without ``with_payload``.
+    A SHA-256 digest comes as plain hexadecimal digits, any other as it was stated, with
+    its label.  What a revisit does not state is null.
     """
     types = {"payload_bytes": pa.int64(), "payload": pa.binary()}
     names = [part.split()[0] for part in RECORD_SCHEMA.split(", ")]

@@ -1,5 +1,6 @@
 """WARC archives: exact round trips, revisits, and damaged archives made for the test."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -55,3 +56,47 @@ def test_damaged_archives_are_reported():
         list(read_records(io.BytesIO(gzip.compress(plain.replace(b"hello", b"hullo", 1))), False))
     with pytest.raises(ValueError, match="Content-Length"):
         list(read_records(io.BytesIO(gzip.compress(plain[:-60])), False))
+
+
+def foreign(kind, block, digest=None, content_type="application/http; msgtype=response", end="\r\n"):
+    """A record as other archiving tools write it, made up for the test."""
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", f"Content-Type: {content_type}"]
+    lines += [f"WARC-Payload-Digest: {digest}"] if digest else []
+    head = end.join([*lines, f"content-length: {len(block)}", "", ""])
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_tools_are_read():
+    page, http = b"<p>page</p>\n\n" * 9, b"HTTP/1.1 200 OK\r\nContent-Length: 117\r\n\r\n"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()
+    sha256 = hashlib.sha256(page).hexdigest()
+    base32 = "sha-256:" + base64.b32encode(hashlib.sha256(page).digest()).decode()
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n75\r\n" + page + b"\r\n0\r\n\r\n"
+    cases = [
+        (foreign("warcinfo", b"software: a tool\r\n", content_type="application/warc-fields"), None, 18),
+        (foreign("response", http + page, sha1), sha1, 117),
+        (foreign("response", http + page, base32), sha256, 117),
+        (foreign("response", http + page, "blake3:00ff"), "blake3:00ff", 117),
+        (foreign("response", http.replace(b"\r\n", b"\n") + page, sha1, end="\n"), sha1, 117),
+        (foreign("response", chunked, sha1), sha1, len(chunked) - 47),
+        (foreign("response", page), sha256, 117),
+        (foreign("response", b"HTTP/1.1 204 No Content\r\nServer: a"), hashlib.sha256().hexdigest(), 0),
+        (foreign("revisit", b"", sha1), sha1, None),
+        (foreign("revisit", http, sha1), sha1, 117),
+        (foreign("revisit", http[:-2]), None, 117),
+        (foreign("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"), hashlib.sha256().hexdigest(), 0),
+    ]
+    got = list(read_records(io.BytesIO(b"".join(data for data, _, _ in cases)), True))
+    assert len(got) == len(cases)
+    for record_read, (_, digest, size) in zip(got[1:], cases[1:]):
+        assert (record_read["payload_digest"], record_read["payload_bytes"]) == (digest, size)
+    assert got[0]["payload"] == b"software: a tool\r\n"
+    assert got[1]["payload"] == got[6]["payload"] == page
+    with pytest.raises(ValueError, match="digest"):
+        list(read_records(io.BytesIO(foreign("response", http + page[:-1] + b"!", sha1)), False))
+
+
+def test_long_payload_without_an_http_header():
+    page = b"x" * 3_000_000
+    [got] = read_records(io.BytesIO(foreign("response", page)), True)
+    assert got["payload"] == page
