@@ -6,6 +6,8 @@ every ``WINDOW`` neighbouring runs.  An inverted index from fingerprints to plac
 in the notices finds candidates.  A sequence alignment within a band around each
 candidate's diagonal then tells how many words of the notice the text really has.
 Related licenses differ in a word or two, such as the version: those must match.
+
+SPDX tags state a license in a fixed form, so their expression is read as it stands.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ def gnu_notices(title: str, version: str, dated: str, years: str) -> list[str]:
     """The short notice, with the version as ``3`` and ``3.0``, a program's notice and the head of the license itself."""
     spellings = [version] if "." in version else [version, f"{version}.0"]
     short = [f"This work is licensed under the GNU {title}, version {v}." for v in spellings]
-    return [*short, GNU_PROGRAM.format(title, version), GNU_TEXT.format(title, f"{version}, {dated}", years)]
+    head = GNU_TEXT.format(title, f"{version}, {dated}", years)
+    return [*short, GNU_PROGRAM.format(title, version), head, head[: head.index(" Copyright")]]
 
 
 def creative_commons_notices() -> dict[str, list[str]]:
@@ -132,11 +135,40 @@ NOTICES = {
     ],
 }
 
+# Short names that follow "licensed under", by SPDX expression.
+SHORT_NAMES = {
+    "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
+    "Apache-2.0": ["the Apache License 2.0", "Apache 2.0"],
+    "MPL-2.0": ["the Mozilla Public License 2.0", "MPL 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "GPL-2.0": ["GPLv2", "the GPL, version 2"],
+    "GPL-3.0": ["GPLv3", "the GPL, version 3"],
+    "LGPL-2.1": ["LGPLv2.1", "the LGPL, version 2.1"],
+    "LGPL-3.0": ["LGPLv3", "the LGPL, version 3"],
+    "AGPL-3.0": ["AGPLv3", "the AGPL, version 3"],
+    **{
+        f"CC-{kind}-{version}": [f"CC-{kind} {version}"]
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for version in ("4.0", "3.0")
+    },
+}
+for expression, names in SHORT_NAMES.items():
+    for name in names:
+        NOTICES[expression] += [f"Licensed under {name}.", f"Licensed under the terms of {name}."]
+
+# A license tag: identifiers joined by operators, with or without parentheses.
+SPDX_ID = rb"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+SPDX_TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*(" + SPDX_ID + rb"(?:[ \t]+(?:AND|OR|WITH)[ \t]+" + SPDX_ID + rb")*)")
+
 # Words that tell related licenses apart: a text must have those of the notice, and also the word after "version".
 TELLING = (
     "apache mit isc gnu mozilla eclipse boost cc cc0 by by-sa by-nc by-nd by-nc-sa by-nc-nd attribution attribution-sharealike "
     "attribution-noncommercial attribution-noderivatives attribution-noncommercial-sharealike "
-    "attribution-noncommercial-noderivatives advertising neither endorse express 1.0 v1.0 1.1 2.0 2.1 3.0 4.0"
+    "attribution-noncommercial-noderivatives advertising neither endorse express 1.0 v1.0 1.1 2.0 2.1 3.0 4.0 "
+    "mpl gpl lgpl agpl gplv2 gplv3 lgplv2.1 lgplv3 agplv3 2-clause 3-clause "
+    "cc-by cc-by-sa cc-by-nc cc-by-nd cc-by-nc-sa cc-by-nc-nd"
 )
 # Words that make another license of a notice when they are added to it.
 ADDED = "lesser library affero"
@@ -237,10 +269,22 @@ def notices_in(text: bytes) -> list[tuple[str, float, int, int]]:
     return sorted(kept, key=lambda match: match[2])
 
 
+def tags_in(text: bytes) -> list[tuple[str, int, int]]:
+    """The license expression of each SPDX tag in a text, with the tag's first and last byte."""
+    tags = []
+    for tag in SPDX_TAG.finditer(text):
+        expression = tag[1].rstrip(b".:")
+        while expression.count(b")") > expression.count(b"("):
+            expression = expression[: expression.rindex(b")")] + expression[expression.rindex(b")") + 1 :]
+        tags.append((b" ".join(expression.split()).decode(), tag.start(), tag.start(1) + len(expression)))
+    return tags
+
+
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every license notice in the texts: the document, ``license``, ``coverage``, ``start`` and ``end`` in code points.
 
-    The identifier comes as ``doc_id``, null ones too.  Texts without a notice, null
+    SPDX tags are covered whole and may name several licenses in one expression.  Whole
+    texts are read, however long.  The identifier comes as ``doc_id``, null ones too.  Texts without a notice, null
     and empty ones have no row; repeated rows have a row each.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -250,12 +294,14 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rows, matches = [], []
             for row, text in enumerate(batch.column(1)):
                 text = text.as_py() or b""
-                if found := notices_in(text):
+                found = [(start, end, name, 1.0) for name, start, end in tags_in(text)]
+                if notices := notices_in(text):
                     spans = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)]
-                    length = lambda end: len(text[:end].decode("utf-8", "replace"))
-                    for name, share, first, last in found:
-                        rows.append(row)
-                        matches.append((name, share, length(spans[first][0]), length(spans[last][1])))
+                    found += [(spans[first][0], spans[last][1], name, share) for name, share, first, last in notices]
+                length = lambda end: len(text[:end].decode("utf-8", "replace"))
+                for start, end, name, share in sorted(found):
+                    rows.append(row)
+                    matches.append((name, share, length(start), length(end)))
             names, shares, starts, ends = zip(*matches) if matches else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [

@@ -7,6 +7,9 @@ hashes that tuple: one signature.  Two texts agree in a signature only if they
 share the minimal k-mers *and* their order, so moved passages count as edits,
 which plain MinHash would not see.
 
+Long words count by their characters, and so do all words of a text that has few of
+them.  So one edit in a text without spaces, as in Chinese, changes only a few k-mers.
+
 Everything is built from array functions of one row: no shuffle, no rows per word.
 The time grows with n log n for a text of n words.
 """
@@ -20,6 +23,9 @@ from ledgerline.llm.columns import unused_name
 
 BUCKET_BITS = 6
 
+# Words of more characters, and those of texts with fewer words, count as runs of RUN_CHARS characters.
+LONG_WORD, FEW_WORDS, RUN_CHARS = 32, 8, 4
+
 # K-mers travel as one long each, which sorts fast: hash bits above, their place in the text below.
 PLACE_BITS = 28
 
@@ -27,6 +33,18 @@ PLACE_BITS = 28
 SHORT_RUN = 3
 
 
+def _units(words: Column) -> Column:
+    """The words, with those that count by characters replaced by the run that starts at each character."""
+    few, is_long = F.size(words) < FEW_WORDS, lambda word: F.length(word) > LONG_WORD
+    run = lambda letters: F.transform(
+        letters, lambda x, i: F.concat_ws("", x, *[F.get(letters, i + ahead) for ahead in range(1, RUN_CHARS)])
+    )
+    # An array of one array gives its letters a name, so that they are split once and not for each run.
+    runs = lambda word: F.get(F.transform(F.array(F.split(word, "")), run), F.lit(0))
+    cut = F.flatten(F.transform(words, lambda word: F.when(few | is_long(word), runs(word)).otherwise(F.array(word))))
+    return F.when(few | F.exists(words, is_long), cut).otherwise(words)
+
+
 def _packed(hashed: Column, place: Column) -> Column:
     return F.shiftleft(F.shiftright(hashed, PLACE_BITS), PLACE_BITS).bitwiseOR(place.cast("long"))
 
@@ -81,8 +99,8 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     one signature.  A step refers to the one before it more than once or not within a
     lambda, so that the planner computes each array once per row.
     """
-    words, kmers, starts, ranked = (unused_name(df, f"minhash_{x}") for x in ("words", "kmers", "starts", "ranked"))
-    kmer = lambda word, i: _packed(F.xxhash64(word, F.get(words, i + 1)), i)
+    words, units, kmers, starts, ranked = (unused_name(df, f"minhash_{x}") for x in ("words", "units", "kmers", "starts", "ranked"))
+    kmer = lambda unit, i: _packed(F.xxhash64(unit, F.get(units, i + 1)), i)
     repeat = F.zip_with(
         F.transform(kmers, lambda x, i: i), _fill_run_starts(F.col(starts)), lambda i, start: i - start
     )
@@ -90,11 +108,12 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     rank = lambda x, number: _packed(F.xxhash64(_hash_bits(x), number), place(x))
     return (
         df.withColumn(words, F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"))
-        .withColumn(kmers, F.sort_array(F.transform(words, kmer)))
+        .withColumn(units, _units(F.col(words)))
+        .withColumn(kmers, F.sort_array(F.transform(units, kmer)))
         .withColumn(starts, _run_starts(F.col(kmers)))
         .withColumn(ranked, F.sort_array(F.zip_with(kmers, repeat, rank)))
         .withColumn(name, _signatures(F.col(ranked)))
-        .drop(words, kmers, starts, ranked)
+        .drop(words, units, kmers, starts, ranked)
     )
 
 

@@ -1,6 +1,6 @@
 """License notices: exact, changed and quoted in part; unrelated text has none."""
 
-from ledgerline.llm.licenses import NOTICES, license_notices, notices_in
+from ledgerline.llm.licenses import NOTICES, license_notices, notices_in, tags_in
 from ledgerline.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, license string, START int"
@@ -32,6 +32,37 @@ def test_related_licenses_are_told_apart():
     assert {text: [name for name, *_ in notices_in(text.encode())] for text in texts} == texts
 
 
+def test_usual_phrasings_are_found():
+    texts = {
+        "licensed under the terms of the MIT license": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file": "MIT",
+        "Licensed under GPLv3": "GPL-3.0",
+        "licensed under the GPL, version 2": "GPL-2.0",
+        "Licensed under CC-BY-SA 4.0": "CC-BY-SA-4.0",
+        "licensed under the Apache License 2.0": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999": "LGPL-2.1",
+    }
+    assert {text: [name for name, *_ in notices_in(text.encode())] for text in texts} == {t: [n] for t, n in texts.items()}
+    for text in ("Licensed under GPLv9", "licensed under the terms of the contract", "under the GPL", "Apache 2.0 is a version"):
+        assert notices_in(text.encode()) == []
+
+
+def test_tags_are_read_as_expressions(spark):
+    texts = [
+        ("/* é SPDX-License-Identifier: MIT */ int x;", "MIT"),
+        ("# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0\nAND more", "GPL-2.0-only WITH Classpath-exception-2.0"),
+        ("(SPDX-License-Identifier:\t(MIT OR  Apache-2.0) AND BSD-3-Clause).", "(MIT OR Apache-2.0) AND BSD-3-Clause"),
+        ("SPDX-License-Identifier: ", None),
+    ]
+    for text, expression in texts:
+        assert [name for name, _, _ in tags_in(text.encode())] == ([expression] if expression else [])
+    docs = spark.createDataFrame([(0, texts[0][0] + " Released under the ISC License.", "x", 1)], SCHEMA)
+    tag, notice = license_notices(docs).collect()
+    assert (tag["license"], tag["coverage"], notice["license"]) == ("MIT", 1.0, "ISC")
+    assert texts[0][0][tag["start"] : tag["end"]] == "SPDX-License-Identifier: MIT"
+
+
 def test_changed_words_lower_the_coverage(spark):
     notice = NOTICES["MIT"][1]
     words = notice.split(" ")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.order_minhash import likeness, printed, with_fingerprint
 
+# Made-up text without spaces: characters drawn at random.
+CHINESE = "".join(map(chr, random.Random(3).choices(range(0x4E00, 0x9F00), k=200))) + "𠀀é"
 SCHEMA = "doc_id long, text string, minhash_words int, other string"
 
 
@@ -16,7 +18,7 @@ def texts():
     halves = long.split(" ")
     moved = " ".join(halves[450:] + halves[:450])
     scrambled = " ".join(rng.sample(halves, 900))
-    odd = [None, "", " ", "one", "a b", "b a", "same " * 3000, "a b " * 500, "x y z " * 7 + "q"]
+    odd = [None, "", " ", "one", "a b", "b a", "same " * 3000, "a b " * 500, "x y z " * 7 + "q", CHINESE, "a b " * 9 + CHINESE]
     return [long, moved, scrambled, " ".join(halves[:880] + ["new"] * 20), *odd]
 
 
@@ -32,7 +34,8 @@ def test_signatures_match_plain_loops(spark):
         by_doc.setdefault(r["doc_id"], []).append(r["word"])
     rows = []
     for doc, words in by_doc.items():
-        seen = {}
+        seen, few = {}, len(words) < 8
+        words = [u for w in words for u in ([w[i : i + 4] for i in range(len(w))] or [w] if few or len(w) > 32 else [w])]
         for at, pair in enumerate(zip(words, [*words[1:], None])):
             rows.append((doc, at, *pair, seen.get(pair, 0)))
             seen[pair] = seen.get(pair, 0) + 1
@@ -64,3 +67,12 @@ def test_likeness_follows_edits_and_order(spark):
     assert edited > 0.8 > moved > scrambled and scrambled < 0.05
     assert all(r[0] for r in both.select(printed("f")).collect())
     assert with_fingerprint(both.limit(0), "text", "h").count() == 0
+
+
+def test_one_edit_in_a_text_without_spaces_changes_little(spark):
+    edited = CHINESE[:90] + "新" + CHINESE[90:]
+    other = CHINESE[::-1]
+    pairs = [(0, CHINESE, 1, edited), (0, CHINESE, 1, other), (0, "international agreement", 1, "international agreements"), (0, "x" * 50_000, 1, "x" * 50_001)]
+    both = with_fingerprint(with_fingerprint(spark.createDataFrame(pairs, SCHEMA), "text", "f"), "other", "g")
+    near, apart, short, run = (r[0] for r in both.select(likeness("f", "g")).collect())
+    assert near > 0.8 and apart == 0.0 and short > 0.7 and run > 0.8
