@@ -371,18 +371,31 @@ def match_returns_to_sales(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs(fact: DataFrame) -> DataFrame:
+# Most products of an invoice that one task pairs with as many others.
+BLOCK_PRODUCTS = 500
+
+
+def product_pairs(fact: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
     """``product_id``, ``related_id``, ``together``, ``similarity`` for each two known products sold in one invoice.
 
     Similarity is the share of invoices holding both among those holding either.  Each
     pair appears once from either side.  An invoice adds one row per pair of its
-    distinct products, however often it repeats them.
+    distinct products, however often it repeats them.  The products of a bulk invoice are
+    dealt into blocks of about ``block_products``, and each two blocks meet on their own, so
+    that its pairs spread over many tasks.
     """
     held = fact.where((F.col("product_id") != UNKNOWN_KEY) & ~F.col("is_return")).select("invoiceno", "product_id").distinct()
     invoices = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("invoices"))
-    other = held.select("invoiceno", F.col("product_id").alias("related_id"))
+    products = F.count(F.lit(1)).over(Window.partitionBy("invoiceno"))
+    dealt = held.withColumn("blocks", F.ceil(products / block_products)).withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    one = dealt.select("invoiceno", "product_id", F.col("block").alias("own"), every_block.alias("met"))
+    other = dealt.select("invoiceno", F.col("product_id").alias("related_id"), every_block.alias("own"), F.col("block").alias("met"))
     together = (
-        held.join(other, "invoiceno").where("product_id < related_id").groupBy("product_id", "related_id").agg(F.count(F.lit(1)).alias("together"))
+        one.join(other, ["invoiceno", "own", "met"])
+        .where("product_id < related_id")
+        .groupBy("product_id", "related_id")
+        .agg(F.count(F.lit(1)).alias("together"))
     )
     either = F.col("invoices") + F.col("related_invoices") - F.col("together")
     pairs = (

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import graphs, scoring
+from ledgerline.plans.analytics import product_pairs
 from ledgerline.plans.model import SalesModel
 
 
@@ -133,6 +136,18 @@ def test_co_purchase_groups_separate_two_baskets_of_habits(spark):
     assert got[1] != got[7]
 
 
+def test_pairs_of_a_bulk_invoice_meet_once_in_blocks(spark):
+    # Made-up invoices: one with 60 products, and small ones, one of them repeated line by line.
+    baskets = {"BULK": range(60), "A": [1, 2], "B": [2, 2, 3, 59, 3], "C": [7], "D": [-1, 5]}
+    rows = [(invoice, product) for invoice, products in baskets.items() for product in products] + [(None, 1), (None, 2)]
+    fact = spark.createDataFrame(rows, "invoiceno string, product_id int").withColumn("is_return", F.lit(False))
+    held = [set(products) - {-1} for products in baskets.values()]
+    together = Counter(pair for products in held for pair in permutations(products, 2))
+    for block_products in (7, 500):
+        got = product_pairs(fact, block_products).collect()
+        assert {(r.product_id, r.related_id): r.together for r in got} == together and len(got) == len(together)
+
+
 def test_co_purchase_groups_are_several(spark, sf_medium):
     got = jobs.product_co_purchase_groups(spark, sf_medium).toPandas()
     assert got.product_id.is_unique and got.group_id.nunique() > 1
