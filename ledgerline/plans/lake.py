@@ -45,12 +45,12 @@ MONTH_OF_ROW = {
     "monthly_orders": "month",
 }
 
-# The quarantine has a folder for each batch.  Any text may name a batch, so the folder is named by its hash.
+# The quarantine and the index of months have a folder for each batch.  Any text may name a batch, so the folder is named by its hash.
 BATCH_FOLDER = "batch_folder"
 FOLDER_OF_BATCH = f"hex(xxhash64({BATCH_COLUMN}))"
 
 FOLDERS = {name: (MONTH_COLUMN, f"CAST({month} AS INT)") for name, month in MONTH_OF_ROW.items()}
-FOLDERS["rejected_order_lines"] = (BATCH_FOLDER, FOLDER_OF_BATCH)
+FOLDERS["rejected_order_lines"] = FOLDERS["batch_months"] = (BATCH_FOLDER, FOLDER_OF_BATCH)
 
 # Tables that refreshes and erasures write aside before they change the lake.
 STAGED_TABLES = (
@@ -114,12 +114,35 @@ def replace_months(df: DataFrame, lake_root: str, name: str, months: Iterable[in
     replace_folders(df, lake_root, name, months)
 
 
-def replace_rejected(sifted: DataFrame, lake_root: str, batches: Iterable[str]) -> None:
-    """Replace what the quarantine holds of the given batches; the other batches' folders are not touched."""
-    spark = sifted.sparkSession
-    labels = spark.createDataFrame([(batch,) for batch in batches], f"{BATCH_COLUMN} string")
+def replace_batches(df: DataFrame, lake_root: str, name: str, batches: Iterable[str]) -> None:
+    """Replace what a table stored by batch holds of the given batches; the other batches' folders are not touched."""
+    labels = df.sparkSession.createDataFrame([(batch,) for batch in batches], f"{BATCH_COLUMN} string")
     folders = [row.folder for row in labels.select(F.expr(FOLDER_OF_BATCH).alias("folder")).collect()]
-    replace_folders(silver.rejected(sifted), lake_root, "rejected_order_lines", folders)
+    replace_folders(df, lake_root, name, folders)
+
+
+def batch_months(sifted: DataFrame) -> DataFrame:
+    """``ingestion_date`` and ``month`` (``yyyymm``): the months in which each batch has accepted lines."""
+    month = F.expr(MONTH_OF_ROW["silver_orders"]).cast("int").alias("month")
+    return sifted.where("reason is null").select(BATCH_COLUMN, month).distinct()
+
+
+def scan_batches_of_months(spark: SparkSession, raw_zone: str, lake_root: str, months: Iterable[int]) -> DataFrame:
+    """The landed batches that have lines in the given months, by the lake's index; all batches if it has none.
+
+    Batches landed since the last build or refresh are not in the index: they join the lake
+    with their refresh.
+    """
+    landed = scan_order_batches(spark, raw_zone)
+    try:
+        index = spark.read.schema(f"{BATCH_COLUMN} string, month int").parquet(table_path(lake_root, "batch_months"))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return landed
+    batches = [row[BATCH_COLUMN] for row in index.where(F.col("month").isin(list(months))).select(BATCH_COLUMN).distinct().collect()]
+    # Lines landed under an empty label read back without one.
+    return landed.where(F.col(BATCH_COLUMN).isin([batch for batch in batches if batch is not None]) | F.col(BATCH_COLUMN).isNull())
 
 
 def read_table(spark: SparkSession, lake_root: str, name: str, months: Iterable[int] | None = None) -> DataFrame:
@@ -203,6 +226,7 @@ def build_tables(
             figures[name] = write_table(build(), lake_root, name)
         if name == "silver_orders" and name in wanted:
             write_table(silver.rejected(sifted), lake_root, "rejected_order_lines")
+            write_table(batch_months(sifted), lake_root, "batch_months")
     return {name: found for name, found in figures.items() if found}
 
 
@@ -264,13 +288,14 @@ def refresh_lake(
     changed = []
     month = F.expr(MONTH_OF_ROW["silver_orders"]).alias("month")
     months = [row.month for row in candidates.select(month).distinct().collect()]
+    batches = [row[BATCH_COLUMN] for row in sifted.select(BATCH_COLUMN).distinct().collect()]
     if "silver_orders" in wanted:
+        replace_batches(batch_months(sifted), lake_root, "batch_months", batches)
         existing = read_table(spark, lake_root, "silver_orders", months)
         increment = _anti_join_all(candidates, existing, SILVER_ORDER_COLUMNS)
         append_rows(_stage(spark, increment, lake_root, "silver_orders"), lake_root, "silver_orders")
     if "rejected_order_lines" in wanted:
-        batches = [row[BATCH_COLUMN] for row in sifted.select(BATCH_COLUMN).distinct().collect()]
-        replace_rejected(sifted, lake_root, batches)
+        replace_batches(silver.rejected(sifted), lake_root, "rejected_order_lines", batches)
     if "dim_date" in wanted:
         new_dates = _anti_join_all(gold.dim_date(candidates), read_table(spark, lake_root, "dim_date"), ["date_id"])
         append_rows(_stage(spark, new_dates, lake_root, "dim_date"), lake_root, "dim_date")
@@ -325,25 +350,26 @@ def rebuild_order_tables(
     Used after landed lines changed: what only their old version produced must
     leave every table, which an append cannot express.  With ``months``
     (``yyyymm``) only these months of the silver orders and the fact, and the
-    rejected lines of ``batches``, are computed and replaced.  Product and customer
-    tables are left as they are.
+    rejected lines of ``batches``, are computed and replaced, from the batches that have
+    lines in these months.  Product and customer tables are left as they are.
     """
-    raw = scan_order_batches(spark, raw_zone)
     if months is None:
+        raw = scan_order_batches(spark, raw_zone)
         sifted = _stage(spark, silver.sifted_order_lines(raw, aliases), lake_root, "sifted_order_lines")
         write_table(silver.accepted(sifted), lake_root, "silver_orders")
         write_table(silver.rejected(sifted), lake_root, "rejected_order_lines")
+        write_table(batch_months(sifted), lake_root, "batch_months")
         _clear_stage(spark, lake_root, "sifted_order_lines")
     else:
-        lines, batches = silver.silver_orders(raw, aliases), list(batches)
-        months = list(months)
+        months, batches = list(months), list(batches)
+        lines = silver.silver_orders(scan_batches_of_months(spark, raw_zone, lake_root, months), aliases)
         of_months = F.expr(MONTH_OF_ROW["silver_orders"]).isin(months)
         replace_months(lines.where(of_months), lake_root, "silver_orders", months)
         if batches:
             # Lines that were never landed (no batch) leave the quarantine, as in a full rebuild.
             landed = scan_order_batches(spark, raw_zone, [batch for batch in batches if batch is not None])
             landed = silver.sifted_order_lines(landed, aliases)
-            replace_rejected(landed, lake_root, batches)
+            replace_batches(silver.rejected(landed), lake_root, "rejected_order_lines", batches)
     write_table(gold.dim_date(read_table(spark, lake_root, "silver_orders")), lake_root, "dim_date")
     fact = build_fact(spark, lake_root, read_table(spark, lake_root, "silver_orders", months))
     if months is None:
@@ -368,7 +394,10 @@ def replace_batch(
     before = months() | _noted_months(spark, lake_root)
     _stage(spark, spark.createDataFrame([(month,) for month in before], "month int"), lake_root, "replaced_months")
     replace_order_batch(lines, raw_zone, batch)
-    rebuild_order_tables(spark, raw_zone, lake_root, aliases, before | months(), [batch])
+    after = months()
+    index = spark.createDataFrame([(batch, month) for month in after], f"{BATCH_COLUMN} string, month int")
+    replace_batches(index, lake_root, "batch_months", [batch])
+    rebuild_order_tables(spark, raw_zone, lake_root, aliases, before | after, [batch])
     _stage(spark, spark.createDataFrame([], "month int"), lake_root, "replaced_months")
 
 
@@ -499,9 +528,9 @@ __all__ = [
     "refresh_lake",
     "register_catalog",
     "replace_batch",
+    "replace_batches",
     "replace_folders",
     "replace_months",
-    "replace_rejected",
     "table_counts",
     "write_table",
 ]

@@ -191,6 +191,30 @@ def test_replacing_a_batch_corrects_its_months_and_empties_those_without_lines(s
         assert _same(lake.read_table(spark, root, name), lake.read_table(spark, full, name)), name
 
 
+def test_a_correction_reads_only_batches_with_lines_in_its_months(spark, inputs, scratch, monkeypatch):
+    raw_zone, root, full = f"{scratch}/raw", f"{scratch}/lake", f"{scratch}/full"
+    raw = (inputs.products_raw, inputs.users_raw, inputs.country_aliases)
+    # Made-up lines: the month that the second batch loses is shared with the first, no month with the third.
+    days = [("b1", "2026-01-05"), ("b2", "2026-01-06"), ("b2", "2026-02-06"), ("b3", "2026-03-07"), ("b4", "2026-02-08")]
+    rows = [(str(n), "1", "2", day, "3.00", "7", "FR", batch) for n, (batch, day) in enumerate(days)]
+    rows.append(("rejected", "1", "2", "2026-03-07", "0", "7", "FR", "b3"))
+    orders = spark.createDataFrame(rows, LANDED_ORDER_SCHEMA)
+    files.write_order_batches(orders.where("ingestion_date != 'b4'"), raw_zone)
+    lake.build_lake(files.scan_order_batches(spark, raw_zone), *raw, root)
+    files.write_order_batches(orders.where("ingestion_date = 'b4'"), raw_zone)
+    lake.refresh_lake(spark, raw_zone, root, inputs.country_aliases, F.col("ingestion_date") == "b4")
+    read, scan = [], lake.scan_batches_of_months
+    monkeypatch.setattr(lake, "scan_batches_of_months", lambda *args: read.append(scan(*args)) or read[-1])
+    lake.replace_batch(spark, orders.where("invoiceno != '1'"), raw_zone, root, inputs.country_aliases, "b2")
+    assert {r[0] for r in read.pop().select("ingestion_date").distinct().collect()} == {"b1", "b2", "b4"}
+    # Once more: the batch has no line in January any longer.
+    lake.replace_batch(spark, orders.where("invoiceno != '1'"), raw_zone, root, inputs.country_aliases, "b2")
+    assert {r[0] for r in read.pop().select("ingestion_date").distinct().collect()} == {"b2", "b4"}
+    lake.build_lake(files.scan_order_batches(spark, raw_zone), *raw, full)
+    for name in (*lake.LAKE_TABLES, "rejected_order_lines", "batch_months"):
+        assert _same(lake.read_table(spark, root, name), lake.read_table(spark, full, name)), name
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_erased_customers_leave_all_files_but_their_sales_stay(spark, inputs, scratch, monkeypatch, stopped):
     orders, users, root, full = (f"{scratch}/{name}" for name in ("orders", "users", "lake", "full"))
