@@ -560,7 +560,7 @@ def register_lake_catalog(spark: SparkSession, data_dir: str, database: str = LA
         "users_raw": ("json", raw["users_raw"], USER_FEED_SCHEMA),
         **{name: ("parquet", lake.table_path(lake_root, name), None) for name in lake.LAKE_TABLES},
     }
-    lake.register_catalog(spark, database, locations)
+    lake.register_catalog(spark, database, locations, home=f"{lake_root}/_catalog")
     return labelled_rows(
         [
             spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(

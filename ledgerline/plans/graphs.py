@@ -19,7 +19,7 @@ from ledgerline.sources.workspace import materialize
 
 def identity_links(users_raw: DataFrame) -> DataFrame:
     """``(id, key)`` edges: a record's normalised e-mail and its phone, when present."""
-    email = F.lower(F.btrim(F.col("email"), F.lit(" \t\r\n")))
+    email = F.lower(F.btrim(F.col("email"), F.lit(" \t\n\v\f\r")))
     emails = users_raw.select("id", F.concat(F.lit("e:"), email).alias("key")).where(email.isNotNull() & (email != ""))
     phones = users_raw.select("id", F.concat(F.lit("p:"), F.col("phone")).alias("key")).where(
         F.col("phone").isNotNull() & (F.col("phone") != "")

@@ -463,9 +463,9 @@ def land_batches(orders_raw: DataFrame, raw_zone: str, batches: Iterable[str] |
 
 
 def register_catalog(
-    spark: SparkSession, database: str, locations: dict[str, tuple[str, str, StructType | None]]
+    spark: SparkSession, database: str, locations: dict[str, tuple[str, str, StructType | None]], home: str
 ) -> None:
-    """Register each table over its existing folder in ``database``.
+    """Register each table over its existing folder in ``database``, whose own folder is ``home`` if it is new.
 
     ``locations`` maps a table name to ``(format, path, schema)``; text and JSON
     tables get their declared schema, Parquet tables the schema stored in
@@ -474,7 +474,7 @@ def register_catalog(
     partitioned by ``ingestion_date`` and its batch folders are discovered; it
     shows the landed text, in which commas and line breaks within values are codes.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
     for name, (fmt, path, schema) in locations.items():
         qualified = f"{database}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")

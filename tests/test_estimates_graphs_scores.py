@@ -103,7 +103,7 @@ def test_identity_clusters_match_union_find(spark, request, folder):
 def test_identity_links_are_transitive(spark):
     # Made-up records: 1 and 2 share an e-mail (after trimming and case), 2 and 3 a phone.
     users = spark.createDataFrame(
-        [(1, " A@X.org", None), (2, "a@x.org", "555"), (3, None, "555"), (4, "", ""), (5, None, None)],
+        [(1, " A@X.org", None), (2, "a@x.org\v", "555"), (3, None, "555"), (4, "", ""), (5, None, None)],
         "id bigint, email string, phone string",
     )
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in graphs.customer_identity_clusters(users).collect()}
