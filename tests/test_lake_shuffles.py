@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import lake
 
@@ -30,6 +31,24 @@ def test_repeats_are_dropped_in_the_shuffle_that_gathers_months(silver_lines):
     assert sorted((r.invoiceno, r.invoice_month) for r in rows.collect()) == [("0", 202601), ("0", 202601), ("1", 202601), ("1", 202602)]
 
 
+def test_lines_of_an_invoice_lie_together_and_derived_columns_are_not_shuffled(spark, silver_lines):
+    lines = silver_lines.crossJoin(spark.range(40).select(F.col("id").cast("int").alias("n"))).withColumn("product_id", F.col("n")).drop("n")
+    blank = lines.withColumn("invoiceno", F.lit(" "))
+    rows = lake.distinct_silver_lines(lines.unionByName(blank))
+    plan = lake.distinct_silver_lines(silver_lines)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.split("Exchange hashpartitioning")[1].splitlines()[1]
+    assert "Project" in shuffled and "line_amount" not in shuffled and "is_return" not in shuffled
+    spread = rows.withColumn("task", F.spark_partition_id()).groupBy("invoiceno", "invoice_month").agg(F.count_distinct("task").alias("tasks"))
+    # Partitions this small would be read by one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        several = {(r.invoiceno, r.invoice_month): r.tasks > 1 for r in spread.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert several == {("0", 202601): False, ("1", 202601): False, ("1", 202602): False, (" ", 202601): True, (" ", 202602): True}
+    assert sorted(rows.drop("invoice_month").where("invoiceno = '0'").collect()) == sorted(lines.where("invoiceno = '0'").distinct().collect())
+
+
 def test_months_without_new_rows_are_emptied(spark, silver_lines, scratch):
     lake.write_table(silver_lines, scratch, "silver_orders")
     lake.replace_months(silver_lines.where("invoiceno = '0'"), scratch, "silver_orders", [202602])
