@@ -240,3 +240,10 @@ def test_erased_customers_leave_all_files_but_their_sales_stay(spark, inputs, sc
             table = spark.read.parquet(folder)
             held = {"customer_id", "customerid"} & set(table.columns)
             assert all(table.where(F.trim(F.col(c).cast("string")).isin("7", "12")).isEmpty() for c in held), folder
+
+
+def test_lines_of_an_invoice_are_landed_side_by_side(spark, scratch):
+    rows = [(invoice, str(product), "1", "2026-01-01", "1.00", "1", "FR", "2026-01-02") for product in range(3) for invoice in ("8", "9")]
+    files.write_order_batches(spark.createDataFrame(rows, LANDED_ORDER_SCHEMA).coalesce(1), f"{scratch}/raw")
+    landed = spark.read.text(f"{scratch}/raw/ingestion_date=2026-01-02").where("value not like 'invoiceno%'")
+    assert [row.value[0] for row in landed.collect()] == list("888999")
