@@ -97,27 +97,27 @@ def _missing(value: Column) -> Column:
     return value.isNull() | (F.btrim(value, F.lit(" ")) == "")
 
 
+# Parts into which the lines of a batch are dealt, so that no task holds a whole large batch.
+BATCH_PARTS = 8
+
+
 def batch_profiles(orders_raw: DataFrame) -> DataFrame:
     """One row per batch and raw column: lines, missing and unparseable values, and a sketch of the distinct ones.
 
-    Lines are first counted per batch, column and value, so each distinct value is parsed once.
+    Lines are gathered by batch first: a task then keeps the sketches of a few batches and no values.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ORDER_TEXT_COLUMNS])
-    values = orders_raw.where(F.col(BATCH_COLUMN).isNotNull()).select(BATCH_COLUMN, F.inline(cells))
-    values = values.groupBy(BATCH_COLUMN, "column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
-    value = F.col("value")
-    unparseable = F.lit(False)
-    for name, parser in COLUMN_PARSERS.items():
-        if parser is not None:
-            unparseable = F.when(F.col("column_name") == name, ~_missing(value) & parser("value").isNull()).otherwise(unparseable)
-    lines_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0)).cast("bigint")
-    return values.groupBy(BATCH_COLUMN, "column_name").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        lines_where(_missing(value)).alias("missing"),
-        lines_where(unparseable).alias("unparseable"),
+    part = F.pmod(F.xxhash64(*ORDER_TEXT_COLUMNS), F.lit(BATCH_PARTS))
+    lines = orders_raw.where(F.col(BATCH_COLUMN).isNotNull()).select(*ORDER_TEXT_COLUMNS, BATCH_COLUMN, part.alias("part"))
+    profile = lambda name, parser: F.struct(
+        F.lit(name).alias("column_name"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(_missing(F.col(name))).alias("missing"),
+        F.count_if(F.lit(False) if parser is None else ~_missing(F.col(name)) & parser(name).isNull()).alias("unparseable"),
         # A sketch ignores empty text, which is a value here.
-        F.hll_sketch_agg(F.concat(F.lit("="), value), F.lit(SKETCH_BITS)).alias("values"),
+        F.hll_sketch_agg(F.concat(F.lit("="), F.col(name)), F.lit(SKETCH_BITS)).alias("values"),
     )
+    profiles = F.array(*[profile(name, COLUMN_PARSERS.get(name)) for name in ORDER_TEXT_COLUMNS])
+    return lines.repartition(BATCH_COLUMN, "part").groupBy(BATCH_COLUMN).agg(profiles.alias("profiles")).select(BATCH_COLUMN, F.inline("profiles"))
 
 
 def add_batch_profiles(new_lines: DataFrame, profiles: str) -> None:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import lake, reports, stored_reports, versions
 from ledgerline.plans.model import SalesModel
+from ledgerline.schemas import LANDED_ORDER_SCHEMA
 from ledgerline.sources.tables import load_inputs
 from support import assert_same_rows
 
@@ -113,6 +116,13 @@ def test_profiles_of_new_batches_join_earlier_ones(spark, scratch):
     assert found["2025-01-02", "invoiceno"].distinct_so_far == pytest.approx(40_000, rel=0.05)
 
 
+def test_profiles_keep_sketches_of_batches_but_no_values_in_memory(spark):
+    lines = spark.createDataFrame([], LANDED_ORDER_SCHEMA)
+    plan = stored_reports.batch_profiles(lines)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
+    assert keys and all(re.fullmatch(r"ingestion_date#\d+", key) for key in keys)
+
+
 def test_an_id_with_two_titles_in_both_lists_gives_four_rows(spark):
     fact = spark.createDataFrame([(1, 5.0, 2), (2, 1.0, 9)], "product_id int, line_amount double, quantity int")
     titles = spark.createDataFrame([(1, "old"), (1, "new"), (2, None)], "product_id int, title string")
