@@ -86,35 +86,46 @@ def profile_columns(orders_raw: DataFrame) -> DataFrame:
 LINE_FATES = (*REJECT_REASONS, "copy_in_batch", "resent", "same_when_cleaned", "same_when_matched", "in_fact")
 
 
+# Tasks among which the steps below deal the lines; each step keeps its share of them in memory.
+FATE_TASKS = 1024
+
+
 def order_line_fates(orders_raw: DataFrame, aliases: DataFrame, product_keys: DataFrame, customer_keys: DataFrame) -> DataFrame:
     """Every raw order line by its fate: rejected and why, merged as which kind of repeat, or kept in the fact.
 
     Lines are merged step by step as the builds do, and each step counts what it merged.
     Equal lines have equal amounts and keys, so one line stands for all of its group.
+    Lines that any step merges share their invoice number, so they are shuffled once, by
+    that; those without a number by their quantity and date, which they share as well.
     """
-    exact = orders_raw.groupBy(*ORDER_TEXT_COLUMNS, BATCH_COLUMN).agg(F.count(F.lit(1)).alias("lines"))
-    typed = typed_order_lines(exact, aliases).withColumn("reason", reject_reason())
-    typed = flag_key_present(typed, "product_id", product_keys, "product_known")
-    typed = materialize(flag_key_present(typed, "customer_id", customer_keys, "customer_known"), "typed-lines")
+    blank = F.coalesce(F.btrim("invoiceno"), F.lit("")) == ""
+    part = F.when(blank, F.xxhash64(parse_integer("quantity"), parse_mixed_date("invoicedate"))).otherwise(F.lit(0))
+    gathered = orders_raw.select(*ORDER_TEXT_COLUMNS, BATCH_COLUMN, part.alias("part")).repartition(FATE_TASKS, "invoiceno", "part")
     known = ["product_known", "customer_known"]
-    fate = lambda name, lines: F.struct(F.lit(name).alias("fate"), F.col(lines).cast("bigint").alias("lines"))
-
-    merged = F.sum("copy_in_batch").alias("copy_in_batch")
-    valid = typed.where("reason is null").withColumn("copy_in_batch", F.col("lines") - 1)
     others = F.count(F.lit(1)) - 1
-    steps = silver_columns(valid.withColumn("raw", F.struct(*ORDER_TEXT_COLUMNS)), *known, "raw", "copy_in_batch")
-    cleaned = [*SILVER_ORDER_COLUMNS, *known]
-    steps = steps.groupBy(*[c for c in steps.columns if c != "copy_in_batch"]).agg(merged, others.alias("resent"))
-    steps = steps.groupBy(*cleaned).agg(merged, F.sum("resent").alias("resent"), others.alias("same_when_cleaned"))
+    total = lambda *names: [F.sum(name).alias(name) for name in names]
+
+    exact = gathered.groupBy(*gathered.columns).agg(others.alias("copy_in_batch"))
+    # Of lines with equal text, those without a batch stay apart from the others.
+    texts = exact.groupBy(*ORDER_TEXT_COLUMNS, "part", F.isnull(BATCH_COLUMN)).agg(
+        F.min(BATCH_COLUMN).alias(BATCH_COLUMN), *total("copy_in_batch"), others.alias("resent")
+    )
+    typed = typed_order_lines(texts, aliases).withColumn("reason", reject_reason())
+    typed = flag_key_present(typed, "product_id", product_keys, "product_known")
+    typed = flag_key_present(typed, "customer_id", customer_keys, "customer_known")
+    cleaned = [*SILVER_ORDER_COLUMNS, *known, "reason", "part"]
+    steps = silver_columns(typed, *known, "reason", "part", "copy_in_batch", "resent")
+    steps = steps.groupBy(*cleaned).agg(*total("copy_in_batch", "resent"), others.alias("same_when_cleaned"))
     for key, flag in (("product_id", "product_known"), ("customer_id", "customer_known")):
         steps = steps.withColumn(key, F.when(F.col(flag), F.col(key)).otherwise(UNKNOWN_KEY))
     steps = steps.groupBy(*cleaned).agg(
-        merged, F.sum("resent").alias("resent"), F.sum("same_when_cleaned").alias("same_when_cleaned"),
-        others.alias("same_when_matched"), F.lit(1).alias("in_fact"),
+        *total("copy_in_batch", "resent", "same_when_cleaned"), others.alias("same_when_matched"), F.lit(1).cast("bigint").alias("in_fact")
     )
-    fates = steps.select(
-        "line_amount", *known, F.inline(F.array(*[fate(name, name) for name in LINE_FATES[len(REJECT_REASONS) :]]))
-    ).unionByName(typed.where("reason is not null").select("line_amount", *known, F.col("reason").alias("fate"), "lines"))
+    merges = LINE_FATES[len(REJECT_REASONS) :]
+    fate = lambda name, lines: F.struct(name.alias("fate"), lines.alias("lines"))
+    valid = F.array(*[fate(F.lit(name), F.col(name)) for name in merges])
+    rejected = F.array(fate(F.col("reason"), sum((F.col(name) for name in merges[1:]), F.col(merges[0]))))
+    fates = steps.select("line_amount", *known, F.inline(F.when(F.col("reason").isNull(), valid).otherwise(rejected)))
     counted = fates.groupBy("fate").agg(
         F.sum("lines").alias("lines"),
         money_sum(F.col("line_amount") * F.col("lines")).alias("amount"),
