@@ -148,6 +148,13 @@ def test_pairs_of_a_bulk_invoice_meet_once_in_blocks(spark):
         assert {(r.product_id, r.related_id): r.together for r in got} == together and len(got) == len(together)
 
 
+def test_products_are_shuffled_by_invoice_only(spark):
+    fact = spark.createDataFrame([], "invoiceno string, product_id int, is_return boolean")
+    plan = product_pairs(fact)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("plan_id")[0] for line in plan.splitlines() if "Exchange hashpartitioning(invoiceno" in line]
+    assert shuffles and not any("product_id" in line for line in shuffles)
+
+
 def test_co_purchase_groups_are_several(spark, sf_medium):
     got = jobs.product_co_purchase_groups(spark, sf_medium).toPandas()
     assert got.product_id.is_unique and got.group_id.nunique() > 1
