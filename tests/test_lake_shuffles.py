@@ -64,3 +64,13 @@ def test_rows_that_a_table_lacks(spark):
     lacking = lake.rows_lacking(new, known, columns)
     assert sorted(map(tuple, lacking.collect())) == [(1, 2.0), (2, 2.0)]
     assert lake.rows_lacking(new, known.where("a = 9"), columns).count() == 4
+
+
+def test_stored_lines_lose_their_customer_and_merge_with_equal_ones(spark, silver_lines, scratch):
+    nobody = silver_lines.limit(1).withColumn("customer_id", F.lit(None).cast("int"))
+    other = silver_lines.limit(1).withColumn("customer_id", F.lit(8))
+    lake.write_table(silver_lines.unionByName(nobody).unionByName(other), scratch, "silver_orders")
+    left = lake.silver_lines_without_customers(spark, scratch, spark.createDataFrame([(7,)], "id long"), [202601])
+    assert left.columns == [*silver_lines.columns, lake.MONTH_COLUMN]
+    found = sorted((row.invoiceno, row.product_id or 0, row.customer_id or 0) for row in left.collect())
+    assert found == [("0", 0, 0), ("0", 0, 8), ("0", 1, 0), ("1", 1, 0)]
