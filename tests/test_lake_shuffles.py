@@ -66,6 +66,13 @@ def test_rows_that_a_table_lacks(spark):
     assert lake.rows_lacking(new, known.where("a = 9"), columns).count() == 4
 
 
+def test_lines_of_a_month_are_stored_by_day_and_invoice(spark, silver_lines, scratch):
+    days = spark.range(9, -1, -1).select(F.date_add(F.lit("2026-03-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    rows = silver_lines.limit(1).crossJoin(days).withColumn("invoice_date", F.col("day")).drop("day").coalesce(1)
+    lake.write_table(rows.withColumn(lake.MONTH_COLUMN, F.lit(202603)), scratch, "silver_orders")
+    assert [row.invoice_date.day for row in lake.read_table(spark, scratch, "silver_orders").collect()] == list(range(1, 11))
+
+
 def test_stored_lines_lose_their_customer_and_merge_with_equal_ones(spark, silver_lines, scratch):
     nobody = silver_lines.limit(1).withColumn("customer_id", F.lit(None).cast("int"))
     other = silver_lines.limit(1).withColumn("customer_id", F.lit(8))
