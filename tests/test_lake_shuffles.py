@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import lake
+from ledgerline.streaming import orders as streams
 
 SILVER = "invoiceno string, product_id int, quantity int, unit_price double, line_amount double, customer_id int, country string, is_return boolean, invoice_date date"
 
@@ -81,3 +82,17 @@ def test_stored_lines_lose_their_customer_and_merge_with_equal_ones(spark, silve
     assert left.columns == [*silver_lines.columns, lake.MONTH_COLUMN]
     found = sorted((row.invoiceno, row.product_id or 0, row.customer_id or 0) for row in left.collect())
     assert found == [("0", 0, 0), ("0", 0, 8), ("0", 1, 0), ("1", 1, 0)]
+
+
+def test_seen_lines_are_compared_by_hash(spark, scratch, monkeypatch):
+    compared, lacking = [], streams.rows_lacking
+    monkeypatch.setattr(streams, "rows_lacking", lambda *sides: compared.append(1) or lacking(*sides))
+    aliases = spark.createDataFrame([("FR", "FR")], "alias string, country_code string")
+    figures = streams.BatchQualityMetrics(aliases, f"{scratch}/seen", f"{scratch}/metrics")
+    # Made-up lines: the second batch sends a line of the first one again, and a new one.
+    line = lambda invoice, batch: (invoice, "1", "2", "2026-01-05", "3.00", "7", "FR", batch)
+    for number, rows in enumerate([[line("1", "b1")], [line("1", "b2"), line("2", "b2")]]):
+        figures(spark.createDataFrame(rows, streams.LANDED_ORDER_SCHEMA), number)
+    written = streams.batch_metrics_table(spark.read.parquet(f"{scratch}/metrics")).select("ingestion_date", "raw_lines", "new_lines")
+    assert sorted(map(tuple, written.collect())) == [("b1", 1, 1), ("b2", 2, 1)]
+    assert compared == [1]
