@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import jobs
 from ledgerline.plans import lake
 from ledgerline.streaming import orders as streams
 
@@ -84,6 +85,11 @@ def test_stored_lines_lose_their_customer_and_merge_with_equal_ones(spark, silve
     assert found == [("0", 0, 0), ("0", 0, 8), ("0", 1, 0), ("1", 1, 0)]
 
 
+def test_product_groups_read_a_written_fact(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(jobs.graphs, "product_co_purchase_groups", lambda fact: fact)
+    assert all("fact_sales" in file for file in jobs.product_co_purchase_groups(spark, sf_small).inputFiles())
+
+
 def test_seen_lines_are_compared_by_hash(spark, scratch, monkeypatch):
     compared, lacking = [], streams.rows_lacking
     monkeypatch.setattr(streams, "rows_lacking", lambda *sides: compared.append(1) or lacking(*sides))
